@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duesight.functions import ColumnOrName, as_column
+from duesight.policy import COMMON_ZONES
 from duesight.sources.schemas import TIME
 
 Period = Literal["day", "month"]
@@ -17,6 +18,7 @@ Period = Literal["day", "month"]
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
+_EPOCH = date(1970, 1, 1)
 _CLOCK_TEXT = r"\A(?!0000)\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
 # IANA names that the JVM does not list, each with a zone that keeps the same time.
@@ -90,7 +92,7 @@ def parse_clock_text(text: ColumnOrName) -> Column:
 
 def instant_as_utc(instant: Column) -> Column:
     """A zoned Spark timestamp, such as ``current_timestamp()``, as a naive UTC time."""
-    return moment(date(1970, 1, 1)) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return moment(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
 
 
 def local_to_utc(local: str, zone: str) -> Column:
@@ -100,6 +102,8 @@ def local_to_utc(local: str, zone: str) -> Column:
     would resolve those silently. To find them, the time is also read with the offset in force a day
     later. Where the two readings differ a clock change is near, and the time is unambiguous only if
     the first reading, and not the second, converts back to it.
+
+    Looking a zone up per row is slow, so common zones whose clocks never change just subtract their offset.
     """
     utc, time, jvm_zone = F.lit("UTC"), F.col(local), _jvm_zone(F.col(zone))
     reading = F.convert_timezone(jvm_zone, utc, time)
@@ -109,7 +113,13 @@ def local_to_utc(local: str, zone: str) -> Column:
         return F.convert_timezone(utc, jvm_zone, instant) == time
 
     unambiguous = (reading == later_reading) | (converts_back(reading) & ~converts_back(later_reading))
-    return F.when(F.expr(f"`{zone}` IN ({_quoted_zone_names()})"), F.when(unambiguous, reading))
+    looked_up = F.when(F.expr(f"`{zone}` IN ({_quoted_zone_names()})"), F.when(unambiguous, reading))
+    modern = time > moment(_EPOCH) + days(1)
+    shortcuts = (
+        F.when((F.col(zone) == name) & modern, time - F.expr(f"INTERVAL {seconds} SECONDS"))
+        for name, seconds in _steady_offsets().items()
+    )
+    return F.coalesce(*shortcuts, looked_up)
 
 
 def _jvm_zone(zone: Column) -> Column:
@@ -117,6 +127,18 @@ def _jvm_zone(zone: Column) -> Column:
     return F.coalesce(F.try_element_at(synonyms, zone), zone)
 
 
+@cache
+def _steady_offsets() -> dict[str, int]:
+    """The seconds ahead of UTC of each common zone that has had, and plans, no change since 1970."""
+    time = SparkContext.getOrCreate()._jvm.java.time
+    rules = {name: time.ZoneId.of(name).getRules() for name in COMMON_ZONES}
+    return {
+        name: rule.getOffset(time.Instant.EPOCH).getTotalSeconds()
+        for name, rule in rules.items()
+        if rule.nextTransition(time.Instant.EPOCH) is None
+    }
+
+
 @cache
 def _quoted_zone_names() -> str:
     jvm = SparkContext.getOrCreate()._jvm

@@ -13,7 +13,7 @@ from duesight.functions.times import day_of, instant_as_utc
 from duesight.jobs.deliveries import received_before
 from duesight.jobs.upserts import complete_payments, related_calls
 from duesight.operators.reshape import side_by_side
-from duesight.operators.skew import matching
+from duesight.operators.selection import matching
 from duesight.plans.golden.events import canonical_calls, canonical_payments, pick_payments, with_utc_time
 from duesight.policy import METRIC_VERSION
 from duesight.sources.batches import BatchLog

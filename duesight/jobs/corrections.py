@@ -14,7 +14,7 @@ from duesight.functions.measures import flag, money_difference, money_total, or_
 from duesight.functions.rules import is_valid_recovery
 from duesight.functions.times import day_of, in_range, month_of
 from duesight.operators.reshape import side_by_side
-from duesight.operators.skew import matching
+from duesight.operators.selection import matching
 from duesight.plans.golden.audit import successful_recovery
 from duesight.plans.golden.events import payment_rank, scored_payments, winning_payments
 from duesight.policy import CORRECTION_DAYS, DELIVERY_CUTS

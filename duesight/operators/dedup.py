@@ -7,7 +7,7 @@ key or a group of copies of any size sends one row per task.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duesight.functions import ColumnOrName
@@ -82,19 +82,22 @@ class ReuseCounts:
         """The names of the counts."""
         return [self.rows, *self.distinct]
 
-    def attach(self, target: DataFrame, versions: DataFrame, hot: HotKeys) -> DataFrame:
-        """Add the counts over ``versions`` to ``target``, whose rows are among them. Null keys get null.
+    def count(self, versions: DataFrame, hot: HotKeys) -> DataFrame:
+        """The counts of each key that is on several of the distinct rows ``versions``.
 
-        Nearly all keys occur once, and their counts can be read off the row itself. So the exact distinct
-        counts, which multiply the rows they shuffle, are taken only for keys that repeat.
+        Exact distinct counts multiply the rows they shuffle, so keys that occur once are set aside first.
+        That takes a window, and so is left out when the rows are those of hot keys.
         """
+        if not hot:
+            repeats = F.count(self.key).over(Window.partitionBy(self.key)) > 1
+            versions = versions.withColumn("_repeats", repeats).where("_repeats")
+        distinct = (F.count_distinct(column).alias(name) for name, column in self.distinct.items())
+        counts = versions.groupBy(self.key).agg(F.count("load_seq").alias(self.rows), *distinct)
+        return counts.where(F.col(self.rows) > 1)
+
+    def attach(self, target: DataFrame, counts: DataFrame, hot: HotKeys) -> DataFrame:
+        """Add the counts to ``target``. A key that occurs once has them read off its row; null gets null."""
         has_key = F.col(self.key).isNotNull()
-        repeated = versions.groupBy(self.key).agg(F.count(self.key).alias(self.rows)).where(F.col(self.rows) > 1)
-        counts = (
-            lookup(versions, repeated, [self.key], ["load_seq"], "inner", null_safe=True, hot=hot)
-            .groupBy(self.key, self.rows)
-            .agg(*(F.count_distinct(column).alias(name) for name, column in self.distinct.items()))
-        )
         alone = {self.rows: has_key, **{name: F.col(column).isNotNull() for name, column in self.distinct.items()}}
         return lookup(target, counts, [self.key], ["load_seq"], hot=hot).withColumns(
             {name: F.when(has_key, F.coalesce(name, own.cast("bigint"))) for name, own in alone.items()}

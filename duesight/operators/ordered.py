@@ -156,7 +156,7 @@ def as_of(
     sequence = marked.unionByName(events, allowMissingColumns=True)
     hot = find_hot_keys(sequence, keys) if hot is None else hot
     if hot:
-        instants = events.where(hot.is_hot()).groupBy(*keys, at)
+        instants = events.where(hot.is_hot()).groupBy(at, *keys)
         combined = instants.agg(*(fold.aggregate(name).alias(name) for name, fold in named.items()))
         hot_sequence = marked.where(hot.is_hot()).unionByName(combined, allowMissingColumns=True)
         scanned = _scan_whole_keys(sequence.where(~hot.is_hot()), keys, order, named).unionByName(

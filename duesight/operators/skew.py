@@ -6,7 +6,7 @@ with that, since they combine rows before the shuffle. Joins and windows do not,
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +38,7 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Whether a row's key needs splitting; never null."""
-        return self.slices() > 1
+        return self.slices() > 1 if self else F.lit(False)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -116,6 +116,14 @@ def with_membership(
     return joined.withColumn(name, F.col(name).isNotNull())
 
 
-def matching(rows: DataFrame, members: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is on some row of ``members``, null being a key like any other."""
-    return lookup(rows, members.select(*keys).distinct(), keys, spread_by, "left_semi", null_safe=True)
+def per_key(rows: DataFrame, key: str, work: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
+    """Run ``work``, a chain of aggregates and joins that never look beyond one key, with few shuffles.
+
+    Ordinary keys are partitioned once, and the whole chain reuses that. Hot and null keys must not be
+    gathered in one task, so they go through the chain apart, where each step combines or salts them.
+    """
+    if fits_one_task(rows):
+        return work(rows, HotKeys([key]))
+    hot = find_hot_keys(rows, [key])
+    apart = F.col(key).isNull() | hot.is_hot()
+    return work(rows.where(~apart).repartition(key), HotKeys([key])).unionByName(work(rows.where(apart), hot))

@@ -50,11 +50,12 @@ def attribute_to_latest_touch(
     """Give each recovery its account's latest touch in the window, or ``NO_PRIOR_INTERACTION``.
 
     Simultaneous touches are ranked by channel and then by their ids. The touch travels as one value, so
-    an agent or campaign that it lacks is never borrowed from an older touch.
+    an agent or campaign that it lacks is never borrowed from an older touch. ``touches`` may come
+    without the four id columns, which the result then lacks too.
     """
-    touch = F.struct(*list(TOUCH_SCHEMA)[1:])
+    touch = F.struct(*(name for name in list(TOUCH_SCHEMA)[1:] if name in touches.columns))
     events = touches.select("account_id", F.col("touched_at").alias("paid_at"), touch.alias("touch"))
-    return (
+    attributed = (
         as_of(recoveries, events, ["account_id"], "paid_at", [greatest_before("touch")], hot)
         .withColumn("touch", F.when(_within("touch.touched_at", window_days), F.col("touch")))
         .select(*recoveries.columns, "touch.*")
@@ -65,8 +66,8 @@ def attribute_to_latest_touch(
                 "method": F.lit("LATEST_TOUCH"),
             }
         )
-        .select(*ATTRIBUTION_SCHEMA)
     )
+    return attributed.select(*(name for name in ATTRIBUTION_SCHEMA if name in attributed.columns))
 
 
 def hot_accounts(raw: Tables) -> HotKeys:
@@ -80,6 +81,12 @@ def attribution_of(raw: Tables, window_days: int = ATTRIBUTION_DAYS) -> DataFram
     return attribute_to_latest_touch(recoveries_of(raw), all_touches(raw), window_days, hot_accounts(raw))
 
 
+def channel_attribution_of(raw: Tables, window_days: int = ATTRIBUTION_DAYS) -> DataFrame:
+    """The same with only each touch's time and channel, which makes its shuffle much narrower."""
+    touches = all_touches(raw).select("account_id", "touched_at", "channel")
+    return attribute_to_latest_touch(recoveries_of(raw), touches, window_days, hot_accounts(raw))
+
+
 def summarise_windows(attributed: DataFrame, windows: Sequence[int] = ATTRIBUTION_WINDOWS) -> DataFrame:
     """Payments, recovery and share per channel and window, from an attribution under the longest window."""
     relabelled = (
@@ -168,7 +175,7 @@ def latest_touch_attribution(
 
 def attribution_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the choice of window moves latest-touch recovery between channels."""
-    return summarise_windows(attribution_of(RawTables(spark, data_dir), max(ATTRIBUTION_WINDOWS)))
+    return summarise_windows(channel_attribution_of(RawTables(spark, data_dir), max(ATTRIBUTION_WINDOWS)))
 
 
 def any_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,12 +26,11 @@ ANY_CHANNEL = "ANY"
 
 def as_touches(calls: DataFrame, messages: DataFrame, visits: DataFrame) -> DataFrame:
     """One touch per row that has an account and a time; ``calls`` must have ``event_at_utc``."""
+    call_names = {"event_at_utc": "touched_at", "call_id": "interaction_id"}
     sources = [
-        calls.withColumns(
-            {"touched_at": F.col("event_at_utc"), "channel": F.lit("CALL"), "interaction_id": F.col("call_id")}
-        ),
-        messages.withColumn("touched_at", F.col("event_at")),
-        visits.withColumns({"touched_at": F.col("event_at"), "channel": F.lit("FIELD_VISIT")}),
+        calls.withColumnsRenamed(call_names).withColumn("channel", F.lit("CALL")),
+        messages.withColumnRenamed("event_at", "touched_at"),
+        visits.withColumnRenamed("event_at", "touched_at").withColumn("channel", F.lit("FIELD_VISIT")),
     ]
     touches = stack(source.select(*(name for name in TOUCH_SCHEMA if name in source.columns)) for source in sources)
     return touches.where(F.col("account_id").isNotNull() & F.col("touched_at").isNotNull())

@@ -17,7 +17,7 @@ from duesight.plans.experiments.matching import arm_sizes, matching_weight, stra
 from duesight.plans.experiments.population import arms, describe_pilot, pilot_members
 from duesight.plans.features.accounts import with_activity
 from duesight.plans.features.agents import valid_sessions
-from duesight.plans.golden.events import call_events, recoveries_of
+from duesight.plans.golden.events import CALL_FACTS, call_events, recoveries_of
 from duesight.plans.metrics.financial import unit_cost
 from duesight.policy import BREAK_EVEN_UPLIFT_PCT, PILOT_CUTOVER
 from duesight.sources.storage import materialize
@@ -87,7 +87,7 @@ def compare_secondary_outcomes(raw: Tables, cutover: date = PILOT_CUTOVER) -> Da
     def per_account(events: DataFrame, time: str, *figures: Column) -> DataFrame:
         return since(events, time).groupBy("account_id").agg(*figures)
 
-    calls = call_events(raw["calls"])
+    calls = materialize(since(call_events(raw["calls"]), "event_at_utc").select(*CALL_FACTS))
     has_agent = F.col("agent_id").isNotNull()
     paid = [money_total("amount").alias("recovery"), money_total("amount", has_agent).alias("agent_recovery")]
     activity = stack(
@@ -107,7 +107,7 @@ def compare_secondary_outcomes(raw: Tables, cutover: date = PILOT_CUTOVER) -> Da
     figures = side_by_side(
         [],
         activity.join(pilot_members(raw, cutover).select("account_id", "arm"), "account_id").agg(*sums),
-        since(calls, "event_at_utc").agg(F.count("*").alias("all_calls")),
+        calls.agg(F.count("*").alias("all_calls")),
         sessions.agg(to_hours(total("session_seconds")).alias("all_hours")),
     )
 

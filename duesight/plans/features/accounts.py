@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duesight.functions.measures import money_total, or_zero, ratio
 from duesight.functions.rules import decided_promises, is_answered, promise_counts
 from duesight.functions.times import SECONDS_PER_DAY, day_of, moment, seconds_between
-from duesight.plans.attribution.models import attribution_of
+from duesight.plans.attribution.models import channel_attribution_of
 from duesight.plans.golden.entities import canonical_borrowers
 from duesight.plans.golden.events import call_events, recoveries_of
 from duesight.policy import AS_OF
@@ -196,7 +196,7 @@ def ptp_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 def payment_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each account's successful payments, and how soon they follow an interaction."""
     raw = RawTables(spark, data_dir)
-    return with_payments(raw["accounts"].select("account_id"), attribution_of(raw), as_of)
+    return with_payments(raw["accounts"].select("account_id"), channel_attribution_of(raw), as_of)
 
 
 def account_features(
@@ -204,7 +204,7 @@ def account_features(
 ) -> DataFrame:
     """Build and store the feature layer: one wide row of targeting signals per account."""
     raw = RawTables(spark, data_dir)
-    features = build_account_features(raw, call_events(raw["calls"]), attribution_of(raw), as_of)
+    features = build_account_features(raw, call_events(raw["calls"]), channel_attribution_of(raw), as_of)
     return publish(features, output_dir, "account_features")
 
 

@@ -13,7 +13,7 @@ from duesight.functions.measures import flag
 from duesight.functions.rules import is_valid_recovery
 from duesight.functions.times import local_to_utc
 from duesight.operators.dedup import ReuseCounts, best_per_key, completeness, earliest_first, first_copies
-from duesight.operators.skew import HotKeys, find_hot_keys, lookup
+from duesight.operators.skew import HotKeys, find_hot_keys, lookup, per_key
 from duesight.sources.schemas import GOLDEN_SCHEMAS, business_columns
 from duesight.sources.tables import RawTables, Tables
 
@@ -34,7 +34,8 @@ PAYMENT_ID_REUSE = ReuseCounts(
 )
 REFERENCE_REUSE = ReuseCounts("payment_reference", "reference_row_count", {"reference_account_count": "account_id"})
 
-# What the reports need to know about a payment.
+# What most reports need to know about a call and about a payment.
+CALL_FACTS = ("account_id", "event_at_utc", "call_status")
 PAYMENT_FACTS = ("account_id", "event_at", "amount", "payment_status")
 
 
@@ -69,14 +70,17 @@ def call_events(calls: DataFrame) -> DataFrame:
 
 def canonical_calls(calls: DataFrame, accounts: DataFrame) -> DataFrame:
     """The distinct calls, with the reuse of each id counted and the borrower resolved."""
-    events = call_events(calls)
-    counted = CALL_ID_REUSE.attach(events, events, find_hot_keys(calls, ["call_id"]))
+
+    def count_ids(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        events = first_copies(rows, business_columns("calls"))
+        return CALL_ID_REUSE.attach(events, CALL_ID_REUSE.count(events, hot), hot)
+
     flags = {
         "call_id_conflict_flag": flag(F.col("call_id_rows") > 1),
         "event_timezone_present_flag": F.col("timezone").isNotNull(),
     }
-    resolved = resolve_borrower(counted, accounts, find_hot_keys(calls, ["account_id"]))
-    return resolved.withColumns(flags).select(*GOLDEN_SCHEMAS["calls"])
+    resolved = resolve_borrower(per_key(calls, "call_id", count_ids), accounts, find_hot_keys(calls, ["account_id"]))
+    return with_utc_time(resolved).withColumns(flags).select(*GOLDEN_SCHEMAS["calls"])
 
 
 def payment_completeness() -> Column:
@@ -127,10 +131,14 @@ def payment_versions(payments: DataFrame) -> DataFrame:
     return first_copies(payments, business_columns("payments"))
 
 
+def _count_reuse(payments: DataFrame, reuse: ReuseCounts) -> DataFrame:
+    return per_key(payments, reuse.key, lambda rows, hot: reuse.count(payment_versions(rows), hot))
+
+
 def pick_payments(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """The winners with every golden column that depends only on the rows of their own id."""
     winners = winning_payments(payments, accounts, [*business_columns("payments")[1:], "load_seq"])
-    counted = PAYMENT_ID_REUSE.attach(winners, payment_versions(payments), find_hot_keys(payments, ["payment_id"]))
+    counted = PAYMENT_ID_REUSE.attach(winners, _count_reuse(payments, PAYMENT_ID_REUSE), HotKeys(["payment_id"]))
     return resolve_borrower(counted, accounts, find_hot_keys(payments, ["account_id"])).withColumns(
         {
             "payment_id_conflict_flag": flag(F.col("payment_id_rows") > 1),
@@ -142,8 +150,9 @@ def pick_payments(payments: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def flag_reference_collisions(picked: DataFrame, payments: DataFrame) -> DataFrame:
     """Complete picked winners with the use of their reference among all versions in ``payments``."""
+    counts = _count_reuse(payments, REFERENCE_REUSE)
     hot = find_hot_keys(payments, ["payment_reference"])
-    counted = REFERENCE_REUSE.attach(picked.drop(*REFERENCE_REUSE.columns), payment_versions(payments), hot)
+    counted = REFERENCE_REUSE.attach(picked.drop(*REFERENCE_REUSE.columns), counts, hot)
     collides = flag(F.col("reference_account_count") > 1)
     return counted.withColumn("payment_reference_collision_flag", collides).select(*GOLDEN_SCHEMAS["payments"])
 

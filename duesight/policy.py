@@ -10,6 +10,9 @@ METRIC_VERSION = "1"
 PAYMENT_STATUSES = ("SUCCESS", "FAILED", "PENDING", "REVERSED")
 CLOSED_STATUSES = ("PAID", "CLOSED", "WRITEOFF")
 
+# The zones that most calls are placed in. Listing a zone only makes its conversion to UTC faster.
+COMMON_ZONES = ("Asia/Kolkata", "Asia/Dubai", "UTC")
+
 CHANNELS = ("CALL", "SMS", "WHATSAPP", "FIELD_VISIT")
 NO_TOUCH = "NO_PRIOR_INTERACTION"
 ATTRIBUTION_DAYS = 30

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesight.operators.dedup import best_per_key
-from duesight.operators.skew import join_on_keys
+from duesight.operators.selection import excluding
 from duesight.sources.schemas import Schema, ddl
 from duesight.sources.storage import empty_table, exists, glob
 
@@ -105,8 +105,7 @@ class KeyedTable:
         if len(later) > 1:
             values = [column for column in self.changes.schema if column not in self.keys]
             newest = best_per_key(overlay, self.keys, ["batch"], values)
-        untouched = join_on_keys(base, overlay.select(*self.keys), self.keys, "left_anti", null_safe=True)
-        return untouched.unionByName(self._live(newest))
+        return excluding(base, overlay, self.keys).unionByName(self._live(newest))
 
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("deleted")).select(*self.schema)

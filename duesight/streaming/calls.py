@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duesight.functions.measures import ratio
 from duesight.functions.times import day_of, month_of
+from duesight.operators.selection import narrowed
 from duesight.operators.skew import join_on_keys, with_membership
 from duesight.plans.quality.checks import EXCEPTION_SCHEMA, as_exceptions
 from duesight.sources.batches import BatchLog, KeyedTable
@@ -42,6 +43,7 @@ class CallDeduplicator(StreamJob):
         months = [row["event_month"] for row in rows.select("event_month").distinct().collect()]
         month = F.col("event_month")
         seen = self.events.read(before=batch).where(month.isin(months) | (month.isNull() & F.lit(None in months)))
+        seen = narrowed(seen, rows, ["call_id", "event_at"])
         self.events.append(join_on_keys(rows.distinct(), seen, rows.columns, "left_anti", null_safe=True), batch)
 
     def result(self) -> DataFrame:

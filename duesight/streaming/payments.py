@@ -8,7 +8,8 @@ from duesight.functions.rules import is_valid_recovery
 from duesight.functions.times import day_of, days
 from duesight.operators.dedup import best_per_key
 from duesight.operators.reshape import labelled, stack
-from duesight.operators.skew import join_on_keys, matching
+from duesight.operators.selection import matching, narrowed
+from duesight.operators.skew import join_on_keys
 from duesight.plans.attribution.models import ATTRIBUTION_SCHEMA, attribute_to_latest_touch
 from duesight.plans.attribution.timeline import TOUCH_SCHEMA, as_touches
 from duesight.plans.golden.events import PAYMENT_FACTS, payment_rank, scored_payments, valid_recoveries, with_utc_time
@@ -104,11 +105,10 @@ class LatestTouchTracker(_PaymentJob):
 
         first, last = (affected.agg(bound("paid_at")).scalar() for bound in (F.min, F.max))
         in_reach = F.col("touched_at").between(first - days(ATTRIBUTION_DAYS), last)
-        touches = self.arrivals.read(before=batch + 1).where(is_touch & in_reach).select(*TOUCH_SCHEMA).distinct()
-        touches = matching(touches, affected, ["account_id"], list(TOUCH_SCHEMA))
-        revised = attribute_to_latest_touch(affected.select(*fresh.columns), touches)
+        touches = self.arrivals.read(before=batch + 1).where(is_touch & in_reach).select(*TOUCH_SCHEMA)
+        revised = attribute_to_latest_touch(affected.select(*fresh.columns), narrowed(touches, affected, ["account_id"]))
         changed = join_on_keys(revised, affected, list(ATTRIBUTION_SCHEMA), "left_anti", null_safe=True)
-        withdrawn = matching(won.where(~is_valid_recovery()), stored, ["payment_id"], ["load_seq"])
+        withdrawn = matching(stored, won.where(~is_valid_recovery()), ["payment_id"], ["payment_id"])
         self.attribution.upsert(changed, batch, withdrawn)
 
     def result(self) -> DataFrame:
