@@ -84,7 +84,8 @@ class DailyStore:
         )
 
     def _store(self, calls: DataFrame, payments: DataFrame, days: tuple[date, date] | None) -> None:
-        calls, payments = materialize_all(*(rows.withColumn("day", day_of("event_at_utc")) for rows in (calls, payments)))
+        day = day_of("event_at_utc")
+        calls, payments = materialize_all(calls.withColumn("day", day), payments.withColumn("day", day))
         metrics = summarise_days(calls, payments).withColumn("backfilled", F.lit(days is not None))
         tables = {"golden_calls": calls, "golden_payments": payments, "daily_metrics": metrics}
         concurrently(self.spark, {name: partial(self._replace, name, rows, days) for name, rows in tables.items()})

@@ -37,8 +37,8 @@ INVESTIGATED_TABLES = (
 
 def _describe_source(spark: SparkSession, path: str) -> DataFrame:
     """Copies are counted on the text, because inferred types would make ``007`` equal to ``7``."""
-    inferred = read_undeclared(spark, path, infer_types=True).schema
-    text = read_undeclared(spark, path).toDF(*(f"field_{number}" for number in range(len(inferred))))
+    text, inferred = read_undeclared(spark, path)
+    text = text.toDF(*(f"field_{number}" for number in range(len(inferred))))
     return count_copies(text, text.columns).agg(
         total("occurrences").alias("row_count"),
         F.lit(len(inferred)).alias("column_count"),

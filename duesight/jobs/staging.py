@@ -29,20 +29,20 @@ def convert_text(text: DataFrame, table: str, missing_tokens: Sequence[str] = MI
     def converted(name: str, value: Column) -> Column:
         return parse_clock_text(value) if name in SESSION_TIMES else value.try_cast(SCHEMAS[table][name])
 
+    def failure(name: str) -> Column:
+        original = F.col("original")[name]
+        entry = F.when(F.col(name).isNull() & original.isNotNull(), F.create_map(F.lit(name), original))
+        return entry.otherwise(F.create_map().cast("map<string,string>"))
+
     present = {name: F.when(~F.col(name).isin(*missing_tokens), F.col(name)) for name in SCHEMAS[table]}
     typed = text.select(
         *(converted(name, value).alias(name) for name, value in present.items()),
         F.struct(*(value.alias(name) for name, value in present.items())).alias("original"),
         "source_file",
     )
-    failures = [
-        F.when(F.col(name).isNull() & F.col("original")[name].isNotNull(), F.create_map(F.lit(name), f"original.{name}"))
-        .otherwise(F.create_map().cast("map<string,string>"))
-        for name, kind in SCHEMAS[table].items()
-        if kind != TEXT or name in SESSION_TIMES
-    ]
+    can_fail = [name for name, kind in SCHEMAS[table].items() if kind != TEXT or name in SESSION_TIMES]
     return (
-        typed.withColumn("failed_text", F.map_concat(*failures))
+        typed.withColumn("failed_text", F.map_concat(*map(failure, can_fail)))
         .withColumn("cast_failed_flag", F.size("failed_text") > 0)
         .withColumn("staged_at", instant_as_utc(F.current_timestamp()))
         .drop("original")

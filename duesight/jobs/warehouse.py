@@ -89,8 +89,8 @@ def publish_clean(spark: SparkSession, staging_dir: str, clean_dir: str, golden_
 
     def as_figures(summary: DataFrame) -> DataFrame:
         subject, *measures = summary.columns
-        rows = ({"subject": F.col(subject), "measure": name, "value": F.col(name).cast(MONEY_TOTAL)} for name in measures)
-        return fan_out(summary, [], rows)
+        rows = ({"measure": name, "value": F.col(name).cast(MONEY_TOTAL)} for name in measures)
+        return fan_out(summary.withColumnRenamed(subject, "subject"), ["subject"], rows)
 
     return stack(map(as_figures, summaries.values()))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from duesight.functions import ColumnOrName
 from duesight.functions.measures import or_zero
-from duesight.operators.skew import HotKeys, find_hot_keys, join_on_keys
+from duesight.operators.skew import HotKeys, find_hot_keys, join_on_keys, shuffle_partitions
 from duesight.sources.storage import materialize
 
 _SEGMENT = "_segment"
@@ -76,7 +76,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     """
     counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_size"))
     values = _segmented(counted, [*keys, value])
-    reaches_middle = (2 * F.col("_before") <= F.col("_all")) & (2 * (F.col("_before") + F.col("_size")) >= F.col("_all"))
+    reaches_middle = F.col("_all").between(2 * F.col("_before"), 2 * (F.col("_before") + F.col("_size")))
     middle_segments = (
         values.groupBy(*keys, _SEGMENT)
         .agg(F.sum("_size").alias("_size"))
@@ -115,7 +115,8 @@ def scan_in_segments(
         .withColumn("_segments", F.count("*").over(Window.partitionBy(*keys)))
         .where(F.col("_segments") > 1)
     )
-    scanned = _scan_whole_keys(segments, [*keys, _SEGMENT], order, folds)
+    one_per_task = segments.repartitionById(shuffle_partitions(rows), F.col(_SEGMENT))
+    scanned = _scan_whole_keys(one_per_task, [*keys, _SEGMENT], order, folds)
     return (
         join_on_keys(scanned, F.broadcast(carries), [*keys, _SEGMENT], null_safe=True)
         .withColumns({name: fold.combine(F.col(name), F.col(carry[name])) for name, fold in folds.items()})
@@ -134,7 +135,7 @@ def scan(
     return ordinary.unionByName(scan_in_segments(rows.where(hot.is_hot()), keys, order, folds))
 
 
-def as_of(
+def as_of_join(
     probes: DataFrame,
     events: DataFrame,
     keys: Sequence[str],

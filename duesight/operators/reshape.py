@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duesight.functions.times import Period
+from duesight.operators.skew import shuffle_partitions
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -54,8 +55,7 @@ def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
     A large count is first cut into chunks that are dealt over all tasks, so none emits it whole.
     """
     starts = F.sequence(F.lit(0).cast("bigint"), F.col(times) - 1, F.lit(chunk).cast("bigint"))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = rows.withColumn("_start", F.explode(starts)).repartition(partitions, *rows.columns, "_start")
+    chunks = rows.withColumn("_start", F.explode(starts)).repartition(shuffle_partitions(rows), *rows.columns, "_start")
     size = F.least(F.col(times) - F.col("_start"), F.lit(chunk)).cast("int")
     return chunks.withColumn("_start", F.explode(F.sequence(F.lit(1), size))).drop(times, "_start")
 

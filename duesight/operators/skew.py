@@ -41,6 +41,11 @@ class HotKeys:
         return self.slices() > 1 if self else F.lit(False)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count all rows per hash bucket of ``keys``, and report buckets with over twice their fair share.
 
@@ -49,8 +54,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     if fits_one_task(rows):
         return HotKeys(keys)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(max(4 * partitions, MIN_BUCKETS), MAX_BUCKETS)
+    buckets = min(max(4 * shuffle_partitions(rows), MIN_BUCKETS), MAX_BUCKETS)
     loads = dict(rows.groupBy(HotKeys(keys, buckets).bucket()).count().collect())
     fair_share = max(sum(loads.values()) / buckets, 1)
     slices = {bucket: math.ceil(load / fair_share) for bucket, load in loads.items() if load > 2 * fair_share}

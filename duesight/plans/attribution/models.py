@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duesight.functions.measures import money_total, or_zero, percent, rounded_percent, total
 from duesight.functions.times import days
-from duesight.operators.ordered import as_of, greatest_before, sum_before
+from duesight.operators.ordered import as_of_join, greatest_before, sum_before
 from duesight.operators.reshape import aggregate_rows, fan_out, stack
 from duesight.operators.skew import HotKeys, find_hot_keys, lookup
 from duesight.plans.attribution.timeline import ANY_CHANNEL, TOUCH_SCHEMA, all_touches, distinct_touches
@@ -56,7 +56,7 @@ def attribute_to_latest_touch(
     touch = F.struct(*(name for name in list(TOUCH_SCHEMA)[1:] if name in touches.columns))
     events = touches.select("account_id", F.col("touched_at").alias("paid_at"), touch.alias("touch"))
     attributed = (
-        as_of(recoveries, events, ["account_id"], "paid_at", [greatest_before("touch")], hot)
+        as_of_join(recoveries, events, ["account_id"], "paid_at", [greatest_before("touch")], hot)
         .withColumn("touch", F.when(_within("touch.touched_at", window_days), F.col("touch")))
         .select(*recoveries.columns, "touch.*")
         .withColumns(
@@ -114,7 +114,7 @@ def measure_touch_coverage(
         "account_id", F.col("touched_at").alias("paid_at"), *latest, F.col("touched_at").alias(ANY_CHANNEL)
     )
     channels = (*CHANNELS, ANY_CHANNEL)
-    probed = as_of(recoveries, events, ["account_id"], "paid_at", [greatest_before(name) for name in channels], hot)
+    probed = as_of_join(recoveries, events, ["account_id"], "paid_at", [*map(greatest_before, channels)], hot)
 
     def row(length: int | None, channel: str) -> dict[str, object]:
         covered = _within(channel, length)
@@ -151,7 +151,7 @@ def summarise_paths(recoveries: DataFrame, touches: DataFrame, window_days: int
     folds = [greatest_before("latest"), sum_before("seen")]
     step = F.when(_within("latest", window_days), F.struct("latest", "channel"))
     payments = (
-        as_of(probes, events, ["account_id", "channel"], "touched_at", folds)
+        as_of_join(probes, events, ["account_id", "channel"], "touched_at", folds)
         .groupBy("payment_id", "amount")
         .agg(
             F.sort_array(F.collect_list(step)).alias("steps"),

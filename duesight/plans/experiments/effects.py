@@ -3,14 +3,16 @@
 import math
 from datetime import date
 from itertools import accumulate
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesight.functions.measures import flag, money_total, or_zero, percent, ratio, total
+from duesight.functions.measures import flag, money_total, percent, ratio, total
 from duesight.functions.rules import call_counts, promise_counts
 from duesight.functions.times import moment, months_apart, to_hours
 from duesight.operators.reshape import aggregate_rows, fan_out, side_by_side, stack
+from duesight.operators.skew import shuffle_partitions
 from duesight.plans.attribution.models import attribution_of
 from duesight.plans.attribution.timeline import distinct_touches
 from duesight.plans.experiments.matching import arm_sizes, matching_weight, stratum
@@ -19,7 +21,7 @@ from duesight.plans.features.accounts import with_activity
 from duesight.plans.features.agents import valid_sessions
 from duesight.plans.golden.events import CALL_FACTS, call_events, recoveries_of
 from duesight.plans.metrics.financial import unit_cost
-from duesight.policy import BREAK_EVEN_UPLIFT_PCT, PILOT_CUTOVER
+from duesight.policy import BREAK_EVEN_UPLIFT_PCT, PILOT_CUTOVER, SCENARIOS
 from duesight.sources.storage import materialize
 from duesight.sources.tables import RawTables, Tables
 
@@ -179,12 +181,11 @@ def bootstrap_uplift(
     resamples one pass, in which each task emits one row per resample and row order does not matter.
     """
     member = arms()
-    partitions = int(population.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     accounts = population.select(
         F.xxhash64(F.lit(seed), "account_id").alias("key"),
         *(test.alias(arm) for arm, test in member.items()),
         (F.col("post_recovery") * 100).cast("bigint").alias("paise"),
-    ).repartition(partitions, "key")
+    ).repartition(shuffle_partitions(population), "key")
     uniform = F.shiftrightunsigned(F.xxhash64("key", "resample"), 11) / 2.0**53
     # Resample 0 draws every account once, and so gives the observed difference.
     is_observed = F.col("resample") == 0
@@ -207,6 +208,32 @@ def bootstrap_uplift(
     )
 
 
+def size_pilot(population: DataFrame, significance: float = 0.05, power: float = 0.8) -> DataFrame:
+    """For each scenario and for break-even: the accounts per arm that a two-sided test needs to detect it.
+
+    Mean and spread are those of the past pilot's controls. ``detectable`` says whether that pilot's own
+    arms were large enough.
+    """
+    outcome = F.when(arms()["control"], F.col("post_recovery").cast("double"))
+    figures = population.agg(*arm_sizes(), F.avg(outcome).alias("mean"), F.var_samp(outcome).alias("variance"))
+    z = NormalDist().inv_cdf(1 - significance / 2) + NormalDist().inv_cdf(power)
+    error = F.sqrt(ratio("variance", "treated_accounts") + ratio("variance", "control_accounts"))
+    smallest_pct = percent(z * error, "mean")
+
+    def row(scenario: str, uplift_pct: float) -> dict[str, object]:
+        needed = ratio(2 * z**2 * F.col("variance"), (F.col("mean") * uplift_pct / 100) ** 2)
+        return {
+            "scenario": scenario,
+            "uplift_pct": float(uplift_pct),
+            "accounts_per_arm": F.ceil(needed),
+            "smallest_detectable_pct": smallest_pct,
+            "detectable": flag(smallest_pct <= uplift_pct),
+        }
+
+    uplifts = {**SCENARIOS, "Break-even": BREAK_EVEN_UPLIFT_PCT}
+    return fan_out(figures, [], (row(scenario, uplift_pct) for scenario, uplift_pct in uplifts.items()))
+
+
 def incremental_recovery(spark: SparkSession, data_dir: str, cutover: date = PILOT_CUTOVER) -> DataFrame:
     """The pilot's primary outcome: extra recovery per eligible account, against break-even."""
     return estimate_incremental_recovery(describe_pilot(RawTables(spark, data_dir), cutover))
@@ -226,3 +253,8 @@ def diff_in_diff(spark: SparkSession, data_dir: str, cutover: date = PILOT_CUTOV
 def uplift_bootstrap(spark: SparkSession, data_dir: str, resamples: int = 1000, seed: int = 1) -> DataFrame:
     """How uncertain the pilot's extra recovery is, without assuming that payments are normally spread."""
     return bootstrap_uplift(describe_pilot(RawTables(spark, data_dir)), resamples, seed)
+
+
+def pilot_sample_size(spark: SparkSession, data_dir: str, significance: float = 0.05, power: float = 0.8) -> DataFrame:
+    """How large a controlled test must be before it can settle the investment decision."""
+    return size_pilot(describe_pilot(RawTables(spark, data_dir)), significance, power)

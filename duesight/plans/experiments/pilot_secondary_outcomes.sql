@@ -12,7 +12,8 @@ WITH recent_calls AS (
     FROM recent_calls JOIN pilot_population USING (account_id) GROUP BY arm
     UNION ALL SELECT 'ptp_rate', arm,
         count(*) FILTER (account_id IN (SELECT account_id FROM promises_to_pay WHERE created_at >= '2026-05-01'))
-        / nullif(count(*) FILTER (account_id IN (SELECT account_id FROM call_attempts WHERE event_at >= '2026-05-01')), 0)
+        / nullif(count(*) FILTER (
+            account_id IN (SELECT account_id FROM call_attempts WHERE event_at >= '2026-05-01')), 0)
     FROM pilot_population GROUP BY arm
     UNION ALL SELECT 'ptp_kept_rate', arm, avg((status = 'KEPT')::INT)
     FROM (SELECT DISTINCT * FROM promises_to_pay) JOIN pilot_population USING (account_id)

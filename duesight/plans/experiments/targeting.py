@@ -20,7 +20,7 @@ from duesight.plans.experiments.population import accounts_with_state, is_treate
 from duesight.plans.features.accounts import before, with_activity
 from duesight.plans.golden.events import call_events, recoveries_of
 from duesight.policy import AS_OF, PILOT_CUTOVER, SCORING_MONTH
-from duesight.sources.storage import materialize, materialize_all
+from duesight.sources.storage import materialize_all
 from duesight.sources.tables import RawTables, Tables
 
 # Activity is counted over fixed spans, so that a signal means the same in training and in scoring.

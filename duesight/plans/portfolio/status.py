@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duesight.functions.measures import money_total
 from duesight.functions.rules import is_collectable
 from duesight.operators.dedup import best_per_key
 from duesight.operators.ordered import least_after, scan
@@ -44,6 +45,23 @@ def current_status(history: DataFrame) -> DataFrame:
     )
 
 
+def compare_master_status(accounts: DataFrame, history: DataFrame) -> DataFrame:
+    """Accounts and balances per pair of master status and current history status, null included."""
+    current = current_status(history).select("account_id", F.col("status").alias("history_status"))
+    return (
+        accounts.join(current, "account_id", "left")
+        .groupBy(F.col("status").alias("master_status"), "history_status")
+        .agg(F.count("*").alias("account_count"), money_total("outstanding_amount").alias("outstanding_amount"))
+        .withColumn("collectability_differs", is_collectable("master_status") != is_collectable("history_status"))
+    )
+
+
+def status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the account master and the status history disagree, and how much money that leaves in doubt."""
+    raw = RawTables(spark, data_dir)
+    return compare_master_status(raw["accounts"], raw["account_status_history"])
+
+
 def account_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status history as validity intervals, so that a status can be read at any moment."""
     return status_intervals(RawTables(spark, data_dir)["account_status_history"])

@@ -26,6 +26,9 @@ UNIT_COSTS = {
     "FIELD_VISIT": Decimal("250.00"),
 }
 
+# How many days after its date a payment still honours a promise.
+PROMISE_GRACE_DAYS = 3
+
 # How long a reported period keeps accepting late rows.
 CORRECTION_DAYS = 30
 

@@ -2,14 +2,15 @@
 
 The dialect is RFC 4180. An unquoted empty field is null and a quoted one is empty text; outer spaces,
 quotes and line breaks survive. A source is one file ``NAME.csv`` or a folder of that name holding part
-files. A file whose fields may span lines is read by a single task, so large sources should come in parts.
+files. A large file is split over tasks unless some field spans lines; such a source should come in parts.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from duesight.functions.times import instant_as_utc
 from duesight.operators.ordered import with_position
@@ -24,7 +25,7 @@ _DIALECT = {
 }
 # Spark reads quoted empty text as null unless the null token is something else, so it is set to
 # text that no source holds. Unquoted empty fields are null whatever the token.
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": "\uffff<no value>\uffff"}
+_READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "nullValue": "\uffff<no value>\uffff"}
 _WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -46,22 +47,48 @@ def require_sources(spark: SparkSession, folder: str, tables: Sequence[str]) ->
     return {table: found[table] for table in tables}
 
 
-def read_undeclared(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """A source whose columns are taken from its header: as text, or with types inferred from all rows."""
-    return spark.read.options(**_READ_OPTIONS, inferSchema=infer_types).csv(path)
+def _inspect(spark: SparkSession, path: str) -> tuple[str, DataFrameReader]:
+    """A source's header, which all its parts must share, and a reader for it, from one scan of its lines.
+
+    The reader splits files between tasks unless some line ends inside quotes.
+    """
+    lines = spark.read.text(path).select("value", "_metadata.file_path", *_place_in_file())
+    files = lines.groupBy("file_path").agg(
+        F.min_by("value", F.struct("split", "record")).alias("first_line"),
+        F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1).alias("spans_lines"),
+    )
+    headers = (
+        files.groupBy(F.translate("first_line", '"\ufeff', "").alias("header"))
+        .agg(F.min("file_path").alias("file"), F.bool_or("spans_lines").alias("spans_lines"))
+        .take(2)
+    )
+    if len(headers) != 1:
+        found = {row.file: row.header for row in headers}
+        raise SourceError(f"The files of {path} must share one header, but have {found}")
+    return headers[0].header, spark.read.options(**_READ_OPTIONS, multiLine=headers[0].spans_lines)
+
+
+def _place_in_file() -> list[Column]:
+    """Two columns that order the rows of one file, however it was split."""
+    return [F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("record")]
+
+
+def read_undeclared(spark: SparkSession, path: str) -> tuple[DataFrame, StructType]:
+    """A source as text under the names in its header, and the types inferred from all of its rows."""
+    _, reader = _inspect(spark, path)
+    return reader.csv(path), reader.csv(path, inferSchema=True).schema
 
 
 def read_text(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A declared source as text, with ``source_file`` on every row.
 
-    The header must list the table's columns in order, with or without the load columns. The first file
-    is checked at once and every further part as it is read. Absent load columns are derived:
-    ``load_seq`` from the order of files and records, ``ingestion_at`` from the file's modification time.
+    The header must list the table's columns in order, with or without the load columns. Absent ones are
+    derived: ``load_seq`` from the order of files and records, ``ingestion_at`` from the file's last change.
     """
-    header = read_undeclared(spark, path).columns
+    first_line, reader = _inspect(spark, path)
+    header = first_line.split(",")
     if header not in (list(SCHEMAS[table]), business_columns(table)):
         raise SourceError(f"{path} has the header {header}, but {table} needs {list(SCHEMAS[table])}")
-    reader = spark.read.options(**_READ_OPTIONS, enforceSchema=False)
     rows = reader.schema(ddl(dict.fromkeys(header, TEXT))).csv(path)
     rows = rows.withColumn("source_file", F.col("_metadata.file_path"))
     if table in LOADED_TABLES and "load_seq" not in header:
@@ -71,8 +98,8 @@ def read_text(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def _with_load_columns(rows: DataFrame) -> DataFrame:
     received = instant_as_utc(F.col("_metadata.file_modification_time")).cast(TEXT)
-    rows = rows.withColumns({"ingestion_at": received, "record": F.monotonically_increasing_id()})
-    numbered = with_position(rows, ["source_file", "record"], "load_seq")
+    placed = rows.select("*", received.alias("ingestion_at"), *_place_in_file())
+    numbered = with_position(placed, ["source_file", "split", "record"], "load_seq")
     return numbered.withColumn("load_seq", F.col("load_seq").cast(TEXT))
 
 
@@ -106,5 +133,5 @@ def _strict_cast(name: str, kind: str) -> Column:
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Create or replace a folder of headed CSV parts, and return it as stored."""
     rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
-    reader = rows.sparkSession.read.options(**_READ_OPTIONS).schema(ddl(dict.fromkeys(rows.columns, TEXT)))
-    return _typed(reader.csv(path), dict(rows.dtypes))
+    reader = rows.sparkSession.read.options(**_READ_OPTIONS, multiLine=True)
+    return _typed(reader.schema(ddl(dict.fromkeys(rows.columns, TEXT))).csv(path), dict(rows.dtypes))

@@ -1,8 +1,10 @@
 """Parquet tables and working folders on the cluster's shared file system."""
 
 import tempfile
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 from uuid import uuid4
@@ -14,6 +16,8 @@ from duesight.sources.schemas import Schema
 
 T = TypeVar("T")
 
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -70,18 +74,47 @@ def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[
     return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in names}
 
 
+def register_layer(spark: SparkSession, folder: str, namespace: str) -> None:
+    """Make each published table of a folder available to SQL as ``namespace.name``. No data is copied."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    for path in glob(spark, f"{folder}/*.parquet"):
+        table = f"`{namespace}`.`{path.rsplit('/', 1)[1].removesuffix('.parquet')}`"
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path, "parquet")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors.
 
-    The rows go to a folder made for them in shared storage, which is released when the application ends.
+    The rows go to a folder made for them in shared storage. It is released when the enclosing
+    :func:`scratch_scope` ends, or else with the application.
     """
     folder = new_folder(rows.sparkSession, "scratch")
     stored = write_table(rows, folder)
     file_system, location = _hadoop_path(rows.sparkSession, folder)
     file_system.deleteOnExit(location)
+    if (scope := _scratch_folders.get()) is not None:
+        scope.append(folder)
     return stored
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the folders that :func:`materialize` makes inside the block, so long-lived jobs do not pile them up."""
+    made: list[str] = []
+    token = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in made:
+            file_system, location = _hadoop_path(spark, folder)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
 def materialize_all(*frames: DataFrame) -> tuple[DataFrame, ...]:
     """Materialize several independent frames at the same time."""
     actions = {str(index): partial(materialize, frame) for index, frame in enumerate(frames)}
@@ -96,5 +129,8 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions together, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
     return {name: future.result() for name, future in running.items()}

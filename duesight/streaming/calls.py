@@ -57,7 +57,8 @@ class CallQualityMonitor(StreamJob):
         super().__init__(spark, landing_dir, state_dir, **options)
         self.masters = masters
         counts = dict.fromkeys(["row_count", *NULL_FAULTS, *LINK_FAULTS, "exception_rows"], "bigint")
-        self.daily = KeyedTable(spark, f"{state_dir}/daily_quality", {"ingestion_day": "date", **counts}, ["ingestion_day"])
+        schema = {"ingestion_day": "date", **counts}
+        self.daily = KeyedTable(spark, f"{state_dir}/daily_quality", schema, ["ingestion_day"])
         self.exceptions = BatchLog(spark, f"{state_dir}/quality_exceptions", EXCEPTION_SCHEMA)
 
     def stream(self) -> DataFrame:

@@ -10,6 +10,7 @@ from duesight.functions.measures import total
 from duesight.operators.reshape import stack
 from duesight.sources.batches import KeyedTable
 from duesight.sources.schemas import SCHEMAS, ddl
+from duesight.sources.storage import scratch_scope
 
 
 class StreamJob(ABC):
@@ -43,9 +44,13 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Poll ``every`` so often, such as "1 minute", or stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._process_and_release)
         return writer.option("checkpointLocation", f"{self.state_dir}/checkpoint").trigger(**trigger).start()
 
+    def _process_and_release(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(rows, batch)
+
     def catch_up(self) -> DataFrame:
         """Process everything that has landed, and return the :meth:`result`."""
         self.start().awaitTermination()

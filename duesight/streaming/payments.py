@@ -106,7 +106,8 @@ class LatestTouchTracker(_PaymentJob):
         first, last = (affected.agg(bound("paid_at")).scalar() for bound in (F.min, F.max))
         in_reach = F.col("touched_at").between(first - days(ATTRIBUTION_DAYS), last)
         touches = self.arrivals.read(before=batch + 1).where(is_touch & in_reach).select(*TOUCH_SCHEMA)
-        revised = attribute_to_latest_touch(affected.select(*fresh.columns), narrowed(touches, affected, ["account_id"]))
+        touches = narrowed(touches, affected, ["account_id"])
+        revised = attribute_to_latest_touch(affected.select(*fresh.columns), touches)
         changed = join_on_keys(revised, affected, list(ATTRIBUTION_SCHEMA), "left_anti", null_safe=True)
         withdrawn = matching(stored, won.where(~is_valid_recovery()), ["payment_id"], ["payment_id"])
         self.attribution.upsert(changed, batch, withdrawn)

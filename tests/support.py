@@ -105,3 +105,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
             doubles = isinstance(left, float) and isinstance(right, float)
             same = math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) if doubles else left == right
             assert same, f"{name} is {left!r}, not {right!r}, in\n{got}\n{want}"
+
+
+def paid(payment_id: str | None, event_at: str | None, amount: object = 100, **others: object) -> dict[str, object]:
+    """A successful payment row, on account ``A`` unless told otherwise."""
+    row = {"payment_id": payment_id, "account_id": "A", "event_at": event_at, "amount": amount}
+    return {**row, "payment_status": "SUCCESS", **others}
+
+
+def called(call_id: str | None, event_at: str | None, **others: object) -> dict[str, object]:
+    """A call row in UTC, on account ``A`` unless told otherwise."""
+    return {"call_id": call_id, "account_id": "A", "event_at": event_at, "timezone": "UTC", **others}
+
+
+def file_contents(folder: Path) -> dict[Path, bytes]:
+    """Every file under a folder, for showing that a job left it alone."""
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
