@@ -10,7 +10,7 @@ from duesight import __version__
 from duesight.functions.measures import money_total, or_zero
 from duesight.functions.rules import call_counts
 from duesight.functions.times import day_of, instant_as_utc
-from duesight.jobs.deliveries import received_before
+from duesight.jobs.deliveries import received_before, replay_folder
 from duesight.jobs.upserts import complete_payments, related_calls
 from duesight.operators.reshape import side_by_side
 from duesight.operators.selection import matching
@@ -18,7 +18,7 @@ from duesight.plans.golden.events import canonical_calls, canonical_payments, pi
 from duesight.policy import METRIC_VERSION
 from duesight.sources.batches import BatchLog
 from duesight.sources.schemas import MONEY_TOTAL, TEXT, TIME, ddl
-from duesight.sources.storage import concurrently, glob, materialize_all, new_folder, write_table
+from duesight.sources.storage import concurrently, glob, materialize_all, write_table
 from duesight.sources.tables import RawTables, Tables
 
 DAILY_SCHEMA = {
@@ -131,12 +131,13 @@ def backfill_days(spark: SparkSession, data_dir: str, state_dir: str, start: dat
 def backfill_date_range(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     built_on: date = date(2026, 4, 15),
     start: date = date(2026, 1, 1),
     end: date = date(2026, 3, 31),
 ) -> DataFrame:
     """Build the daily tables as they stood on ``built_on``, then backfill a range from all rows."""
-    raw, store = RawTables(spark, data_dir), DailyStore(spark, new_folder(spark, "backfill"))
+    raw, store = RawTables(spark, data_dir), DailyStore(spark, replay_folder(spark, output_dir))
     store.build(received_before(raw, built_on))
     store.backfill(raw, start, end)
     return store.metrics()

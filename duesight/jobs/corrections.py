@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from duesight.functions.measures import flag, money_difference, money_total, or_zero
 from duesight.functions.rules import is_valid_recovery
 from duesight.functions.times import day_of, in_range, month_of
+from duesight.jobs.deliveries import replay_folder
 from duesight.operators.reshape import side_by_side
 from duesight.operators.selection import matching
 from duesight.plans.golden.audit import successful_recovery
@@ -20,7 +21,6 @@ from duesight.plans.golden.events import payment_rank, scored_payments, winning_
 from duesight.policy import CORRECTION_DAYS, DELIVERY_CUTS
 from duesight.sources.batches import BatchLog, KeyedTable
 from duesight.sources.schemas import MONEY_TOTAL, SCHEMAS
-from duesight.sources.storage import new_folder
 from duesight.sources.tables import RawTables
 
 MONTHLY_SCHEMA = {"month": "date", "first_reported": MONEY_TOTAL, "corrected": MONEY_TOTAL, "late_rows": "bigint"}
@@ -109,9 +109,11 @@ def correct_recovery(spark: SparkSession, data_dir: str, state_dir: str, as_of:
     return book.report(raw["payments"].where(in_range("ingestion_at", None, as_of)), raw["accounts"])
 
 
-def late_payment_correction(spark: SparkSession, data_dir: str, cuts: Sequence[date] = DELIVERY_CUTS) -> DataFrame:
+def late_payment_correction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[date] = DELIVERY_CUTS
+) -> DataFrame:
     """Replay the monthly reporting at each cut and once more after the last row, and report the outcome."""
-    raw, book = RawTables(spark, data_dir), RecoveryBook(spark, new_folder(spark, "corrections"))
+    raw, book = RawTables(spark, data_dir), RecoveryBook(spark, replay_folder(spark, output_dir))
     after_all = F.date_add(F.greatest(day_of(F.max("ingestion_at")), F.last_day(day_of(F.max("event_at")))), 1)
     last_run = raw["payments"].agg(after_all).first()[0]
     for as_of in sorted({*cuts, last_run} - {None}):

@@ -22,7 +22,7 @@ from duesight.plans.quality.profiling import (
 )
 from duesight.sources.csv_files import SourceError, find_sources, load_sources, read_undeclared
 from duesight.sources.schemas import CORE_TABLES, MONEY_TOTAL, business_columns, own_id
-from duesight.sources.storage import concurrently, publish, publish_all
+from duesight.sources.storage import concurrently, publish
 from duesight.sources.tables import Tables
 
 INVESTIGATED_TABLES = (
@@ -110,7 +110,6 @@ def investigate(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame
     A needed source that is absent, or lacks one of its columns, fails the job before anything is stored.
     """
     raw = load_sources(spark, raw_dir, INVESTIGATED_TABLES)
-    take_inventory(spark, raw_dir, output_dir)
     reports = {
         "findings": main_findings(raw),
         "key_profile": profile_keys(raw),
@@ -122,4 +121,5 @@ def investigate(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame
         "ptp_kept_rate": measure_kept_rate(raw["promises_to_pay"]),
         "session_summary": summarise_sessions(raw["agent_sessions"]),
     }
-    return publish_all(spark, reports, output_dir)["findings"]
+    steps = {name: partial(publish, rows, output_dir, name) for name, rows in reports.items()}
+    return concurrently(spark, {**steps, "inventory": partial(take_inventory, spark, raw_dir, output_dir)})["findings"]

@@ -18,7 +18,7 @@ from duesight.plans.golden.audit import successful_recovery
 from duesight.plans.golden.entities import LATEST_PROFILE, canonical_accounts
 from duesight.plans.golden.events import payment_completeness, payment_rank
 from duesight.sources.schemas import CORE_TABLES, MONEY_TOTAL, business_columns, own_id
-from duesight.sources.storage import new_folder, publish, publish_all, read_tables
+from duesight.sources.storage import new_folder, publish, publish_all, read_tables, require_separate
 from duesight.sources.tables import RawTables, Tables
 
 
@@ -28,6 +28,7 @@ def _one_per_id(rows: DataFrame, table: str, rank: Sequence[ColumnOrName], **fla
 
 def clean_staging(spark: SparkSession, staging_dir: str, clean_dir: str) -> DataFrame:
     """Create or replace the five clean tables and their data-quality summary, and return the summary."""
+    require_separate(spark, staging_dir, clean_dir)
     staging = RawTables(spark, staging_dir)
     scored = staging["payments"].withColumn("completeness", payment_completeness())
     repeated = F.count("*") > 1
@@ -84,6 +85,7 @@ def check_published(golden: Tables, staged_payments: DataFrame) -> dict[str, Dat
 
 def publish_clean(spark: SparkSession, staging_dir: str, clean_dir: str, golden_dir: str) -> DataFrame:
     """Publish the clean tables unchanged, store their checks, and return those as ``subject, measure, value``."""
+    require_separate(spark, staging_dir, clean_dir, golden_dir)
     golden = publish_all(spark, read_tables(spark, clean_dir, CORE_TABLES), golden_dir)
     summaries = publish_all(spark, check_published(golden, RawTables(spark, staging_dir)["payments"]), golden_dir)
 

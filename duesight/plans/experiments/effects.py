@@ -184,18 +184,24 @@ def bootstrap_uplift(
     accounts = population.select(
         F.xxhash64(F.lit(seed), "account_id").alias("key"),
         *(test.alias(arm) for arm, test in member.items()),
-        (F.col("post_recovery") * 100).cast("bigint").alias("paise"),
+        F.expr("post_recovery DIV 10000").alias("ten_thousands"),
+        (F.col("post_recovery") % 10000 * 100).cast("bigint").alias("paise"),
     ).repartition(shuffle_partitions(population), "key")
     uniform = F.shiftrightunsigned(F.xxhash64("key", "resample"), 11) / 2.0**53
     # Resample 0 draws every account once, and so gives the observed difference.
     is_observed = F.col("resample") == 0
-    drawn_paise = F.col("draws") * F.col("paise")
+
+    def mean(arm: str) -> Column:
+        """Money is summed as two integers, which is exact in any order and far faster than wide decimals."""
+        large, small = (total(F.col("draws") * F.col(part), F.col(arm)) for part in ("ten_thousands", "paise"))
+        return ratio(large * 10000.0 + small / 100, total("draws", F.col(arm))).alias(arm)
+
     means = (
         accounts.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("uniform", uniform)
         .withColumn("draws", F.when(is_observed, 1).otherwise(_poisson_draws(F.col("uniform"))))
         .groupBy("resample")
-        .agg(*(ratio(total(drawn_paise, F.col(arm)), 100 * total("draws", F.col(arm))).alias(arm) for arm in member))
+        .agg(*map(mean, member))
     )
     difference = F.col("treated") - F.col("control")
     passes = F.col("treated") > F.col("control") * (1 + break_even_pct / 100)

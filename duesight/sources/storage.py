@@ -36,6 +36,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def require_separate(spark: SparkSession, *folders: str) -> None:
+    """Fail if two of the folders are the same, since a job would then overwrite its own input."""
+    located = (_hadoop_path(spark, folder) for folder in folders)
+    if len({file_system.makeQualified(location).toString() for file_system, location in located}) < len(folders):
+        raise ValueError(f"Each layer needs a folder of its own, but these overlap: {', '.join(folders)}")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder all executors share, which the cluster names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext

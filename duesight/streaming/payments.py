@@ -8,8 +8,8 @@ from duesight.functions.rules import is_valid_recovery
 from duesight.functions.times import day_of, days
 from duesight.operators.dedup import best_per_key
 from duesight.operators.reshape import labelled, stack
-from duesight.operators.selection import matching, narrowed
-from duesight.operators.skew import join_on_keys
+from duesight.operators.selection import excluding, matching, narrowed
+from duesight.operators.skew import join_on_keys, lookup
 from duesight.plans.attribution.models import ATTRIBUTION_SCHEMA, attribute_to_latest_touch
 from duesight.plans.attribution.timeline import TOUCH_SCHEMA, as_touches
 from duesight.plans.golden.events import PAYMENT_FACTS, payment_rank, scored_payments, valid_recoveries, with_utc_time
@@ -76,6 +76,23 @@ class DailyRecoveryTracker(_PaymentJob):
         return self.daily.read()
 
 
+def _within_reach_of(attributed: DataFrame, touches: DataFrame) -> DataFrame:
+    """The attributed payments for which one of the new ``touches`` might take the credit."""
+    spans = touches.groupBy("account_id").agg(F.min("touched_at").alias("first"), F.max("touched_at").alias("last"))
+    candidates = lookup(narrowed(attributed, touches, ["account_id"]), spans, ["account_id"], ["payment_id"], "inner")
+    to_beat = F.coalesce("touched_at", F.col("paid_at") - days(ATTRIBUTION_DAYS))
+    return candidates.where((F.col("first") <= F.col("paid_at")) & (F.col("last") >= to_beat)).drop("first", "last")
+
+
+def _changed_attributions(affected: DataFrame, touches: DataFrame) -> DataFrame:
+    """Attribute the ``affected`` payments anew, and keep the rows that differ from what they were."""
+    first, last = (affected.agg(bound("paid_at")).scalar() for bound in (F.min, F.max))
+    timely = touches.where(F.col("touched_at").between(first - days(ATTRIBUTION_DAYS), last))
+    recoveries = affected.select("payment_id", "account_id", "paid_at", "amount")
+    revised = attribute_to_latest_touch(recoveries, narrowed(timely, affected, ["account_id"]))
+    return join_on_keys(revised, affected, list(ATTRIBUTION_SCHEMA), "left_anti", null_safe=True)
+
+
 class LatestTouchTracker(_PaymentJob):
     """Attributes payments as they arrive, and revises the credit when a touch or a version comes late.
 
@@ -96,21 +113,12 @@ class LatestTouchTracker(_PaymentJob):
         is_touch = F.col("kind") == "touch"
         arrived = self.arrivals.append(rows, batch)
         won = self.update_winners(arrived.where(~is_touch), batch)
-
         stored = self.attribution.read(before=batch)
-        retouched = matching(stored, arrived.where(is_touch), ["account_id"], ["payment_id"])
-        standing = join_on_keys(retouched, won.select("payment_id"), ["payment_id"], "left_anti", null_safe=True)
-        fresh = valid_recoveries(won)
-        affected = materialize(stack([standing, fresh]))
-
-        first, last = (affected.agg(bound("paid_at")).scalar() for bound in (F.min, F.max))
-        in_reach = F.col("touched_at").between(first - days(ATTRIBUTION_DAYS), last)
-        touches = self.arrivals.read(before=batch + 1).where(is_touch & in_reach).select(*TOUCH_SCHEMA)
-        touches = narrowed(touches, affected, ["account_id"])
-        revised = attribute_to_latest_touch(affected.select(*fresh.columns), touches)
-        changed = join_on_keys(revised, affected, list(ATTRIBUTION_SCHEMA), "left_anti", null_safe=True)
+        standing = excluding(_within_reach_of(stored, arrived.where(is_touch)), won, ["payment_id"])
+        affected = materialize(stack([standing, valid_recoveries(won)]))
         withdrawn = matching(stored, won.where(~is_valid_recovery()), ["payment_id"], ["payment_id"])
-        self.attribution.upsert(changed, batch, withdrawn)
+        touches = self.arrivals.read(before=batch + 1).where(is_touch).select(*TOUCH_SCHEMA)
+        self.attribution.upsert(_changed_attributions(affected, touches), batch, withdrawn)
 
     def result(self) -> DataFrame:
         return self.attribution.read()

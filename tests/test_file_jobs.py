@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duesight.jobs.golden_build import build_golden_files
 from duesight.jobs.investigation import investigate, take_inventory
 from duesight.jobs.staging import stage_files
-from duesight.jobs.warehouse import publish_golden_layer
+from duesight.jobs.warehouse import clean_staging, publish_golden_layer
 from duesight.sources.csv_files import SourceError, read_source, read_undeclared, write_csv
 from duesight.sources.schemas import CORE_TABLES, GOLDEN_SCHEMAS, business_columns
 from duesight.sources.storage import register_layer
@@ -125,6 +125,11 @@ def test_the_investigation_stores_every_profile(spark, odd_dir, csv_dir, tmp_pat
         assert_same_rows(spark.read.parquet(str(tmp_path / f"{name}.parquet")), expected(name, odd_dir))
 
 
+def test_a_layer_cannot_be_written_over_its_input(spark, odd_dir):
+    with pytest.raises(ValueError, match="folder of its own"):
+        clean_staging(spark, odd_dir, f"file:{odd_dir}/")
+
+
 def test_a_published_layer_can_be_queried_in_sql(spark, odd_dir, tmp_path):
     publish_golden_layer(spark, odd_dir, str(tmp_path))
     for _ in range(2):

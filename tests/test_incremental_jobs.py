@@ -9,7 +9,7 @@ import pytest
 
 from duesight.jobs.backfill import DailyStore, backfill_days, build_days
 from duesight.jobs.corrections import RecoveryBook, correct_recovery
-from duesight.jobs.deliveries import received_before, stage_new_rows, staged_history
+from duesight.jobs.deliveries import incremental_staging, received_before, stage_new_rows, staged_history
 from duesight.jobs.refresh import ProductionState, refresh, refresh_from_folder
 from duesight.jobs.run_log import audited_build, run_audit_log
 from duesight.jobs.upserts import GoldenStore
@@ -63,6 +63,11 @@ def test_staging_stopped_before_its_marks_are_stored_doubles_nothing(spark, odd_
     assert_same_rows(staged_history(spark, str(tmp_path), "payments").read(), raw["payments"])
 
 
+def test_a_replay_refuses_a_folder_that_is_in_use(spark, odd_dir):
+    with pytest.raises(ValueError, match="in use"):
+        incremental_staging(spark, odd_dir, output_dir=odd_dir)
+
+
 def test_a_payment_merge_writes_only_what_the_delivery_affects(spark, tmp_path):
     payments = [
         paid("moved", "2026-01-10"),
