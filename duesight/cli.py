@@ -43,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.add_argument("--save", metavar="FOLDER", help="store the whole result in this folder")
         subparser.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format for --save")
         subparser.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print; default: 40")
+        subparser.add_argument("--order-by", nargs="+", metavar="COLUMN", help="print order; default: all columns")
     return parser
 
 
@@ -55,4 +56,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = write_csv(result, f"{arguments.save}/{command.__name__}.csv")
     elif arguments.save:
         result = publish(result, arguments.save, command.__name__)
-    result.show(arguments.show, truncate=False)
+    result.orderBy(*(arguments.order_by or result.columns)).show(arguments.show, truncate=False)

@@ -9,6 +9,7 @@ from duesight.functions.measures import money_total, or_zero, ratio
 from duesight.functions.rules import dpd_band, is_answered
 from duesight.functions.times import SECONDS_PER_DAY, days, moment, month_of, seconds_between
 from duesight.operators.ordered import with_position
+from duesight.operators.reshape import stack
 from duesight.plans.experiments.learning import (
     log_scale,
     predict_amount,
@@ -16,11 +17,17 @@ from duesight.plans.experiments.learning import (
     with_features,
     with_trait_features,
 )
-from duesight.plans.experiments.population import accounts_with_state, is_treated, open_accounts, pilot_members
+from duesight.plans.experiments.population import (
+    accounts_with_state,
+    describe_pilot,
+    is_treated,
+    open_accounts,
+    pilot_members,
+)
 from duesight.plans.features.accounts import before, with_activity
 from duesight.plans.golden.events import call_events, recoveries_of
 from duesight.policy import AS_OF, PILOT_CUTOVER, SCORING_MONTH
-from duesight.sources.storage import materialize_all
+from duesight.sources.storage import materialize, materialize_all
 from duesight.sources.tables import RawTables, Tables
 
 # Activity is counted over fixed spans, so that a signal means the same in training and in scoring.
@@ -79,6 +86,49 @@ def rank_by_propensity(raw: Tables, month: date = SCORING_MONTH) -> DataFrame:
     return ranked.select("account_id", "score", "priority_rank", "paid")
 
 
+def _with_residuals(pilot: DataFrame) -> DataFrame:
+    """Add the parts of treatment (``exposure``) and of recovery (``surprise``) that traits do not predict."""
+    pilot = with_trait_features(pilot)
+    pilot = predict_probability(pilot, is_treated(), pilot, "propensity")
+    pilot = predict_amount(pilot, F.col("post_recovery"), pilot, "expected_recovery")
+    exposure = is_treated().cast("double") - F.col("propensity")
+    surprise = F.col("post_recovery") - F.col("expected_recovery")
+    return materialize(pilot.select("account_id", "features", exposure.alias("exposure"), surprise.alias("surprise")))
+
+
+def _fit_effect(residuals: DataFrame, scoring: DataFrame) -> DataFrame:
+    effect = ratio("surprise", "exposure")
+    return predict_amount(residuals, effect, scoring, "expected_uplift", F.col("exposure") ** 2).drop("features")
+
+
+def _cross_fit(residuals: DataFrame) -> DataFrame:
+    """Score each half of the pilot by an effect model fitted to the other half."""
+    first = F.xxhash64("account_id") < 0
+    return materialize(stack(_fit_effect(residuals.where(~half), residuals.where(half)) for half in (first, ~first)))
+
+
+def _shrunk(scored: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Pull predictions towards the average effect, keeping the share of their spread that held up out of sample.
+
+    Recovery is so noisy that a raw fit finds gains and losses that are not there.
+    """
+    predicted, weight = F.col("expected_uplift"), F.col("exposure") ** 2
+    evidence = F.col("exposure") * F.col("surprise")
+    centre = ratio(F.sum(weight * predicted), F.sum(weight))
+    slope = ratio(
+        F.sum(evidence * predicted) - centre * F.sum(evidence), F.sum(weight * predicted**2) - centre**2 * F.sum(weight)
+    )
+    average, middle, trust = held_out.agg(*map(or_zero, (ratio(F.sum(evidence), F.sum(weight)), centre, slope))).first()
+    return scored.withColumn("expected_uplift", average + min(max(trust, 0.0), 1.0) * (predicted - middle))
+
+
+def _in_uplift_bands(scored: DataFrame, bands: int) -> DataFrame:
+    """Add ``priority_rank`` by expected uplift, and which of so many equal ``band``s it lies in, best first."""
+    ranked = with_position(scored, [F.desc("expected_uplift"), "account_id"], "priority_rank")
+    band = F.floor(ratio((F.col("priority_rank") - 1) * bands, ranked.agg(F.count("*")).scalar())) + 1
+    return ranked.withColumn("band", band.cast("int"))
+
+
 def predict_uplift(pilot: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add ``expected_uplift``: the extra ``post_recovery`` that treatment brings an account with these traits.
 
@@ -86,13 +136,30 @@ def predict_uplift(pilot: DataFrame, candidates: DataFrame) -> DataFrame:
     traits, and the effect is fitted to what is left of each. That removes the bias of a pilot whose arms
     were chosen by those same traits.
     """
-    pilot = with_trait_features(pilot)
-    pilot = predict_probability(pilot, is_treated(), pilot, "propensity")
-    pilot = predict_amount(pilot, F.col("post_recovery"), pilot, "expected_recovery")
-    exposure = is_treated().cast("double") - F.col("propensity")
-    effect = ratio(F.col("post_recovery") - F.col("expected_recovery"), exposure)
-    scored = predict_amount(pilot, effect, with_trait_features(candidates), "expected_uplift", weight=exposure**2)
-    return scored.drop("features")
+    residuals = _with_residuals(pilot)
+    return _shrunk(_fit_effect(residuals, with_trait_features(candidates)), _cross_fit(residuals))
+
+
+def calibrate_uplift(pilot: DataFrame, bands: int = 5) -> DataFrame:
+    """Per band of predicted uplift: the mean prediction, and the effect that the band's accounts really show.
+
+    Accounts are ranked by a model that never saw them; only the overall shrinkage uses the whole pilot. The
+    observed effect is the slope of ``surprise`` on ``exposure``, with an error that allows unequal variances.
+    """
+    held_out = _cross_fit(_with_residuals(pilot))
+    product, square = F.col("exposure") * F.col("surprise"), F.col("exposure") ** 2
+    slope = ratio(F.sum(product), F.sum(square))
+    scatter = F.sum(product**2) - 2 * slope * F.sum(product * square) + slope**2 * F.sum(square**2)
+    return (
+        _in_uplift_bands(_shrunk(held_out, held_out), bands)
+        .groupBy("band")
+        .agg(
+            F.count("*").alias("account_count"),
+            F.avg("expected_uplift").alias("predicted_uplift"),
+            slope.alias("observed_uplift"),
+            ratio(F.sqrt(F.greatest(scatter, F.lit(0.0))), F.sum(square)).alias("standard_error"),
+        )
+    )
 
 
 def with_best_call_slot(accounts: DataFrame, calls: DataFrame) -> DataFrame:
@@ -143,13 +210,12 @@ def plan_rollout(raw: Tables, cutover: date = PILOT_CUTOVER, as_of: datetime = A
     )
     scored = predict_uplift(pilot, candidates).select("account_id", "expected_uplift", "best_call_slot")
     gains = F.col("expected_uplift") > 0
-    wave = F.floor(ratio((F.col("priority_rank") - 1) * ROLLOUT_WAVES, candidates.agg(F.count("*")).scalar())) + 1
-    return with_position(scored, [F.desc("expected_uplift"), "account_id"], "priority_rank").select(
+    return _in_uplift_bands(scored, ROLLOUT_WAVES).select(
         "account_id",
         "expected_uplift",
         "priority_rank",
         F.when(gains, "NEW").otherwise("PREVIOUS").alias("recommended_strategy"),
-        F.when(gains, wave.cast("int")).alias("rollout_wave"),
+        F.when(gains, F.col("band")).alias("rollout_wave"),
         "best_call_slot",
     )
 
@@ -164,3 +230,8 @@ def uplift_targeting(
 ) -> DataFrame:
     """Which accounts should get the new strategy, in which wave, and at what time of day to call them."""
     return plan_rollout(RawTables(spark, data_dir), cutover, as_of)
+
+
+def uplift_calibration(spark: SparkSession, data_dir: str, cutover: date = PILOT_CUTOVER, bands: int = 5) -> DataFrame:
+    """Whether held-out accounts that the uplift model ranks higher really gained more in the pilot."""
+    return calibrate_uplift(materialize(describe_pilot(RawTables(spark, data_dir), cutover)), bands)

@@ -79,6 +79,12 @@ def read_undeclared(spark: SparkSession, path: str) -> tuple[DataFrame, StructTy
     return reader.csv(path), reader.csv(path, inferSchema=True).schema
 
 
+def read_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Every source of a folder with inferred types, for exploring feeds that have no declared schema."""
+    paths = find_sources(spark, folder)
+    return {name: _inspect(spark, path)[1].csv(path, inferSchema=True) for name, path in paths.items()}
+
+
 def read_text(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A declared source as text, with ``source_file`` on every row.
 

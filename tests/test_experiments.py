@@ -17,6 +17,7 @@ from duesight.plans.experiments.population import (
     randomise,
 )
 from duesight.plans.experiments.targeting import (
+    calibrate_uplift,
     payment_propensity_targeting,
     predict_uplift,
     uplift_targeting,
@@ -27,12 +28,12 @@ from duesight.sources.tables import RawTables
 from tests.support import assert_same_rows, by_key, called, day, expected, paid, sample_dir, values, write_feeds
 
 
-def planted_pilot(spark, size, seed):
-    """Made-up accounts. High-risk ones pay less, are treated more often, and alone gain 500 from it."""
+def planted_pilot(spark, size, seed, gain=500, noise=200):
+    """Made-up accounts. High-risk ones pay less, are treated more often, and alone ``gain`` from it."""
     rng = np.random.default_rng(seed)
     high = rng.random(size) < 0.5
     treated = rng.random(size) < np.where(high, 0.75, 0.25)
-    outcome = np.where(high, 1000, 3000) + 500 * (high & treated) + rng.normal(0, 200, size)
+    outcome = np.where(high, 1000, 3000) + gain * (high & treated) + rng.normal(0, noise, size)
     columns = {
         "account_id": [f"A{number}" for number in range(size)],
         "arm": np.where(treated, "TREATMENT", "CONTROL"),
@@ -156,6 +157,19 @@ def test_uplift_is_found_where_it_was_planted_in_held_out_accounts(spark):
     assert means == {"HIGH": pytest.approx(500, abs=60), "LOW": pytest.approx(0, abs=60)}
 
 
+def test_noise_is_not_mistaken_for_differences_in_uplift(spark):
+    pilot = planted_pilot(spark, 6000, seed=9, gain=0, noise=10_000)
+    (spread,) = predict_uplift(pilot, pilot).agg(F.stddev("expected_uplift")).first()
+    assert spread < 500
+
+
+def test_calibration_shows_the_planted_effect_in_the_top_band_only(spark):
+    top, _, bottom = bands = values(calibrate_uplift(planted_pilot(spark, 6000, seed=8), bands=3))
+    assert [band[:2] for band in bands] == [(1, 2000), (2, 2000), (3, 2000)]
+    for (*_, observed, error), planted in ((top, 500), (bottom, 0)):
+        assert 5 < error < 25 and abs(observed - planted) < 4 * error
+
+
 def test_the_rollout_plan_ranks_every_open_account(spark, odd_dir):
     plan = uplift_targeting(spark, odd_dir).toPandas().sort_values("priority_rank")
     assert len(plan) and plan.account_id.is_unique and list(plan.priority_rank) == list(range(1, len(plan) + 1))

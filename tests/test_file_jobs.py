@@ -9,7 +9,7 @@ from duesight.jobs.golden_build import build_golden_files
 from duesight.jobs.investigation import investigate, take_inventory
 from duesight.jobs.staging import stage_files
 from duesight.jobs.warehouse import clean_staging, publish_golden_layer
-from duesight.sources.csv_files import SourceError, read_source, read_undeclared, write_csv
+from duesight.sources.csv_files import SourceError, read_folder, read_source, read_undeclared, write_csv
 from duesight.sources.schemas import CORE_TABLES, GOLDEN_SCHEMAS, business_columns
 from duesight.sources.storage import register_layer
 from duesight.sources.tables import RawTables
@@ -111,6 +111,7 @@ def test_the_inventory_counts_records_as_text_and_stores_inferred_types(spark, t
     assert values(inventory) == [("bare", 0, 3, 0, 2), ("odd.name", 5, 2, 1, 1)]
     stored = by_key(spark.read.parquet(str(tmp_path / "raw_file_inventory.parquet")), "dataset")
     assert stored["odd.name"]["inferred_schema"] == "struct<n:int,a.b:string>"
+    assert values(read_folder(spark, str(tmp_path / "raw"))["odd.name"], "n") == [(7,)] * 3 + [(8,)] * 2
 
 
 def test_the_investigation_stores_every_profile(spark, odd_dir, csv_dir, tmp_path):
