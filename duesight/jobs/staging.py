@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from duesight.functions.times import instant_as_utc, parse_clock_text
 from duesight.operators.reshape import aggregate_rows, labelled
 from duesight.plans.features.agents import SESSION_TIMES
-from duesight.sources.csv_files import read_text, require_sources
+from duesight.sources.csv_files import parse_as, read_text, require_sources
 from duesight.sources.schemas import CORE_TABLES, SCHEMAS, TEXT
 from duesight.sources.storage import concurrently, publish_all
 
@@ -27,7 +27,7 @@ def convert_text(text: DataFrame, table: str, missing_tokens: Sequence[str] = MI
     """
 
     def converted(name: str, value: Column) -> Column:
-        return parse_clock_text(value) if name in SESSION_TIMES else value.try_cast(SCHEMAS[table][name])
+        return parse_clock_text(value) if name in SESSION_TIMES else parse_as(value, SCHEMAS[table][name])
 
     def failure(name: str) -> Column:
         original = F.col("original")[name]

@@ -128,12 +128,19 @@ def _typed(text: DataFrame, schema: Schema) -> DataFrame:
     return text.select(*(_strict_cast(name, kind).alias(name) for name, kind in schema.items()))
 
 
+def parse_as(text: Column, kind: str) -> Column:
+    """Text as a value of a SQL type, or null. Whole numbers may end in ``.0``, as many exporters write them."""
+    if kind in ("int", "bigint"):
+        text = F.when(text.contains("."), F.regexp_replace(text, r"\.0+\z", "")).otherwise(text)
+    return text.try_cast(kind)
+
+
 def _strict_cast(name: str, kind: str) -> Column:
     text = F.col(name)
     if kind == TEXT:
         return text
     refusal = F.raise_error(F.concat(F.lit(f"{name} is not a valid {kind}: "), text))
-    return F.when(text != "", F.coalesce(text.try_cast(kind), refusal))
+    return F.when(text != "", F.coalesce(parse_as(text, kind), refusal))
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

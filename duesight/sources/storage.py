@@ -99,12 +99,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     :func:`scratch_scope` ends, or else with the application.
     """
     folder = new_folder(rows.sparkSession, "scratch")
-    stored = write_table(rows, folder)
     file_system, location = _hadoop_path(rows.sparkSession, folder)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     if (scope := _scratch_folders.get()) is not None:
         scope.append(folder)
-    return stored
+    return write_table(rows, folder)
 
 
 @contextmanager

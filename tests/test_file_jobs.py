@@ -55,6 +55,15 @@ def test_a_strict_read_refuses_a_value_of_the_wrong_type(spark, tmp_path):
         read_source(spark, path, "payments").collect()
 
 
+def test_a_spreadsheet_export_is_read_but_fractions_are_not_truncated(spark, tmp_path):
+    lines = [",".join(business_columns("accounts")), "A,,,,,120.0,,,2026-01-01,,1.0", "B,,,,,1.50,,,,,1.0"]
+    (tmp_path / "accounts.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    stage_files(spark, str(tmp_path), str(tmp_path / "staging"), ["accounts"])
+    staged = spark.read.parquet(str(tmp_path / "staging" / "accounts.parquet"))
+    columns = ("account_id", "dpd", "schema_version", "cast_failed_flag")
+    assert values(staged, *columns) == [("A", 120, "1.0", False), ("B", None, "1.0", True)]
+
+
 def test_staging_keeps_and_flags_unconvertible_rows(spark, tmp_path):
     # Made-up rows, two fields of which are corrupt on purpose.
     rows = ["P1,A,NA,2026-03-01 10:00:00,N/A,12.50, Success ,,", 'P2,A,"",yesterday,R,plenty,SUCCESS,,']
