@@ -53,9 +53,11 @@ def _inspect(spark: SparkSession, path: str) -> tuple[str, DataFrameReader]:
     The reader splits files between tasks unless some line ends inside quotes.
     """
     lines = spark.read.text(path).select("value", "_metadata.file_path", *_place_in_file())
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    # Gathering the two possible parities in a set makes this a hash aggregate, so the lines are not sorted.
     files = lines.groupBy("file_path").agg(
         F.min_by("value", F.struct("split", "record")).alias("first_line"),
-        F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1).alias("spans_lines"),
+        F.array_contains(F.collect_set(quotes % 2), 1).alias("spans_lines"),
     )
     headers = (
         files.groupBy(F.translate("first_line", '"\ufeff', "").alias("header"))
