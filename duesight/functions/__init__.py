@@ -1,6 +1,6 @@
 """Column expressions: business rules, safe arithmetic and time handling. All of them run in the JVM."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -9,3 +9,11 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column of that name, or the expression itself."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def spare_name(wanted: str, *frames: DataFrame) -> str:
+    """A name for a helper column that none of the frames uses: ``wanted``, lengthened if need be."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted

@@ -20,7 +20,7 @@ def _sift(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str) ->
     word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52)))
     words = members.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), how)
+    return rows.join(F.broadcast(words), (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits), how)
 
 
 def narrowed(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duesight.functions import spare_name
+
 MIN_BUCKETS = 256
 MAX_BUCKETS = 16_384
 
@@ -72,7 +74,7 @@ def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
     """An equi-join that keeps the left columns in their order; ``null_safe`` lets null match null."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: spare_name(f"_right_{key}", left, right) for key in keys}
     equal = " <=> " if null_safe else " = "
     condition = F.expr(" AND ".join(f"`{key}`{equal}`{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -100,9 +102,10 @@ def lookup(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return join_on_keys(rows, table, keys, how, null_safe)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), hot.slices()).cast("int"))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.slices() - 1)))
-    return join_on_keys(dealt, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
+    salt = spare_name("_salt", rows, table)
+    dealt = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), hot.slices()).cast("int"))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.slices() - 1)))
+    return join_on_keys(dealt, repeated, [*keys, salt], how, null_safe).drop(salt)
 
 
 def with_membership(

@@ -122,6 +122,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, not at a later garbage collection.
+
+    A job of several large steps then needs local disk for its largest step only.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def materialize_all(*frames: DataFrame) -> tuple[DataFrame, ...]:
     """Materialize several independent frames at the same time."""
     actions = {str(index): partial(materialize, frame) for index, frame in enumerate(frames)}
