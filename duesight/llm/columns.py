@@ -10,19 +10,25 @@ from pyspark.sql import functions as F
 from duesight.functions import ColumnOrName, spare_name
 from duesight.operators.skew import lookup
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def or_empty(text: ColumnOrName) -> Column:
     """``text``, or the empty text where it is null."""
     return F.coalesce(text, F.lit(""))
 
 
-def matches(text: ColumnOrName, pattern: str = WORD) -> Column:
-    """Every match of ``pattern`` in order; by default, the words between ASCII white space."""
+def matches(text: ColumnOrName, pattern: str) -> Column:
+    """Every match of a regular expression, in order."""
     return F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
 
 
+def words_of(text: ColumnOrName) -> Column:
+    """The words between ASCII white space. Splitting at one character takes half the time of a regular expression."""
+    spaced = or_empty(text)
+    for white in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(white), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often, or in whatever loop, ``body`` reads it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

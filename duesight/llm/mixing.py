@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesight.functions.measures import flag, or_zero, total
-from duesight.llm.columns import matches, with_entry
+from duesight.llm.columns import matches, with_entry, words_of
 from duesight.operators.ordered import scan_in_segments, sum_before, with_position
 from duesight.operators.skew import find_hot_keys, join_on_keys, lookup
 from duesight.sources.storage import materialize
@@ -20,7 +20,7 @@ from duesight.sources.storage import materialize
 
 def word_count(text: str = "text") -> Column:
     """The number of words between ASCII white space; 0 for null."""
-    return F.size(matches(text)).cast("long")
+    return F.size(words_of(text)).cast("long")
 
 
 def prose_quality(text: str = "text") -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesight.functions.measures import flag
-from duesight.llm.columns import WORD, bind, matches, or_empty, with_fields
+from duesight.llm.columns import bind, matches, or_empty, with_fields, words_of
 from duesight.sources.storage import materialize, scratch_scope
 
 MIN_WORDS = 50
@@ -21,6 +21,7 @@ REPEAT_WINDOW = 3
 SAMPLE_DOCUMENTS = 2_000
 # Differences in time below this are noise, so no rule counts as cheaper.
 _MIN_SECONDS = 0.005
+_START_BITS = 31
 
 
 class Text(NamedTuple):
@@ -47,7 +48,7 @@ class Text(NamedTuple):
 
     def lines(self) -> Column:
         """The lines that have a word."""
-        return F.filter(F.split(self.value, "\n"), lambda line: line.rlike(WORD))
+        return F.filter(F.split(self.value, "\n"), lambda line: line.rlike(r"\S"))
 
     def n_dup_lines(self) -> Column:
         """Lines with a word that equal an earlier line."""
@@ -60,25 +61,26 @@ class Text(NamedTuple):
     def n_repeat_words(self) -> Column:
         """Words inside any three-word window that occurs twice or more, its first occurrence included.
 
-        Sorting the windows by their 64-bit hash brings equal ones together, so a long text is not quadratic work.
+        Sorting brings equal windows together, so a long text is not quadratic work. Numbers sort fastest, so the
+        windows go first as a hash with their start in its low bits, and only those with equal hashes go as words.
         """
 
-        def window(word: Column, start: Column) -> Column:
+        def hashed(word: Column, start: Column) -> Column:
             following = (self.words[start + step] for step in range(1, REPEAT_WINDOW))
-            return F.struct(F.xxhash64(word, *following).alias("hash"), start.alias("start"))
+            return F.shiftleft(F.xxhash64(word, *following), _START_BITS) + start
 
-        def repeated_starts(ordered: Column) -> Column:
-            def has_twin(found: Column, at: Column) -> Column:
-                return found["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
-
-            return F.sort_array(F.filter(ordered, has_twin)["start"])
+        def spelled(window: Column) -> Column:
+            start = window.bitwiseAND(2**_START_BITS - 1).cast("int")
+            return F.struct(F.slice(self.words, start + 1, REPEAT_WINDOW).alias("words"), start.alias("start"))
 
         def covered(starts: Column) -> Column:
             gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
             return F.aggregate(gains, F.lit(0).cast("long"), lambda total, gain: total + gain)
 
         firsts = F.slice(self.words, 1, F.greatest(F.size(self.words) - REPEAT_WINDOW + 1, F.lit(0)))
-        return bind(bind(F.sort_array(F.transform(firsts, window)), repeated_starts), covered)
+        suspects = _with_equals(F.transform(firsts, hashed), lambda window: F.shiftright(window, _START_BITS))
+        repeated = _with_equals(F.transform(suspects, spelled), lambda window: window["words"])
+        return bind(F.sort_array(repeated["start"]), covered)
 
 
 class Rule(NamedTuple):
@@ -100,8 +102,20 @@ def _chars(texts: Column) -> Column:
     return F.length(F.array_join(texts, "")).cast("long")
 
 
+def _with_equals(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key`` with another. Values must sort by that key first."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def has_equal(value: Column, at: Column) -> Column:
+            return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_equal)
+
+    return bind(F.sort_array(values), beside_an_equal)
+
+
 def _on_text(column: str, body: Callable[[Text], Column]) -> Column:
-    return bind(matches(column), lambda words: body(Text(or_empty(column), words)))
+    return bind(words_of(column), lambda words: body(Text(or_empty(column), words)))
 
 
 def _is_short(n_words: Column) -> Column:
@@ -112,10 +126,6 @@ def _is_repetitive(n_repeat_words: Column, n_words: Column) -> Column:
     return 2 * n_repeat_words > n_words
 
 
-def _whole_words(pattern: str) -> str:
-    return rf"(?<!\S){pattern}(?!\S)"
-
-
 BASE_RULES = (
     Rule("too_short", lambda text: _is_short(text.n_words())),
     Rule("repeated_phrases", lambda text: _is_repetitive(text.n_repeat_words(), text.n_words())),
@@ -124,10 +134,10 @@ BASE_RULES = (
 STYLE_RULES = (
     Rule("symbols", lambda text: text.n_symbols() > 0.25 * text.n_words()),
     Rule("word_length", lambda text: ~F.try_divide(text.word_chars(), text.n_words()).between(2, 15)),
-    Rule("few_letters", lambda text: text.n_matches(_whole_words(r"[^\s\p{L}]++")) > 0.3 * text.n_words()),
-    Rule("shouting", lambda text: text.n_matches(_whole_words(r"\p{Lu}[^\s\p{Ll}]++")) > 0.5 * text.n_words()),
+    Rule("few_letters", lambda text: text.n_matches(r"(?<!\S)[^\s\p{L}]++(?!\S)") > 0.3 * text.n_words()),
+    Rule("shouting", lambda text: text.n_matches(r"\p{Lu}") > 0.4 * text.word_chars()),
     Rule("repeated_lines", lambda text: text.dup_line_chars() > 0.3 * F.length(text.value)),
-    Rule("ellipses", lambda text: text.n_matches(r"\.{3,}|…") > 0.1 * text.n_words()),
+    Rule("ellipses", lambda text: text.n_matches(r"\.\.\.") + text.n_matches("…") > 0.1 * text.n_words()),
 )
 ALL_RULES = BASE_RULES + STYLE_RULES
 
