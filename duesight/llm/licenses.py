@@ -7,7 +7,7 @@ template must contain one of a few cue words, which most documents lack altogeth
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from duesight.llm.license_templates import Template, standard_templates
 MIN_DICE = 0.8
 # The templates are a literal in the plan, so their total length is checked.
 MAX_TEMPLATE_CHARS = 16 * 2**20
+# So many documents show which words are rare enough to be good cues. The choice of cues never changes a result.
+CUE_SAMPLE_DOCUMENTS = 500
 
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"(?<=[.!?])\s++(?!\d)"
@@ -45,11 +47,19 @@ def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     return [row.asDict() for row in table.collect() if row.bigrams]
 
 
-def cue_words(templates: Sequence[Sequence[str]], min_dice: float) -> list[str]:
+def _document_frequencies(docs: DataFrame, text: str, templates: Sequence[Sequence[str]]) -> dict[str, int]:
+    """In how many documents of a sample each of the templates' words occurs."""
+    vocabulary = sorted({word for bigrams in templates for bigram in bigrams for word in bigram.split()})
+    present = F.array_intersect(normalised_words(F.col(text)), constant(vocabulary, "array<string>"))
+    sample = docs.select(text).limit(CUE_SAMPLE_DOCUMENTS)
+    return Counter(word for (words,) in sample.select(present).collect() for word in words)
+
+
+def cue_words(templates: Sequence[Sequence[str]], min_dice: float, frequencies: Mapping[str, int]) -> list[str]:
     """Words of which a passage needs one to reach ``min_dice`` with any of these sets of bigrams.
 
-    Cues are added until each template's bigrams without a cue are too few to make a match. Long words are
-    preferred, since they are rarer in ordinary text.
+    Cues are added, the rarest and then the longest first, until each template's bigrams without a cue are too few
+    to make a match.
     """
     cues: set[str] = set()
     for bigrams in sorted(templates, key=len):
@@ -57,8 +67,8 @@ def cue_words(templates: Sequence[Sequence[str]], min_dice: float) -> list[str]:
             free = [pair for pair in map(str.split, bigrams) if cues.isdisjoint(pair)]
             if not reaches_share(2 * len(free), len(free) + len(bigrams), min_dice):
                 break
-            uses = Counter(word for pair in free for word in pair)
-            cues.add(max(uses, key=lambda word: (len(word), uses[word], word)))
+            choices = (word for pair in free for word in pair)
+            cues.add(min(choices, key=lambda word: (frequencies.get(word, 0), -len(word), word)))
     return sorted(cues)
 
 
@@ -104,7 +114,8 @@ def scan_licenses(
         raise ValueError("min_dice must lie in (0, 1]")
     prepared = _prepared(docs.sparkSession, standard_templates() if templates is None else templates)
     known = constant(prepared, _TEMPLATES)
-    cues = constant(cue_words([template["bigrams"] for template in prepared], min_dice), "array<string>")
+    bigram_sets = [template["bigrams"] for template in prepared]
+    cues = constant(cue_words(bigram_sets, min_dice, _document_frequencies(docs, text, bigram_sets)), "array<string>")
 
     def closest(words: Column) -> Column:
         best = bind(_bigrams(words), lambda bigrams: _closest_template(bigrams, known, min_dice))
