@@ -6,6 +6,8 @@ from duesight.llm.extraction.dom import BOILERPLATE_HINTS, CONTENT_HINTS, HINTS,
 
 Features = dict[str, np.ndarray]
 
+_NO_HEADLINE = -(10**6)
+
 
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
@@ -16,12 +18,27 @@ def _elements(forest: Forest) -> np.ndarray:
     return np.where(forest.is_a("text"), forest.parent, np.arange(len(forest.parent)))
 
 
+def _headlines(forest: Forest) -> np.ndarray:
+    """Per page, the text block of its last top-level heading that is no link, or else its root.
+
+    An earlier such heading is usually the site's name, and so is one that a menu follows at once.
+    """
+    blocks = np.flatnonzero(forest.is_a("text"))
+    page, is_link = forest.page()[blocks], (2 * forest.link_chars >= forest.chars)[blocks]
+    before_menu = np.roll(is_link, -1) & (np.roll(page, -1) == page) & (np.roll(blocks, -1) > blocks)
+    eligible = forest.is_a("headline")[forest.parent[blocks]] & ~is_link & ~before_menu
+    headlines = forest.roots()
+    np.maximum.at(headlines, page[eligible], blocks[eligible])
+    return headlines
+
+
 def _subtree_features(forest: Forest) -> Features:
     """How much text a subtree has, and how dense it is in links, tags and sentences."""
     chars, blocks = forest.below(forest.chars), forest.below(forest.is_a("text"))
     root = forest.roots()[forest.page()]
     before = np.cumsum(forest.chars) - forest.chars
-    is_headline = forest.is_a("headline")[forest.parent] & (forest.chars > 2 * forest.link_chars)
+    headline, is_text = _headlines(forest)[forest.page()], forest.is_a("text")
+    blocks_before = np.cumsum(is_text) - is_text
     return {
         "chars": chars,
         "blocks": blocks,
@@ -32,7 +49,10 @@ def _subtree_features(forest: Forest) -> Features:
         "sentence_density": _share(forest.below(forest.sentence_ends), blocks),
         "paragraph_density": _share(forest.below(forest.chars * forest.is_a("paragraph")[forest.parent]), chars),
         "containers": forest.below(forest.is_a("container")),
-        "holds_headline": forest.below(is_headline) > 0,
+        "link_block_share": _share(forest.below(is_text & (2 * forest.link_chars >= forest.chars)), blocks),
+        "holds_headline": forest.below(is_text & (np.arange(len(chars)) == headline)) > 0,
+        "blocks_after_headline": np.where(headline > root, blocks_before - blocks_before[headline], _NO_HEADLINE),
+        "blocks_to_page_end": blocks[root] - blocks - (blocks_before - blocks_before[root]),
         "share_of_page": _share(chars, chars[root]),
         "position_in_page": _share(before - before[root], chars[root]),
         "depth": forest.above(np.ones(len(chars), bool)),
@@ -71,27 +91,29 @@ def _sibling_features(forest: Forest, subtree: Features) -> Features:
     return {name: values[element] for name, values in features.items()}
 
 
-def _densest_containers(forest: Forest, subtree: Features) -> np.ndarray:
+def _densest_containers(forest: Forest, subtree: Features, siblings: Features) -> np.ndarray:
     """Per page, the container whose own blocks hold the most prose, weighted by hints and by a headline nearby."""
     element, has_headline = _elements(forest), subtree["holds_headline"]
     holder = np.where(forest.is_a("container")[element], element, forest.parent[element])
     own = np.bincount(holder, forest.chars - forest.link_chars, len(holder))
-    # A container around a single block is a paragraph in all but name, and counts for its parent as well.
-    prose = own + np.bincount(forest.parent, own * (subtree["blocks"] == 1), len(holder))
+    # Containers of one style around single blocks are paragraphs in all but name, and count for their parent too.
+    is_paragraph = (subtree["blocks"] == 1) & (siblings["look_alike_siblings"] > 1)
+    prose = own + np.bincount(forest.parent, own * is_paragraph, len(holder))
     # A wrapper around the headline is no boilerplate whatever it is called, unless it is a header.
     suspect = (forest.hints & BOILERPLATE_HINTS > 0) & (~has_headline | (forest.hints & HINTS["header"] > 0))
     hinted = np.minimum(forest.above(forest.hints & CONTENT_HINTS > 0), 2)
-    near_headline = 1 + 3 * has_headline + has_headline[forest.parent]
-    score = prose * 0.001 ** np.minimum(forest.above(suspect), 3) * (1 + 2 * hinted) * near_headline
+    opens_with_headline = np.isin(subtree["blocks_after_headline"], (0, 1, 2))
+    score = prose * (1 - subtree["link_block_share"]) * (1 + 2 * hinted) * (1 + 9 * opens_with_headline)
+    score *= 0.001 ** np.minimum(forest.above(suspect), 3)
     return np.lexsort((-score, forest.page()))[forest.roots()]
 
 
-def _layout_features(forest: Forest, subtree: Features) -> Features:
+def _layout_features(forest: Forest, subtree: Features, siblings: Features) -> Features:
     """Where a node lies relative to the spine, the path from its page's root down to the densest container.
 
     A node's branch is its highest ancestor off the spine, and its fork is where that branch leaves the spine.
     """
-    node, centre = np.arange(len(forest.parent)), _densest_containers(forest, subtree)[forest.page()]
+    node, centre = np.arange(len(forest.parent)), _densest_containers(forest, subtree, siblings)[forest.page()]
     on_spine = (node <= centre) & (centre < forest.end)
     branch = np.maximum.accumulate(node * on_spine[forest.parent])
     fork = np.where(on_spine, node, forest.parent[branch])
@@ -116,6 +138,7 @@ def _layout_features(forest: Forest, subtree: Features) -> Features:
         "branch_is_container": forest.is_a("container")[branch],
         "fork_share_of_page": subtree["share_of_page"][fork],
         "fork_link_density": subtree["link_density"][fork],
+        "fork_blocks_after_headline": subtree["blocks_after_headline"][fork],
         **{f"branch_{name}": subtree[name][branch] for name in of_branch},
     }
 
@@ -123,5 +146,6 @@ def _layout_features(forest: Forest, subtree: Features) -> Features:
 def node_features(forest: Forest) -> np.ndarray:
     """A matrix of nodes by features. A page's rows do not depend on the other pages of the forest."""
     subtree = _subtree_features(forest)
-    features = subtree | _markup_features(forest) | _sibling_features(forest, subtree) | _layout_features(forest, subtree)
+    siblings = _sibling_features(forest, subtree)
+    features = subtree | siblings | _markup_features(forest) | _layout_features(forest, subtree, siblings)
     return np.ascontiguousarray(np.array(list(features.values()), np.float32).T)

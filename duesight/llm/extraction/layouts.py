@@ -150,8 +150,10 @@ class _Layout:
         column = self.maybe(0.2, self.part("menu", self.links())) + extra("advert", 0.25) + self.article() + after
         column = self.maybe(0.4, self.part("content", column)) or self.wrapped(column)
         columns = [self.maybe(0.25, sidebar()), column, self.maybe(0.4, sidebar())]
-        middle = self.maybe(0.08, f"<table><tr><td>{'<td>'.join(columns)}</table>") or self.wrapped("".join(columns))
+        middle = self.wrapped("".join(columns))
         footer = self.maybe(0.9, self.part("footer", self.maybe(0.5, self.links()) + self.blurb()))
+        if self.random.random() < 0.1:
+            middle, footer = f"<table><tr><td>{'<td>'.join(columns)}", f"<tr><td>{self.blurb()}</table>"
         body = extra("notice", 0.3) + top + extra("advert", 0.3) + middle + footer + extra("notice", 0.2)
         body = self.maybe(0.05, self.several(1, 3, self.passage)) or self.maybe(0.04, f"<form>{body}</form>") or body
         return self.maybe(0.9, "<html><body>") + self.wrapped(body)
