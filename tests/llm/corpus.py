@@ -61,7 +61,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """``rows`` with extra columns that hold the text "extra"."""
-    return rows.withColumns({name: F.lit("extra") for name in CLASHING})
+    return rows.withColumns({name: F.lit("extra") for name in CLASHING if name not in rows.columns})
 
 
 def assert_extras_survive(result: DataFrame, *replaced: str) -> None:
