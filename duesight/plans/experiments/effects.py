@@ -25,6 +25,8 @@ from duesight.policy import BREAK_EVEN_UPLIFT_PCT, PILOT_CUTOVER, SCENARIOS
 from duesight.sources.storage import materialize
 from duesight.sources.tables import RawTables, Tables
 
+_SPARE_RESAMPLES = 20
+
 
 def estimate_incremental_recovery(population: DataFrame, break_even_pct: float = BREAK_EVEN_UPLIFT_PCT) -> DataFrame:
     """Treated minus control mean of ``post_recovery``, over ``ALL`` accounts and over the ``MATCHED`` ones.
@@ -179,8 +181,12 @@ def bootstrap_uplift(
     Drawing an arm with replacement picks each account a number of times that tends to a Poisson count
     (Hanley and MacGibbon, 2006). Taking that count from a hash of seed, account and resample makes all
     resamples one pass, in which each task emits one row per resample and row order does not matter.
+    A resample that leaves a tiny arm empty is replaced by a spare one, and ``resamples`` counts those used.
     """
     member = arms()
+    population = materialize(population.select("account_id", "arm", "post_recovery"))
+    usable_share = math.prod(1 - math.exp(-max(size, 1)) for size in population.agg(*arm_sizes()).first())
+    drawn = math.ceil((resamples + _SPARE_RESAMPLES) / usable_share**2)
     accounts = population.select(
         F.xxhash64(F.lit(seed), "account_id").alias("key"),
         *(test.alias(arm) for arm, test in member.items()),
@@ -197,7 +203,7 @@ def bootstrap_uplift(
         return ratio(large * 10000.0 + small / 100, total("draws", F.col(arm))).alias(arm)
 
     means = (
-        accounts.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        accounts.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(drawn))))
         .withColumn("uniform", uniform)
         .withColumn("draws", F.when(is_observed, 1).otherwise(_poisson_draws(F.col("uniform"))))
         .groupBy("resample")
@@ -205,12 +211,13 @@ def bootstrap_uplift(
     )
     difference = F.col("treated") - F.col("control")
     passes = F.col("treated") > F.col("control") * (1 + break_even_pct / 100)
-    return means.agg(
+    used = means.where(difference.isNotNull()).orderBy("resample").limit(resamples + 1)
+    return used.agg(
         F.max(F.when(is_observed, difference)).alias("difference"),
         F.percentile(F.when(~is_observed, difference), 0.025).alias("lower_bound"),
         F.percentile(F.when(~is_observed, difference), 0.975).alias("upper_bound"),
         F.avg(F.when(~is_observed, passes.cast("int"))).alias("break_even_chance"),
-        F.lit(resamples).alias("resamples"),
+        F.coalesce(F.sum((~is_observed).cast("int")), F.lit(resamples)).cast("int").alias("resamples"),
     )
 
 

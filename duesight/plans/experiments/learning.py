@@ -1,9 +1,10 @@
 """Distributed linear models over signals that may be null or hold categories never seen before."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,7 @@ from duesight.functions.measures import or_zero
 from duesight.functions.rules import dpd_band
 from duesight.plans.experiments.population import CATEGORICAL_TRAITS, NUMERIC_TRAITS
 
-# Categories are hashed into this many indicators, so no vocabulary has to be gathered.
-CATEGORY_SLOTS = 512
+Encoder = Callable[[DataFrame], DataFrame]
 
 
 def log_scale(value: ColumnOrName) -> Column:
@@ -24,19 +24,27 @@ def log_scale(value: ColumnOrName) -> Column:
     return F.log1p(F.when(value < 0, 0.0).otherwise(value))
 
 
-def with_features(rows: DataFrame, numbers: Sequence[Column], categories: Sequence[ColumnOrName]) -> DataFrame:
-    """Add the ``features`` vector. A null number counts as 0, and a null category is a category."""
+def fit_encoder(training: DataFrame, numbers: Sequence[Column], categories: Sequence[ColumnOrName]) -> Encoder:
+    """A function that adds the ``features`` vector, in which each category level of ``training`` has its own place.
+
+    A null number counts as 0, a null category is a level, and a level not seen in training has no effect.
+    """
     numeric = {f"_number_{i}": or_zero(number.cast("double")) for i, number in enumerate(numbers)}
-    named = {f"_category_{i}": F.array(category).cast("string") for i, category in enumerate(categories)}
-    hasher = FeatureHasher(inputCols=list(named), outputCol="_hashed", numFeatures=CATEGORY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*numeric, "_hashed"], outputCol="features")
-    return assembler.transform(hasher.transform(rows.withColumns(numeric | named))).select(*rows.columns, "features")
+    named = {f"_category_{i}": F.to_json(F.array(category)) for i, category in enumerate(categories)}
+    indexes, indicators = ([f"{name}_{form}" for name in named] for form in ("index", "indicator"))
+    stages = [
+        StringIndexer(inputCols=list(named), outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=False),
+        VectorAssembler(inputCols=[*numeric, *indicators], outputCol="features"),
+    ]
+    model = Pipeline(stages=stages).fit(training.withColumns(numeric | named))
+    return lambda rows: model.transform(rows.withColumns(numeric | named)).select(*rows.columns, "features")
 
 
-def with_trait_features(population: DataFrame) -> DataFrame:
-    """Add ``features`` made of the pre-treatment traits alone, each amount both plain and on a log scale."""
-    numbers = [*map(F.col, NUMERIC_TRAITS), *map(log_scale, NUMERIC_TRAITS)]
-    return with_features(population, numbers, [*CATEGORICAL_TRAITS, dpd_band(), F.col("outstanding_amount").isNull()])
+def trait_encoder(population: DataFrame, plain_amounts: bool = True) -> Encoder:
+    """An encoder of the pre-treatment traits alone. Amounts are on a log scale and, if wanted, plain as well."""
+    numbers = [*map(log_scale, NUMERIC_TRAITS), *map(F.col, NUMERIC_TRAITS if plain_amounts else ())]
+    return fit_encoder(population, numbers, [*CATEGORICAL_TRAITS, dpd_band(), F.col("outstanding_amount").isNull()])
 
 
 def _constant_label(examples: DataFrame) -> float | None:
@@ -58,7 +66,7 @@ def predict_probability(training: DataFrame, label: Column, scoring: DataFrame,
 def predict_amount(
     training: DataFrame, label: Column, scoring: DataFrame, name: str, weight: Column | None = None
 ) -> DataFrame:
-    """Fit a weighted ridge regression of ``label`` in one pass, and add its prediction to ``scoring``."""
+    """Fit a weighted ridge regression of ``label``, and add its prediction to ``scoring``."""
     weight = F.lit(1.0) if weight is None else weight
     examples = training.select("features", label.cast("double").alias("_label"), weight.alias("_weight"))
     examples = examples.where(F.col("_label").isNotNull() & (F.col("_weight") > 0))
@@ -67,7 +75,5 @@ def predict_amount(
         return scoring.withColumn(name, F.lit(constant))
     # Spark divides the penalty by the label's spread; scaling it back makes the shrinkage unit-free.
     spread = examples.agg(F.sqrt(F.sum(F.col("_weight") * F.col("_label") ** 2) / F.sum("_weight"))).first()[0]
-    ridge = LinearRegression(
-        labelCol="_label", weightCol="_weight", predictionCol=name, solver="normal", regParam=0.05 * spread
-    )
+    ridge = LinearRegression(labelCol="_label", weightCol="_weight", predictionCol=name, regParam=0.05 * spread)
     return ridge.fit(examples).transform(scoring)

@@ -1,26 +1,25 @@
 """Making the pilot's arms comparable. The new strategy went to riskier accounts, so raw arms are not."""
 
-from collections.abc import Sequence
+import json
+import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesight.functions.measures import or_zero, ratio, total
+from duesight.functions.measures import ratio, total
 from duesight.functions.rules import dpd_band, is_large_balance
 from duesight.operators.ordered import greatest_before, least_after, scan_in_segments
 from duesight.operators.reshape import aggregate_rows, fan_out, stack
-from duesight.operators.skew import find_hot_keys, lookup
-from duesight.plans.experiments.learning import predict_probability, with_trait_features
+from duesight.operators.skew import lookup
+from duesight.plans.experiments.learning import predict_probability, trait_encoder
 from duesight.plans.experiments.population import CATEGORICAL_TRAITS, NUMERIC_TRAITS, arms, describe_pilot, is_treated
 from duesight.sources.storage import materialize
 from duesight.sources.tables import RawTables
 
 RAKING_TRAITS = (*CATEGORICAL_TRAITS, "dpd_band")
 RAKING_SWEEPS = 20
-# A table of trait combinations up to this size is raked in memory; a larger one stays on the cluster.
-MAX_CELLS_IN_MEMORY = 200_000
+# Raking sends one factor per level to every task, so a trait with more levels is refused.
+MAX_RAKING_LEVELS = 100_000
 
 
 def stratum() -> Column:
@@ -108,47 +107,46 @@ def measure_balance(matched: DataFrame) -> DataFrame:
     )
 
 
-def rake(population: DataFrame, sweeps: int = RAKING_SWEEPS, max_cells: int = MAX_CELLS_IN_MEMORY) -> DataFrame:
+def _treated_by_level(cells: DataFrame, trait: str) -> dict[str, int]:
+    """The treated accounts of each level of a trait. A level is written as JSON, so that null is one too."""
+    levels = cells.groupBy(F.to_json(F.array(trait))).sum("treated_accounts").take(MAX_RAKING_LEVELS + 1)
+    if len(levels) > MAX_RAKING_LEVELS:
+        raise ValueError(f"{trait} has over {MAX_RAKING_LEVELS} levels; coarsen it before raking")
+    return dict(levels)
+
+
+def _listed(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
+def rake(population: DataFrame, sweeps: int = RAKING_SWEEPS) -> DataFrame:
     """Weight the controls by iterative proportional fitting until each trait's mix is the treated arm's.
 
-    Controls with equal traits always share a weight, so the sweeps run on the table of trait combinations,
-    whose size does not depend on the number of accounts.
+    A control's weight is the product of one factor for its level of each trait. So the table of trait
+    combinations stays unchanged on the cluster, and each step only sums it and revises one trait's factors.
     """
     accounts = population.withColumn("dpd_band", dpd_band()).select("account_id", "arm", *RAKING_TRAITS)
     cells = materialize(accounts.groupBy(*RAKING_TRAITS).agg(*arm_sizes()))
-    fit = _rake_in_memory if cells.count() <= max_cells else _rake_on_cluster
-    weights = fit(cells, RAKING_TRAITS * sweeps)
+    wanted = {trait: _treated_by_level(cells, trait) for trait in RAKING_TRAITS}
+    places = {
+        f"{trait}_level": F.array_position(_listed(list(levels), "string"), F.to_json(F.array(trait))) - 1
+        for trait, levels in wanted.items()
+    }
+    cells = materialize(cells.withColumns(places))
+    factors = {trait: [1.0] * len(levels) for trait, levels in wanted.items()}
+    terms = dict.fromkeys(RAKING_TRAITS, F.lit(1.0))
+    for trait in RAKING_TRAITS * sweeps:
+        mass = F.sum(F.col("control_accounts") * math.prod(terms.values()))
+        current = dict(cells.groupBy(f"{trait}_level").agg(mass).collect())
+        for level, treated in enumerate(wanted[trait].values()):
+            factors[trait][level] *= treated / current[level] if current[level] else 0.0
+        terms[trait] = _listed(factors[trait], "double")[F.col(f"{trait}_level")]
+    weights = cells.select(*RAKING_TRAITS, math.prod(terms.values()).alias("weight"))
     return lookup(accounts, weights, RAKING_TRAITS, ["account_id"], null_safe=True).select(
         "account_id", "arm", F.when(is_treated(), 1.0).otherwise(F.col("weight")).alias("weight")
     )
 
 
-def _rake_in_memory(cells: DataFrame, steps: Sequence[str]) -> DataFrame:
-    table = cells.toArrow()
-    treated, controls = table["treated_accounts"].to_numpy(), table["control_accounts"].to_numpy()
-    levels = {trait: pd.factorize(table[trait].to_pandas(), use_na_sentinel=False)[0] for trait in set(steps)}
-    weight = np.ones(len(table))
-    for trait in steps:
-        level = levels[trait]
-        wanted, current = np.bincount(level, treated)[level], np.bincount(level, controls * weight)[level]
-        weight = np.divide(weight * wanted, current, out=np.zeros(len(table)), where=(current > 0) & (controls > 0))
-    return cells.sparkSession.createDataFrame(table.append_column("weight", [weight]))
-
-
-def _rake_on_cluster(cells: DataFrame, steps: Sequence[str]) -> DataFrame:
-    hot = {trait: find_hot_keys(cells, [trait]) for trait in set(steps)}
-    cells = cells.withColumn("weight", (F.col("control_accounts") > 0).cast("double"))
-    for trait in steps:
-        margins = cells.groupBy(trait).agg(
-            F.sum("treated_accounts").alias("wanted"),
-            F.sum(F.col("control_accounts") * F.col("weight")).alias("current"),
-        )
-        joined = lookup(cells, margins, [trait], RAKING_TRAITS, null_safe=True, hot=hot[trait])
-        adjusted = or_zero(ratio(F.col("weight") * F.col("wanted"), "current"))
-        cells = materialize(joined.withColumn("weight", adjusted).drop("wanted", "current"))
-    return cells
-
-
 def match_nearest(scored: DataFrame) -> DataFrame:
     """Give each treated account the control nearest in ``score``; the smallest id wins a tie.
 
@@ -170,7 +168,7 @@ def match_nearest(scored: DataFrame) -> DataFrame:
 
 def match_on_propensity(population: DataFrame) -> DataFrame:
     """Learn each account's probability of treatment from its pre-treatment traits, and match on it."""
-    described = with_trait_features(population)
+    described = trait_encoder(population)(population)
     scored = predict_probability(described, is_treated(), described, "score")
     return match_nearest(scored.select("account_id", "arm", "score"))
 

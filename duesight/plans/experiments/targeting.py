@@ -1,5 +1,6 @@
 """Models that rank accounts for collection effort: by chance of paying, and by gain from the new strategy."""
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,32 +8,27 @@ from pyspark.sql import functions as F
 
 from duesight.functions.measures import money_total, or_zero, ratio
 from duesight.functions.rules import dpd_band, is_answered
-from duesight.functions.times import SECONDS_PER_DAY, days, moment, month_of, seconds_between
+from duesight.functions.times import SECONDS_PER_DAY, days, in_range, moment, month_of, seconds_between
 from duesight.operators.ordered import with_position
 from duesight.operators.reshape import stack
 from duesight.plans.experiments.learning import (
+    Encoder,
+    fit_encoder,
     log_scale,
     predict_amount,
     predict_probability,
-    with_features,
-    with_trait_features,
-)
-from duesight.plans.experiments.population import (
-    accounts_with_state,
-    describe_pilot,
-    is_treated,
-    open_accounts,
-    pilot_members,
+    trait_encoder,
 )
+from duesight.plans.experiments.population import accounts_with_state, is_treated, open_accounts, pilot_members
 from duesight.plans.features.accounts import before, with_activity
 from duesight.plans.golden.events import call_events, recoveries_of
+from duesight.plans.portfolio.eligibility import report_months
 from duesight.policy import AS_OF, PILOT_CUTOVER, SCORING_MONTH
 from duesight.sources.storage import materialize, materialize_all
 from duesight.sources.tables import RawTables, Tables
 
-# Activity is counted over fixed spans, so that a signal means the same in training and in scoring.
-SIGNAL_SPANS = (7, 30, 90, 180)
-TRAIT_SPAN = 120
+# Beside its rates over all history, an account's activity is counted over these recent spans of days.
+RECENT_SPANS = (7, 30, 90, 180)
 
 ROLLOUT_WAVES = 10
 # The local hours of each calling slot, and the number of calls that the portfolio's answer rate counts as.
@@ -49,25 +45,46 @@ def _recent(time: str, day: date, span: int) -> Column:
     return (F.col(time) >= moment(day) - days(span)) & (F.col(time) < moment(day))
 
 
+def _months_before(day: date, time: Column) -> Column:
+    return seconds_between(time, moment(day)).cast("double") / (30 * SECONDS_PER_DAY)
+
+
+def with_history(accounts: DataFrame, calls: DataFrame, recoveries: DataFrame, day: date) -> DataFrame:
+    """Add the signals known when ``day`` began.
+
+    Those named ``prior_`` cover the account's whole history. They are rates per 30 days observed, counted from 30
+    days before its first event, so that they mean the same on a later day. The others cover recent spans.
+    """
+    called = {"prior_calls": F.count("*"), "prior_answers": F.count_if(is_answered())}
+    paid = {"prior_payments": F.count("*"), "prior_recovery": money_total("amount")}
+    lifelong = [*called, *paid]
+    for span in RECENT_SPANS:
+        called[f"calls_{span}"] = F.count_if(_recent("event_at_utc", day, span))
+        called[f"answers_{span}"] = F.count_if(_recent("event_at_utc", day, span) & is_answered())
+        paid[f"payments_{span}"] = F.count_if(_recent("paid_at", day, span))
+        paid[f"recovery_{span}"] = money_total("amount", _recent("paid_at", day, span))
+    paid["payment_freshness"] = F.exp(-_months_before(day, F.max("paid_at")))
+    for events, time, figures in ((calls, "event_at_utc", called), (recoveries, "paid_at", paid)):
+        named, first = [value.alias(name) for name, value in figures.items()], F.min(time).alias(time)
+        accounts = with_activity(accounts, before(events, time, day), "account_id", named, first)
+    observed = 1 + or_zero(_months_before(day, F.least("event_at_utc", "paid_at")))
+    return accounts.withColumns({name: ratio(name, observed) for name in lifelong}).drop("event_at_utc", "paid_at")
+
+
+def _with_outcome(accounts: DataFrame, recoveries: DataFrame, counts: Column) -> DataFrame:
+    """Add ``post_recovery``, the sum of the recoveries that count."""
+    outcome = money_total("amount").alias("post_recovery")
+    return with_activity(accounts, recoveries.where(counts), "account_id", [outcome])
+
+
 def payment_examples(raw: Tables, calls: DataFrame, recoveries: DataFrame, month: date) -> DataFrame:
-    """The accounts open when ``month`` began: ``features`` known by then, and whether they ``paid`` in it."""
-    called, paid = {}, {}
-    for span in SIGNAL_SPANS:
-        called[f"calls_{span}"] = F.count_if(_recent("event_at_utc", month, span))
-        called[f"answers_{span}"] = F.count_if(_recent("event_at_utc", month, span) & is_answered())
-        paid[f"payments_{span}"] = F.count_if(_recent("paid_at", month, span))
-        paid[f"recovery_{span}"] = money_total("amount", _recent("paid_at", month, span))
-    age = seconds_between("paid_at", moment(month)).cast("double") / SECONDS_PER_DAY
-    paid["payment_freshness"] = F.max(F.when(age > 0, F.exp(-age / 30)))
-    signals = [*called, *paid]
-    paid["payments_in_month"] = F.count_if(month_of("paid_at") == F.lit(month))
-    accounts = open_accounts(raw["accounts"], raw["account_status_history"], month)
-    for events, figures in ((calls, called), (recoveries, paid)):
-        accounts = with_activity(accounts, events, "account_id", [value.alias(name) for name, value in figures.items()])
-    numbers = [*map(log_scale, ["dpd", "outstanding_amount", *signals])]
-    categories = ["risk_segment", "loan_type", dpd_band(), F.col("outstanding_amount").isNull()]
-    label = (F.col("payments_in_month") > 0).alias("paid")
-    return with_features(accounts, numbers, categories).select("account_id", "features", label)
+    """The accounts open when a report month began, with the signals known by then and whether they ``paid`` in it."""
+    is_reported = report_months(raw["payments"]).where(F.col("month") == F.lit(month)).exists()
+    accounts = open_accounts(raw["accounts"], raw["account_status_history"], month).where(is_reported)
+    traits = accounts.select("account_id", "risk_segment", "loan_type", "dpd", "outstanding_amount")
+    in_month = month_of("paid_at") == F.lit(month)
+    examples = _with_outcome(with_history(traits, calls, recoveries, month), recoveries, in_month)
+    return examples.withColumn("paid", F.col("post_recovery") > 0).drop("post_recovery")
 
 
 def rank_by_propensity(raw: Tables, month: date = SCORING_MONTH) -> DataFrame:
@@ -81,19 +98,28 @@ def rank_by_propensity(raw: Tables, month: date = SCORING_MONTH) -> DataFrame:
         payment_examples(raw, calls, recoveries, (month - timedelta(days=1)).replace(day=1)),
         payment_examples(raw, calls, recoveries, month),
     )
-    scored = predict_probability(training, F.col("paid"), scoring, "score").drop("features")
-    ranked = with_position(scored, [F.desc("score"), "account_id"], "priority_rank")
+    numbers = [*map(log_scale, training.drop("account_id", "risk_segment", "loan_type", "paid").columns)]
+    categories = ["risk_segment", "loan_type", dpd_band(), F.col("outstanding_amount").isNull()]
+    encode = fit_encoder(training, numbers, categories)
+    scored = predict_probability(encode(training), F.col("paid"), encode(scoring), "score")
+    best_first = [F.desc("score"), "account_id"]
+    ranked = with_position(scored.select("account_id", "score", "paid"), best_first, "priority_rank")
     return ranked.select("account_id", "score", "priority_rank", "paid")
 
 
-def _with_residuals(pilot: DataFrame) -> DataFrame:
-    """Add the parts of treatment (``exposure``) and of recovery (``surprise``) that traits do not predict."""
-    pilot = with_trait_features(pilot)
-    pilot = predict_probability(pilot, is_treated(), pilot, "propensity")
-    pilot = predict_amount(pilot, F.col("post_recovery"), pilot, "expected_recovery")
-    exposure = is_treated().cast("double") - F.col("propensity")
-    surprise = F.col("post_recovery") - F.col("expected_recovery")
-    return materialize(pilot.select("account_id", "features", exposure.alias("exposure"), surprise.alias("surprise")))
+def _residuals(pilot: DataFrame) -> tuple[DataFrame, Encoder]:
+    """The parts of treatment (``exposure``) and of recovery (``surprise``) that traits do not predict.
+
+    They come with the effect model's ``features`` and their encoder. That model sees amounts on a log scale
+    only, or it would promise enormous effects for the largest accounts.
+    """
+    described = trait_encoder(pilot)(pilot)
+    described = predict_probability(described, is_treated(), described, "propensity")
+    described = predict_amount(described, F.col("post_recovery"), described, "expected_recovery")
+    exposure = (is_treated().cast("double") - F.col("propensity")).alias("exposure")
+    surprise = (F.col("post_recovery") - F.col("expected_recovery")).alias("surprise")
+    encode = trait_encoder(pilot, plain_amounts=False)
+    return materialize(encode(described.drop("features")).select("account_id", "features", exposure, surprise)), encode
 
 
 def _fit_effect(residuals: DataFrame, scoring: DataFrame) -> DataFrame:
@@ -101,25 +127,27 @@ def _fit_effect(residuals: DataFrame, scoring: DataFrame) -> DataFrame:
     return predict_amount(residuals, effect, scoring, "expected_uplift", F.col("exposure") ** 2).drop("features")
 
 
-def _cross_fit(residuals: DataFrame) -> DataFrame:
-    """Score each half of the pilot by an effect model fitted to the other half."""
-    first = F.xxhash64("account_id") < 0
-    return materialize(stack(_fit_effect(residuals.where(~half), residuals.where(half)) for half in (first, ~first)))
+def _cross_fit(residuals: DataFrame, fit: Callable[[DataFrame, DataFrame], DataFrame], split: str) -> DataFrame:
+    """Score each half of the accounts by a model fitted to the other half. Each ``split`` halves them its own way."""
+    first = F.xxhash64(F.lit(split), "account_id") < 0
+    return materialize(stack(fit(residuals.where(~half), residuals.where(half)) for half in (first, ~first)))
 
 
-def _shrunk(scored: DataFrame, held_out: DataFrame) -> DataFrame:
-    """Pull predictions towards the average effect, keeping the share of their spread that held up out of sample.
+def _fit_shrunk_effect(residuals: DataFrame, scoring: DataFrame) -> DataFrame:
+    """Score by the effect model, pulled towards the average effect. Nothing is learned from ``scoring``.
 
-    Recovery is so noisy that a raw fit finds gains and losses that are not there.
+    Recovery is so noisy that a raw fit finds gains and losses that are not there. Predictions therefore keep
+    only the share of their spread that held up out of sample, less two standard errors.
     """
+    held_out = _cross_fit(residuals, _fit_effect, "shrinkage")
     predicted, weight = F.col("expected_uplift"), F.col("exposure") ** 2
     evidence = F.col("exposure") * F.col("surprise")
-    centre = ratio(F.sum(weight * predicted), F.sum(weight))
-    slope = ratio(
-        F.sum(evidence * predicted) - centre * F.sum(evidence), F.sum(weight * predicted**2) - centre**2 * F.sum(weight)
-    )
-    average, middle, trust = held_out.agg(*map(or_zero, (ratio(F.sum(evidence), F.sum(weight)), centre, slope))).first()
-    return scored.withColumn("expected_uplift", average + min(max(trust, 0.0), 1.0) * (predicted - middle))
+    means = (or_zero(ratio(F.sum(value), F.sum(weight))) for value in (evidence, weight * predicted))
+    average, centre = held_out.agg(*means).first()
+    support = evidence * (predicted - centre)
+    slope = ratio(F.sum(support) - 2 * F.sqrt(F.sum(support**2)), F.sum(weight * (predicted - centre) ** 2))
+    trust = min(max(held_out.agg(or_zero(slope)).first()[0], 0.0), 1.0)
+    return _fit_effect(residuals, scoring).withColumn("expected_uplift", average + trust * (predicted - centre))
 
 
 def _in_uplift_bands(scored: DataFrame, bands: int) -> DataFrame:
@@ -136,22 +164,22 @@ def predict_uplift(pilot: DataFrame, candidates: DataFrame) -> DataFrame:
     traits, and the effect is fitted to what is left of each. That removes the bias of a pilot whose arms
     were chosen by those same traits.
     """
-    residuals = _with_residuals(pilot)
-    return _shrunk(_fit_effect(residuals, with_trait_features(candidates)), _cross_fit(residuals))
+    residuals, encode = _residuals(pilot)
+    return _fit_shrunk_effect(residuals, encode(candidates))
 
 
 def calibrate_uplift(pilot: DataFrame, bands: int = 5) -> DataFrame:
     """Per band of predicted uplift: the mean prediction, and the effect that the band's accounts really show.
 
-    Accounts are ranked by a model that never saw them; only the overall shrinkage uses the whole pilot. The
-    observed effect is the slope of ``surprise`` on ``exposure``, with an error that allows unequal variances.
+    Each half is scored by the model of :func:`predict_uplift`, fitted and shrunk on the other half. The observed
+    effect is the slope of ``surprise`` on ``exposure``, with an error that allows unequal variances.
     """
-    held_out = _cross_fit(_with_residuals(pilot))
+    held_out = _cross_fit(_residuals(pilot)[0], _fit_shrunk_effect, "calibration")
     product, square = F.col("exposure") * F.col("surprise"), F.col("exposure") ** 2
     slope = ratio(F.sum(product), F.sum(square))
     scatter = F.sum(product**2) - 2 * slope * F.sum(product * square) + slope**2 * F.sum(square**2)
     return (
-        _in_uplift_bands(_shrunk(held_out, held_out), bands)
+        _in_uplift_bands(held_out, bands)
         .groupBy("band")
         .agg(
             F.count("*").alias("account_count"),
@@ -186,6 +214,12 @@ def with_best_call_slot(accounts: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
+def _pilot_examples(raw: Tables, calls: DataFrame, recoveries: DataFrame, cutover: date, as_of: datetime) -> DataFrame:
+    """What the uplift model learns from: the pilot's members, their history at the cutover, and recovery since."""
+    members = with_history(pilot_members(raw, cutover, accounts_with_state(raw)), calls, recoveries, cutover)
+    return _with_outcome(members, recoveries, in_range("paid_at", cutover, as_of))
+
+
 def plan_rollout(raw: Tables, cutover: date = PILOT_CUTOVER, as_of: datetime = AS_OF) -> DataFrame:
     """Rank the accounts open at ``as_of`` by the rupees that the pilot says the new strategy would add.
 
@@ -193,20 +227,10 @@ def plan_rollout(raw: Tables, cutover: date = PILOT_CUTOVER, as_of: datetime = A
     of the portfolio, best first. The others keep the ``PREVIOUS`` strategy.
     """
     calls, recoveries = _golden_activity(raw)
-
-    def with_traits(accounts: DataFrame, day: date, *outcomes: Column) -> DataFrame:
-        prior_calls = F.count_if(_recent("event_at_utc", day, TRAIT_SPAN)).alias("prior_calls")
-        prior_recovery = money_total("amount", _recent("paid_at", day, TRAIT_SPAN)).alias("prior_recovery")
-        called = with_activity(accounts, calls, "account_id", [prior_calls])
-        return with_activity(called, recoveries, "account_id", [prior_recovery, *outcomes])
-
-    accounts = accounts_with_state(raw)
-    in_pilot = (F.col("paid_at") >= moment(cutover)) & (F.col("paid_at") < moment(as_of))
-    outcome = money_total("amount", in_pilot).alias("post_recovery")
-    current = with_traits(open_accounts(accounts, raw["account_status_history"], as_of), as_of)
+    current = open_accounts(accounts_with_state(raw), raw["account_status_history"], as_of)
     pilot, candidates = materialize_all(
-        with_traits(pilot_members(raw, cutover, accounts), cutover, outcome),
-        with_best_call_slot(current, before(calls, "event_at_utc", as_of)),
+        _pilot_examples(raw, calls, recoveries, cutover, as_of),
+        with_best_call_slot(with_history(current, calls, recoveries, as_of), before(calls, "event_at_utc", as_of)),
     )
     scored = predict_uplift(pilot, candidates).select("account_id", "expected_uplift", "best_call_slot")
     gains = F.col("expected_uplift") > 0
@@ -232,6 +256,9 @@ def uplift_targeting(
     return plan_rollout(RawTables(spark, data_dir), cutover, as_of)
 
 
-def uplift_calibration(spark: SparkSession, data_dir: str, cutover: date = PILOT_CUTOVER, bands: int = 5) -> DataFrame:
+def uplift_calibration(
+    spark: SparkSession, data_dir: str, cutover: date = PILOT_CUTOVER, as_of: datetime = AS_OF, bands: int = 5
+) -> DataFrame:
     """Whether held-out accounts that the uplift model ranks higher really gained more in the pilot."""
-    return calibrate_uplift(materialize(describe_pilot(RawTables(spark, data_dir), cutover)), bands)
+    raw = RawTables(spark, data_dir)
+    return calibrate_uplift(materialize(_pilot_examples(raw, *_golden_activity(raw), cutover, as_of)), bands)

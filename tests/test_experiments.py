@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from duesight.plans.experiments.effects import bootstrap_uplift, estimate_incremental_recovery
+from duesight.plans.experiments.learning import fit_encoder
 from duesight.plans.experiments.matching import match_nearest, propensity_score_matching, rake
 from duesight.plans.experiments.population import (
     NUMERIC_TRAITS,
     RANDOMISATION_STRATA,
     assign_pilot_groups,
-    pilot_population,
     randomise,
 )
 from duesight.plans.experiments.targeting import (
@@ -22,10 +22,12 @@ from duesight.plans.experiments.targeting import (
     predict_uplift,
     uplift_targeting,
     with_best_call_slot,
+    with_history,
 )
+from duesight.plans.golden.events import call_events, recoveries_of
 from duesight.sources.storage import materialize
 from duesight.sources.tables import RawTables
-from tests.support import assert_same_rows, by_key, called, day, expected, paid, sample_dir, values, write_feeds
+from tests.support import by_key, called, day, expected, paid, sample_dir, values, write_feeds
 
 
 def planted_pilot(spark, size, seed, gain=500, noise=200):
@@ -78,9 +80,39 @@ def test_matching_recovers_an_effect_that_the_raw_comparison_reverses(spark):
     assert effects["MATCHED"]["difference"] == pytest.approx(0.75 * 500, abs=25)
 
 
-def test_raking_on_the_cluster_equals_raking_in_memory(spark, odd_dir):
-    population = materialize(pilot_population(spark, odd_dir))
-    assert_same_rows(rake(population, sweeps=2, max_cells=0), rake(population, sweeps=2))
+def test_raking_finds_the_weights_worked_out_by_hand(spark):
+    # One control of each kind. Of 12 treated accounts 9 are high-risk and 8 have a car loan, so a control weighs
+    # 12 times the share of its segment times the share of its loan type. No treated account is in the south.
+    kinds = [(segment, loan, None) for segment in ("HIGH", "LOW") for loan in ("AUTO", None)] + [("LOW", None, "South")]
+    treated = [kinds[0]] * 8 + [kinds[1]] + [kinds[3]] * 3
+    columns = dict(zip(("risk_segment", "loan_type", "state"), zip(*kinds, *treated)))
+    columns |= {"account_id": range(17), "arm": ["CONTROL"] * 5 + ["TREATMENT"] * 12, "dpd": [0] * 17}
+    weights = [weight for _, weight in values(rake(spark.createDataFrame(pa.table(columns))), "account_id", "weight")]
+    assert weights == pytest.approx([6, 3, 2, 1, 0] + [1] * 12)
+
+
+def test_no_two_category_levels_share_a_feature(spark):
+    rows = spark.range(700).selectExpr("nullif(id, 0) AS first", "id AS second")
+    slots = [slot for row in fit_encoder(rows, [], rows.columns)(rows).collect() for slot in row.features.indices]
+    assert len(set(slots)) == len(slots) == 1400
+
+
+def test_a_call_of_any_age_reaches_a_signal(spark, tmp_path):
+    calls = [called("old", "2025-08-06"), called("too new", "2026-08-01")]
+    raw = RawTables(spark, write_feeds(tmp_path, accounts=[{"account_id": "A"}], calls=calls))
+    signals = with_history(raw["accounts"], call_events(raw["calls"]), recoveries_of(raw), day("2026-08-01"))
+    assert values(signals, "prior_calls", "calls_180") == [(pytest.approx(1 / 13), 0)]
+
+
+def test_a_month_outside_the_reports_has_no_accounts_to_score(spark, tmp_path):
+    accounts = [{"account_id": "A", "opened_at": "2026-01-01"}]
+    folder = write_feeds(tmp_path, accounts=accounts, payments=[paid("last", "2026-06-30")])
+    assert values(payment_propensity_targeting(spark, folder)) == []
+
+
+def test_the_bootstrap_of_tiny_arms_uses_as_many_resamples_as_it_reports(spark):
+    rows = "VALUES ('A', 'TREATMENT', 10.00), ('B', 'CONTROL', 4.00) AS accounts(account_id, arm, post_recovery)"
+    assert values(bootstrap_uplift(spark.sql(rows))) == [(6.0, 6.0, 6.0, 1.0, 1000)]
 
 
 def test_the_bootstrap_agrees_with_drawing_accounts_one_by_one(spark):
