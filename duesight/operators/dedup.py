@@ -91,9 +91,22 @@ class ReuseCounts:
         if not hot:
             repeats = F.count(self.key).over(Window.partitionBy(self.key)) > 1
             versions = versions.withColumn("_repeats", repeats).where("_repeats")
-        distinct = (F.count_distinct(column).alias(name) for name, column in self.distinct.items())
-        counts = versions.groupBy(self.key).agg(F.count("load_seq").alias(self.rows), *distinct)
-        return counts.where(F.col(self.rows) > 1)
+        return self.count_any_size(versions)
+
+    def count_any_size(self, versions: DataFrame) -> DataFrame:
+        """The same by aggregates alone, which suits keys of any size without knowing which are hot."""
+        return versions.groupBy(self.key).agg(*_named(self.aggregates())).where(F.col(self.rows) > 1)
+
+    def aggregates(self, small_keys: bool = False) -> dict[str, Column]:
+        """The counts as aggregates by name; null for a null key. ``small_keys`` gather their values in one pass."""
+        has_key = F.col(self.key).isNotNull()
+
+        def distinct(column: str) -> Column:
+            value = F.when(has_key, F.col(column))
+            return F.size(F.collect_set(value)).cast("bigint") if small_keys else F.count_distinct(value)
+
+        counts = {self.rows: F.count("load_seq"), **{name: distinct(column) for name, column in self.distinct.items()}}
+        return {name: F.when(has_key, count) for name, count in counts.items()}
 
     def attach(self, target: DataFrame, counts: DataFrame, hot: HotKeys) -> DataFrame:
         """Add the counts to ``target``. A key that occurs once has them read off its row; null gets null."""

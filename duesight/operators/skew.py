@@ -54,13 +54,22 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     This reads only the key columns and returns at most ``MAX_BUCKETS`` counts, whatever the size of the
     table. Input so small that one task can hold it has no hot keys, and is not read.
     """
+    return find_each_hot(rows, keys)[0]
+
+
+def find_each_hot(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
+    """:func:`find_hot_keys` for several keys of one table, in one scan."""
     if fits_one_task(rows):
-        return HotKeys(keys)
+        return [HotKeys(keys) for keys in key_sets]
     buckets = min(max(4 * shuffle_partitions(rows), MIN_BUCKETS), MAX_BUCKETS)
-    loads = dict(rows.groupBy(HotKeys(keys, buckets).bucket()).count().collect())
-    fair_share = max(sum(loads.values()) / buckets, 1)
-    slices = {bucket: math.ceil(load / fair_share) for bucket, load in loads.items() if load > 2 * fair_share}
-    return HotKeys(keys, buckets, slices)
+    dealt = rows.select(F.posexplode(F.array(*(HotKeys(keys, buckets).bucket() for keys in key_sets))))
+    loads = dealt.groupBy(*dealt.columns).count().collect()
+    fair_share = max(sum(load for *_, load in loads) / len(key_sets) / buckets, 1)
+    slices: list[dict[int, int]] = [{} for _ in key_sets]
+    for which, bucket, load in loads:
+        if load > 2 * fair_share:
+            slices[which][bucket] = math.ceil(load / fair_share)
+    return [HotKeys(keys, buckets, found) for keys, found in zip(key_sets, slices)]
 
 
 def fits_one_task(rows: DataFrame) -> bool:
@@ -123,7 +132,9 @@ def with_membership(
     return joined.withColumn(name, F.col(name).isNotNull())
 
 
-def per_key(rows: DataFrame, key: str, work: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
+def per_key(
+    rows: DataFrame, key: str, work: Callable[[DataFrame, HotKeys], DataFrame], hot: HotKeys | None = None
+) -> DataFrame:
     """Run ``work``, a chain of aggregates and joins that never look beyond one key, with few shuffles.
 
     Ordinary keys are partitioned once, and the whole chain reuses that. Hot and null keys must not be
@@ -131,6 +142,6 @@ def per_key(rows: DataFrame, key: str, work: Callable[[DataFrame, HotKeys], Data
     """
     if fits_one_task(rows):
         return work(rows, HotKeys([key]))
-    hot = find_hot_keys(rows, [key])
+    hot = find_hot_keys(rows, [key]) if hot is None else hot
     apart = F.col(key).isNull() | hot.is_hot()
     return work(rows.where(~apart).repartition(key), HotKeys([key])).unionByName(work(rows.where(apart), hot))

@@ -13,7 +13,7 @@ from duesight.functions.measures import flag
 from duesight.functions.rules import is_valid_recovery
 from duesight.functions.times import local_to_utc
 from duesight.operators.dedup import ReuseCounts, best_per_key, completeness, earliest_first, first_copies
-from duesight.operators.skew import HotKeys, find_hot_keys, lookup, per_key
+from duesight.operators.skew import HotKeys, find_each_hot, find_hot_keys, lookup, per_key
 from duesight.sources.schemas import GOLDEN_SCHEMAS, business_columns
 from duesight.sources.tables import RawTables, Tables
 
@@ -131,15 +131,18 @@ def payment_versions(payments: DataFrame) -> DataFrame:
     return first_copies(payments, business_columns("payments"))
 
 
-def _count_reuse(payments: DataFrame, reuse: ReuseCounts) -> DataFrame:
-    return per_key(payments, reuse.key, lambda rows, hot: reuse.count(payment_versions(rows), hot))
+def pick_payments(
+    payments: DataFrame, accounts: DataFrame, hot_ids: HotKeys | None = None, hot_accounts: HotKeys | None = None
+) -> DataFrame:
+    """The winners with every golden column that depends only on the rows of their own id, in one pass per id."""
 
+    def pick(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        versions = first_copies(rows, rows.drop("load_seq").columns).withColumn("completeness", payment_completeness())
+        values, counts = rows.drop("payment_id").columns, PAYMENT_ID_REUSE.aggregates(small_keys=not hot)
+        return best_per_key(versions, ["payment_id"], payment_rank(), values, counts)
 
-def pick_payments(payments: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The winners with every golden column that depends only on the rows of their own id."""
-    winners = winning_payments(payments, accounts, [*business_columns("payments")[1:], "load_seq"])
-    counted = PAYMENT_ID_REUSE.attach(winners, _count_reuse(payments, PAYMENT_ID_REUSE), HotKeys(["payment_id"]))
-    return resolve_borrower(counted, accounts, find_hot_keys(payments, ["account_id"])).withColumns(
+    resolved = resolve_borrower(payments.select(*business_columns("payments"), "load_seq"), accounts, hot_accounts)
+    return per_key(resolved, "payment_id", pick, hot_ids).withColumns(
         {
             "payment_id_conflict_flag": flag(F.col("payment_id_rows") > 1),
             "is_valid_recovery": is_valid_recovery(),
@@ -148,10 +151,10 @@ def pick_payments(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def flag_reference_collisions(picked: DataFrame, payments: DataFrame) -> DataFrame:
+def flag_reference_collisions(picked: DataFrame, payments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Complete picked winners with the use of their reference among all versions in ``payments``."""
-    counts = _count_reuse(payments, REFERENCE_REUSE)
-    hot = find_hot_keys(payments, ["payment_reference"])
+    counts = REFERENCE_REUSE.count_any_size(payment_versions(payments.where(F.col("payment_reference").isNotNull())))
+    hot = find_hot_keys(payments, ["payment_reference"]) if hot is None else hot
     counted = REFERENCE_REUSE.attach(picked.drop(*REFERENCE_REUSE.columns), counts, hot)
     collides = flag(F.col("reference_account_count") > 1)
     return counted.withColumn("payment_reference_collision_flag", collides).select(*GOLDEN_SCHEMAS["payments"])
@@ -159,7 +162,8 @@ def flag_reference_collisions(picked: DataFrame, payments: DataFrame) -> DataFra
 
 def canonical_payments(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per payment id. The payment reference is checked for reuse but is never used as a key."""
-    return flag_reference_collisions(pick_payments(payments, accounts), payments)
+    *hot, hot_references = find_each_hot(payments, ["payment_id"], ["account_id"], ["payment_reference"])
+    return flag_reference_collisions(pick_payments(payments, accounts, *hot), payments, hot_references)
 
 
 def golden_calls(spark: SparkSession, data_dir: str) -> DataFrame:
