@@ -98,6 +98,26 @@ def eligible_totals() -> list[Column]:
     return [F.count("*").alias("eligible_accounts"), money_total("outstanding_amount").alias("eligible_outstanding")]
 
 
+def count_eligible(accounts: DataFrame, history: DataFrame, calendar: DataFrame, *by: str) -> DataFrame:
+    """``eligible_accounts`` and ``eligible_outstanding`` per month and columns ``by``, without forming the panel.
+
+    An account adds itself in each month in which it enters and takes itself away in each in which it leaves, so
+    its cost follows its status changes and not the length of the calendar.
+    """
+    turning_points = F.transform("changes", lambda change: F.add_months(change["seen_in"], 1))
+    months = F.array_union(F.array(month_of("opened_at")), F.coalesce(turning_points, F.array()))
+    step = is_eligible("since").cast("int") - is_eligible(F.add_months("since", -1)).cast("int")
+    moves = (
+        with_status_changes(accounts, history)
+        .withColumn("since", F.explode(months))
+        .withColumn("step", step)
+        .groupBy("since", *by)
+        .agg(F.sum("step").alias("step"), money_total(F.col("step") * F.col("outstanding_amount")).alias("amount"))
+    )
+    so_far = by_month(moves, calendar).where(F.col("since") <= F.col("month")).groupBy("month", *by)
+    return so_far.agg(total("step").alias("eligible_accounts"), money_total("amount").alias("eligible_outstanding"))
+
+
 def eligible_panel(raw: Tables, recoveries: DataFrame) -> DataFrame:
     """One row per eligible account and report month, with the account's traits and what it paid then."""
     accounts = with_payment_ledger(raw["accounts"], recoveries)
