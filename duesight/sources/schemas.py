@@ -1,4 +1,4 @@
-"""Schemas of the twelve raw feeds and the five golden tables, as ordered ``column -> SQL type`` mappings.
+"""Schemas of the thirteen raw feeds and the five golden tables, as ordered ``column -> SQL type`` mappings.
 
 Four feeds carry two *load columns*, stamped on receipt: ``load_seq``, the row's unique order in its
 source, and ``ingestion_at``. All others are *business columns*. A *copy* is a row equal to another in
@@ -135,6 +135,14 @@ SCHEMAS: dict[str, Schema] = {
         "target_date": "date",
         "strategy": TEXT,
     },
+    "complaints": {
+        "complaint_id": TEXT,
+        "account_id": TEXT,
+        "event_at": TIME,
+        "channel": TEXT,
+        "agent_id": TEXT,
+        "category": TEXT,
+    },
 }
 
 # The feeds that have a golden table, and those among them that carry the load columns.

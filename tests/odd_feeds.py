@@ -26,6 +26,7 @@ ROW_COUNTS = {
     "promises_to_pay": 300,
     "agent_sessions": 150,
     "daily_targeting": 400,
+    "complaints": 200,
 }
 AWKWARD_TEXT = (
     *("a", "A", " a", "a ", "", " ", "N/A", "null", "007", "7", "#x", "é", "é", "\U0001f600", "～"),
@@ -38,6 +39,10 @@ BAD_CLOCKS = (
 ZONES = ("UTC", "UTC", "Asia/Kolkata", "Asia/Dubai", "America/New_York", "Australia/Sydney", "IST", "", "utc", "+05:30")
 # Local times that New York or Sydney skipped or repeated.
 CLOCK_CHANGES = ("2026-03-08 02:30", "2026-11-01 01:30", "2026-04-05 02:30", "2026-10-04 02:00")
+CHANNELS = {
+    "message_events": ("SMS", "SMS", "WHATSAPP", "WHATSAPP", "EMAIL"),
+    "complaints": ("CALL", "CALL", "SMS", "FIELD_VISIT", "LETTER", "call", None),
+}
 STATUSES = {
     "accounts": ("ACTIVE", "PAID", "CLOSED"),
     "agents": ("ACTIVE", "EXITED"),
@@ -47,7 +52,7 @@ STATUSES = {
 
 
 def write_odd_feeds(folder: Path, seed: int = 1) -> str:
-    """Write all twelve feeds into ``folder`` and return it."""
+    """Write all feeds into ``folder`` and return it."""
     rng = random.Random(seed)
     return write_feeds(folder, **{table: _rows(rng, table, count) for table, count in ROW_COUNTS.items()})
 
@@ -89,7 +94,7 @@ def _domains(rng: random.Random, table: str) -> dict[str, Callable[[], object]]:
         "phone": numbered("contact-", 200),
         "email": numbered("contact-", 200),
         "timezone": one_of(ZONES),
-        "channel": one_of(["SMS", "SMS", "WHATSAPP", "WHATSAPP", "EMAIL"]),
+        "channel": one_of(CHANNELS.get(table, ())),
         "call_status": one_of(["ANSWERED", "ANSWERED", "BUSY", "answered", "ANSWERED "]),
         "payment_status": one_of(["SUCCESS"] * 6 + ["FAILED", "REVERSED", "success", "SUCCESS "]),
         "status": one_of(STATUSES.get(table, ())),

@@ -31,6 +31,8 @@ day = date.fromisoformat
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample feeds at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -52,7 +54,7 @@ def feed(table: str, rows: Iterable[Mapping[str, object]]) -> pa.Table:
 
 
 def write_feeds(folder: Path, **rows: Iterable[Mapping[str, object]]) -> str:
-    """Write all twelve feeds as Parquet, empty where no rows are given, and return the folder."""
+    """Write all feeds as Parquet, empty where no rows are given, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in SCHEMAS:
         pq.write_table(feed(table, rows.get(table, [])), folder / f"{table}.parquet")

@@ -4,6 +4,7 @@ import pytest
 
 from duesight.catalog import commands
 from duesight.check_sql import statement_files
+from duesight.sources import storage
 from tests.odd_feeds import write_odd_feeds
 from tests.support import assert_same_rows, expected, sample_dir, write_feeds
 
@@ -24,6 +25,9 @@ SPLITTING = (
     "collection_funnel",
     "ptp_fulfilment",
     "match_controls",
+    "complaint_rate",
+    "late_payment_correction",
+    "backfill_date_range",
     "upsert_golden_calls",
     "upsert_golden_payments",
 )
@@ -37,15 +41,29 @@ def test_on_odd_feeds(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_on_sample_feeds_without_pairing_rows_or_calling_python(spark, capsys, name):
+def test_on_sample_feeds_without_pairing_rows_or_calling_python(spark, capsys, monkeypatch, name):
+    def explain_and_write(rows, path, write=storage.write_table):
+        rows.explain()
+        return write(rows, path)
+
+    monkeypatch.setattr(storage, "write_table", explain_and_write)
     data_dir = sample_dir("sf0.001")
     result = STATED[name](spark, data_dir)
     result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    plans = capsys.readouterr().out
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plans]
     assert_same_rows(result, expected(name, data_dir))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_golden_payments_scan_their_source_three_times_at_most(spark, capsys, odd_dir):
+    result = STATED["golden_payments"](spark, odd_dir)
+    result.explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "payment_id" in line]
+    assert 0 < len(scans) <= 3
+    assert_same_rows(result, expected("golden_payments", odd_dir))
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SPLITTING)
 def test_with_hot_keys_split(spark, tmp_path, name):
