@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from duesight.plans.golden.audit import audit_cleaning, canonical_tables, compare_raw_with_golden, list_rejections
 from duesight.sources.csv_files import load_sources, write_csv
 from duesight.sources.schemas import CORE_TABLES
-from duesight.sources.storage import concurrently
-from duesight.sources.tables import Tables
-
-
-def _write_outputs(spark: SparkSession, outputs: Tables, folder: str) -> dict[str, DataFrame]:
-    writes = {name: partial(write_csv, rows, f"{folder}/{name}.csv") for name, rows in outputs.items()}
-    return concurrently(spark, writes)
+from duesight.sources.storage import concurrently, materialize_all
 
 
 def build_golden_files(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
@@ -24,13 +18,15 @@ def build_golden_files(spark: SparkSession, raw_dir: str, output_dir: str) -> Da
     previous outputs in place. A rerun replaces the outputs. The raw files are only read.
     """
     raw = load_sources(spark, raw_dir, CORE_TABLES)
-    outputs = {f"golden_{table}": rows for table, rows in canonical_tables(raw).items()}
-    written = _write_outputs(spark, {**outputs, "data_quality_exclusions": list_rejections(raw)}, output_dir)
-
-    golden = {table: written[f"golden_{table}"] for table in CORE_TABLES}
-    rejected = written["data_quality_exclusions"].groupBy("dataset").agg(F.count("*").alias("rejected"))
-    audits = {
+    canonical = canonical_tables(raw)
+    exclusions, *stored = materialize_all(list_rejections(raw), *canonical.values())
+    golden = dict(zip(canonical, stored))
+    rejected = exclusions.groupBy("dataset").agg(F.count("*").alias("rejected"))
+    outputs = {
+        **{f"golden_{table}": rows for table, rows in golden.items()},
+        "data_quality_exclusions": exclusions,
         "data_quality_audit": audit_cleaning(raw, golden, rejected),
         "cleaning_impact": compare_raw_with_golden(raw, golden),
     }
-    return _write_outputs(spark, audits, output_dir)["data_quality_audit"]
+    writes = {name: partial(write_csv, rows, f"{output_dir}/{name}.csv") for name, rows in outputs.items()}
+    return concurrently(spark, writes)["data_quality_audit"]

@@ -1,5 +1,6 @@
 """Taking stock of a folder of raw CSV files before anything in it is trusted."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,9 +21,9 @@ from duesight.plans.quality.profiling import (
     profile_missing_values,
     profile_status_history,
 )
-from duesight.sources.csv_files import SourceError, find_sources, load_sources, read_undeclared
-from duesight.sources.schemas import CORE_TABLES, MONEY_TOTAL, business_columns, own_id
-from duesight.sources.storage import concurrently, publish
+from duesight.sources.csv_files import CsvSource, SourceError, find_sources, inferred_type, require_sources, with_types
+from duesight.sources.schemas import CORE_TABLES, MONEY_TOTAL, SCHEMAS, business_columns, own_id
+from duesight.sources.storage import concurrently, materialize, publish
 from duesight.sources.tables import Tables
 
 INVESTIGATED_TABLES = (
@@ -35,16 +36,28 @@ INVESTIGATED_TABLES = (
 )
 
 
-def _describe_source(spark: SparkSession, path: str) -> DataFrame:
+def _describe_text(text: DataFrame, header: Sequence[str]) -> DataFrame:
     """Copies are counted on the text, because inferred types would make ``007`` equal to ``7``."""
-    text, inferred = read_undeclared(spark, path)
-    text = text.toDF(*(f"field_{number}" for number in range(len(inferred))))
-    return count_copies(text, text.columns).agg(
+    text = text.toDF(*(f"field_{number}" for number in range(len(header))))
+    typed = (F.concat(F.lit(f"{name}:"), inferred_type(F.col(field))) for name, field in zip(header, text.columns))
+    figures = count_copies(text, text.columns).agg(
         total("occurrences").alias("row_count"),
-        F.lit(len(inferred)).alias("column_count"),
+        F.lit(len(header)).alias("column_count"),
         (total("occurrences") - F.count("*")).alias("exact_duplicates"),
-        F.lit(inferred.simpleString()).alias("inferred_schema"),
+        F.format_string("struct<%s>", F.concat_ws(",", *typed)).alias("inferred_schema"),
     )
+    return materialize(figures)
+
+
+def _describe_source(spark: SparkSession, path: str) -> DataFrame:
+    source = CsvSource(spark, path)
+    return _describe_text(source.text(), source.columns)
+
+
+def _publish_inventory(described: Mapping[str, DataFrame], output_dir: str | None) -> DataFrame:
+    by_size = Window.orderBy(F.desc("row_count"), "dataset")
+    inventory = labelled("dataset", described).withColumn("size_rank", F.row_number().over(by_size))
+    return publish(inventory, output_dir, "raw_file_inventory")
 
 
 def take_inventory(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,9 +69,7 @@ def take_inventory(spark: SparkSession, raw_dir: str, output_dir: str | None = N
     if not sources:
         raise SourceError(f"{raw_dir} has no CSV source")
     described = concurrently(spark, {name: partial(_describe_source, spark, path) for name, path in sources.items()})
-    by_size = Window.orderBy(F.desc("row_count"), "dataset")
-    inventory = labelled("dataset", described).withColumn("size_rank", F.row_number().over(by_size))
-    return publish(inventory, output_dir, "raw_file_inventory").drop("inferred_schema")
+    return _publish_inventory(described, output_dir).drop("inferred_schema")
 
 
 def main_findings(raw: Tables) -> DataFrame:
@@ -108,8 +119,17 @@ def investigate(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame
     """Profile a folder of raw CSV sources, store every profile, and return the main findings as stored.
 
     A needed source that is absent, or lacks one of its columns, fails the job before anything is stored.
+    Each source is parsed once, into a table that holds its values both typed and as written.
     """
-    raw = load_sources(spark, raw_dir, INVESTIGATED_TABLES)
+
+    def load(path: str, table: str) -> DataFrame:
+        source = CsvSource(spark, path)
+        as_written = F.struct(*source.columns).alias("as_written")
+        return materialize(with_types(source.declared_text(table), SCHEMAS[table], as_written))
+
+    paths = require_sources(spark, raw_dir, INVESTIGATED_TABLES)
+    loaded = concurrently(spark, {table: partial(load, path, table) for table, path in paths.items()})
+    raw = {table: rows.drop("as_written") for table, rows in loaded.items()}
     reports = {
         "findings": main_findings(raw),
         "key_profile": profile_keys(raw),
@@ -122,4 +142,10 @@ def investigate(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame
         "session_summary": summarise_sessions(raw["agent_sessions"]),
     }
     steps = {name: partial(publish, rows, output_dir, name) for name, rows in reports.items()}
-    return concurrently(spark, {**steps, "inventory": partial(take_inventory, spark, raw_dir, output_dir)})["findings"]
+    sources = find_sources(spark, raw_dir)
+    steps |= {path: partial(_describe_source, spark, path) for path in sources.values()}
+    texts = {paths[table]: rows.select("as_written.*") for table, rows in loaded.items()}
+    steps |= {path: partial(_describe_text, text, text.columns) for path, text in texts.items()}
+    done = concurrently(spark, steps)
+    _publish_inventory({name: done[path] for name, path in sources.items()}, output_dir)
+    return done["findings"]

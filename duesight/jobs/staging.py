@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from duesight.functions.times import instant_as_utc, parse_clock_text
 from duesight.operators.reshape import aggregate_rows, labelled
 from duesight.plans.features.agents import SESSION_TIMES
-from duesight.sources.csv_files import parse_as, read_text, require_sources
+from duesight.sources.csv_files import CsvSource, parse_as, require_sources
 from duesight.sources.schemas import CORE_TABLES, SCHEMAS, TEXT
 from duesight.sources.storage import concurrently, publish_all
 
@@ -22,8 +22,8 @@ MISSING_TOKENS = ("", "NA", "N/A", "null", "NULL")
 def convert_text(text: DataFrame, table: str, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Give a source its types. Missing and unconvertible fields become null.
 
-    A row with an unconvertible field has ``cast_failed_flag`` set and keeps that field's original text in
-    the map ``failed_text``.
+    A field is also unconvertible if its type would lose part of it, such as a zone offset or a third decimal. Its
+    row has ``cast_failed_flag`` set and keeps the field's original text in the map ``failed_text``.
     """
 
     def converted(name: str, value: Column) -> Column:
@@ -74,7 +74,7 @@ def stage_files(
 ) -> DataFrame:
     """Create or replace one typed staging table per CSV source, and return the validation report."""
     paths = require_sources(spark, raw_dir, tables)
-    texts = concurrently(spark, {table: partial(read_text, spark, path, table) for table, path in paths.items()})
-    typed = {table: convert_text(text, table, missing_tokens) for table, text in texts.items()}
+    sources = concurrently(spark, {table: partial(CsvSource, spark, path) for table, path in paths.items()})
+    typed = {table: convert_text(found.declared_text(table), table, missing_tokens) for table, found in sources.items()}
     staged = publish_all(spark, typed, staging_dir)
     return labelled("dataset", {table: validate_staged(rows, table) for table, rows in staged.items()})

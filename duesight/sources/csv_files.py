@@ -2,19 +2,21 @@
 
 The dialect is RFC 4180. An unquoted empty field is null and a quoted one is empty text; outer spaces,
 quotes and line breaks survive. A source is one file ``NAME.csv`` or a folder of that name holding part
-files. A large file is split over tasks unless some field spans lines; such a source should come in parts.
+files. A large file is split over tasks, also where its fields span lines.
 """
 
+import csv
+import re
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from duesight.functions.measures import or_zero
 from duesight.functions.times import instant_as_utc
-from duesight.operators.ordered import with_position
-from duesight.sources.schemas import LOADED_TABLES, SCHEMAS, TEXT, Schema, business_columns, ddl
+from duesight.operators.ordered import sum_before, with_position
+from duesight.sources.schemas import LOADED_TABLES, SCHEMAS, TEXT, TIME, Schema, business_columns, ddl
 from duesight.sources.storage import concurrently, glob, materialize
 
 _DIALECT = {
@@ -28,6 +30,11 @@ _DIALECT = {
 _READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "nullValue": "\uffff<no value>\uffff"}
 _WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
+# What a column of an undeclared source may turn out to be, narrowest first.
+_INFERRED_TYPES = ("int", "bigint", "double", "date", TIME, "boolean")
+# The columns that put records in order, however their files were split.
+_PLACE = ["source_file", "split", "line"]
+
 
 class SourceError(ValueError):
     """A raw source is absent or does not have its declared columns."""
@@ -47,73 +54,129 @@ def require_sources(spark: SparkSession, folder: str, tables: Sequence[str]) ->
     return {table: found[table] for table in tables}
 
 
-def _inspect(spark: SparkSession, path: str) -> tuple[str, DataFrameReader]:
-    """A source's header, which all its parts must share, and a reader for it, from one scan of its lines.
-
-    The reader splits files between tasks unless some line ends inside quotes.
-    """
-    lines = spark.read.text(path).select("value", "_metadata.file_path", *_place_in_file())
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    # Gathering the two possible parities in a set makes this a hash aggregate, so the lines are not sorted.
-    files = lines.groupBy("file_path").agg(
-        F.min_by("value", F.struct("split", "record")).alias("first_line"),
-        F.array_contains(F.collect_set(quotes % 2), 1).alias("spans_lines"),
+def _with_place(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "*",
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        instant_as_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
     )
-    headers = (
-        files.groupBy(F.translate("first_line", '"\ufeff', "").alias("header"))
-        .agg(F.min("file_path").alias("file"), F.bool_or("spans_lines").alias("spans_lines"))
-        .take(2)
-    )
-    if len(headers) != 1:
-        found = {row.file: row.header for row in headers}
-        raise SourceError(f"The files of {path} must share one header, but have {found}")
-    return headers[0].header, spark.read.options(**_READ_OPTIONS, multiLine=headers[0].spans_lines)
 
 
-def _place_in_file() -> list[Column]:
-    """Two columns that order the rows of one file, however it was split."""
-    return [F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("record")]
+def _toggles_quoting() -> Column:
+    """1 for a line with an odd number of quotes, which begins or ends a record of several lines; else 0."""
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
+
 
+def _whole_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each record after its file's header as one ``value``, with the line breaks inside its fields as written.
 
-def read_undeclared(spark: SparkSession, path: str) -> tuple[DataFrame, StructType]:
-    """A source as text under the names in its header, and the types inferred from all of its rows."""
-    _, reader = _inspect(spark, path)
-    return reader.csv(path), reader.csv(path, inferSchema=True).schema
+    A line begins inside quotes if an odd number of lines before it toggle quoting. Each split counts its own and
+    adds those of the splits before it, so no task needs a whole file.
+    """
+    split = _PLACE[:2]
+    lines = _with_place(spark.read.text(list(paths), lineSep="\n")).withColumn("toggles", _toggles_quoting())
+    unclosed = F.sum("toggles").over(Window.partitionBy("source_file")) % 2 == 1
+    refusal = F.raise_error(F.concat(F.lit("A quote is never closed in "), "source_file"))
+    earlier = F.when(unclosed, refusal).otherwise(or_zero(sum_before("toggles").over("toggles", split[:1], split[1:])))
+    splits = lines.groupBy(*split).agg(F.sum("toggles").alias("toggles")).select(*split, earlier.alias("earlier"))
+    in_split = sum_before("toggles").over("toggles", split, ["line"])
+    one_line = F.assert_true(~F.col("value").rlike(r"\r."), "Records that span lines must end in LF or CRLF").isNull()
+    is_header = F.when((F.col("split") == 0) & F.col("in_split").isNull(), one_line).otherwise(False)
+    counted = lines.withColumn("in_split", in_split).join(splits, split).where(~is_header)
+
+    before = F.col("earlier") + or_zero("in_split")
+    is_whole = (before % 2 == 0) & (F.col("toggles") == 0)
+    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
+    spanning = counted.where(~is_whole).groupBy("source_file", "modified_at", F.floor(before / 2))
+    first_place = (pieces[0][name].alias(name) for name in _PLACE[1:])
+    joined = spanning.agg(F.array_join(pieces["value"], "\n").alias("value"), *first_place)
+    columns = ["value", *_PLACE, "modified_at"]
+    records = counted.where(is_whole).select(*columns).union(joined.select(*columns))
+    return records.withColumn("value", F.rtrim("value", F.lit("\r"))).where(F.trim("value") != "")
+
+
+def _read_fields(spark: SparkSession, paths: Sequence[str], n_columns: int, spans_lines: bool) -> DataFrame:
+    """The records' text in a struct ``fields`` whose members are numbered, with their place and ``modified_at``."""
+    names = [f"field_{number}" for number in range(n_columns)]
+    schema = ddl(dict.fromkeys(names, TEXT))
+    if spans_lines:
+        options = {name: str(value) for name, value in _READ_OPTIONS.items()}
+        records, fields = _whole_records(spark, paths), F.from_csv("value", schema, options)
+    else:
+        records, fields = _with_place(spark.read.options(**_READ_OPTIONS).csv(list(paths), schema)), F.struct(*names)
+    return records.select(fields.alias("fields"), *_PLACE, "modified_at")
+
+
+class CsvSource:
+    """Files that share one header. Opening them takes one scan, for that header and for fields that span lines."""
+
+    def __init__(self, spark: SparkSession, *paths: str):
+        # Gathering the two possible parities in a set makes this a hash aggregate, so the lines are not sorted.
+        files = (
+            _with_place(spark.read.text(list(paths)))
+            .groupBy("source_file")
+            .agg(
+                F.min_by("value", F.struct("split", "line")).alias("header"),
+                F.array_contains(F.collect_set(_toggles_quoting()), 1).alias("spans_lines"),
+            )
+        )
+        headers = (
+            files.groupBy(F.translate("header", '"\ufeff', ""))
+            .agg(*(F.max(name).alias(name) for name in files.columns))
+            .take(2)
+        )
+        if len(headers) != 1:
+            found = {row.source_file: row.header for row in headers}
+            raise SourceError(f"The files of {', '.join(paths)} must share one header, but have {found}")
+        self.name = paths[0]
+        self.columns = next(csv.reader([headers[0].header.removeprefix("\ufeff")]))
+        self._records = _read_fields(spark, paths, len(self.columns), headers[0].spans_lines)
+
+    def text(self) -> DataFrame:
+        """The records as text, under the names in the header."""
+        return self._records.select("fields.*").toDF(*self.columns)
+
+    def lacks_load_columns(self, table: str) -> bool:
+        """Whether the table has load columns that the files leave out. Any other header is refused."""
+        if self.columns not in (list(SCHEMAS[table]), business_columns(table)):
+            raise SourceError(f"{self.name} has the header {self.columns}, but {table} needs {list(SCHEMAS[table])}")
+        return table in LOADED_TABLES and "load_seq" not in self.columns
+
+    def declared_text(self, table: str) -> DataFrame:
+        """The records as text under a table's columns, with ``source_file`` on every row.
+
+        Absent load columns are derived: ``load_seq`` from the order of files and records, ``ingestion_at`` from
+        the file's last change. They hold for this one reading; a job with state stamps them once, on receipt.
+        """
+        rows = self._records.select("fields.*", *_PLACE, "modified_at").toDF(*self.columns, *_PLACE, "modified_at")
+        if self.lacks_load_columns(table):
+            stamps = {"load_seq": F.col("load_seq").cast(TEXT), "ingestion_at": F.col("modified_at").cast(TEXT)}
+            rows = with_position(rows, _PLACE, "load_seq").withColumns(stamps)
+        return rows.select(*SCHEMAS[table], "source_file")
+
+
+def inferred_type(text: Column) -> Column:
+    """Aggregate: the name of the narrowest type that holds every value of a text column exactly."""
+    fits = (F.bool_and(F.when(text != "", parse_as(text, kind).isNotNull())) for kind in _INFERRED_TYPES)
+    return F.coalesce(*map(F.when, fits, _INFERRED_TYPES), F.lit(TEXT))
 
 
 def read_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Every source of a folder with inferred types, for exploring feeds that have no declared schema."""
-    paths = find_sources(spark, folder)
-    return {name: _inspect(spark, path)[1].csv(path, inferSchema=True) for name, path in paths.items()}
 
+    def with_inferred_types(source: CsvSource) -> DataFrame:
+        text = source.text().toDF(*(f"field_{number}" for number in range(len(source.columns))))
+        kinds = text.agg(*(inferred_type(F.col(name)) for name in text.columns)).first()
+        return with_types(text, dict(zip(text.columns, kinds))).toDF(*source.columns)
 
-def read_text(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A declared source as text, with ``source_file`` on every row.
-
-    The header must list the table's columns in order, with or without the load columns. Absent ones are
-    derived: ``load_seq`` from the order of files and records, ``ingestion_at`` from the file's last change.
-    """
-    first_line, reader = _inspect(spark, path)
-    header = first_line.split(",")
-    if header not in (list(SCHEMAS[table]), business_columns(table)):
-        raise SourceError(f"{path} has the header {header}, but {table} needs {list(SCHEMAS[table])}")
-    rows = reader.schema(ddl(dict.fromkeys(header, TEXT))).csv(path)
-    rows = rows.withColumn("source_file", F.col("_metadata.file_path"))
-    if table in LOADED_TABLES and "load_seq" not in header:
-        rows = _with_load_columns(rows)
-    return rows.select(*SCHEMAS[table], "source_file")
-
-
-def _with_load_columns(rows: DataFrame) -> DataFrame:
-    received = instant_as_utc(F.col("_metadata.file_modification_time")).cast(TEXT)
-    placed = rows.select("*", received.alias("ingestion_at"), *_place_in_file())
-    numbered = with_position(placed, ["source_file", "split", "record"], "load_seq")
-    return numbered.withColumn("load_seq", F.col("load_seq").cast(TEXT))
+    return {name: with_inferred_types(CsvSource(spark, path)) for name, path in find_sources(spark, folder).items()}
 
 
 def read_source(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A declared source with its column types. A value that does not fit its type fails the read."""
-    return _typed(read_text(spark, path, table), SCHEMAS[table])
+    return with_types(CsvSource(spark, path).declared_text(table), SCHEMAS[table])
 
 
 def load_sources(spark: SparkSession, folder: str, tables: Sequence[str]) -> dict[str, DataFrame]:
@@ -126,15 +189,30 @@ def load_sources(spark: SparkSession, folder: str, tables: Sequence[str]) -> dic
     return concurrently(spark, {table: partial(load, path, table) for table, path in paths.items()})
 
 
-def _typed(text: DataFrame, schema: Schema) -> DataFrame:
-    return text.select(*(_strict_cast(name, kind).alias(name) for name, kind in schema.items()))
+def with_types(text: DataFrame, schema: Schema, *others: Column) -> DataFrame:
+    """The text columns of ``schema`` in their types, and then ``others``. A value that does not fit fails the read."""
+    return text.select(*(_strict_cast(name, kind).alias(name) for name, kind in schema.items()), *others)
+
+
+def _exact_shape(kind: str) -> str | None:
+    """The texts that a type holds without loss. Spark's casts take more, and drop an offset or round a fraction."""
+    if decimal := re.fullmatch(r"decimal\(\d+,(\d+)\)", kind):
+        return rf"[+-]?\d*(\.\d{{0,{decimal[1]}}}0*)?"
+    day = r"\d{4}-\d\d?-\d\d?"
+    return {
+        **dict.fromkeys(["int", "bigint"], r"[+-]?\d+(\.0+)?"),
+        "double": r"[+-]?([\d.]+([eE][+-]?\d+)?|NaN|Infinity)",
+        "boolean": "(?i:true|false)",
+        "date": rf"{day}([ T]00:00(:00(\.0+)?)?)?",
+        TIME: rf"{day}([ T]\d\d?:\d\d(:\d\d(\.\d{{1,6}}0*)?)?)?",
+    }.get(kind)
 
 
 def parse_as(text: Column, kind: str) -> Column:
-    """Text as a value of a SQL type, or null. Whole numbers may end in ``.0``, as many exporters write them."""
-    if kind in ("int", "bigint"):
-        text = F.when(text.contains("."), F.regexp_replace(text, r"\.0+\z", "")).otherwise(text)
-    return text.try_cast(kind)
+    """Text as a value of a SQL type, or null if that would lose anything. Whole numbers may end in ``.0``."""
+    value = (F.substring_index(text, ".", 1) if kind in ("int", "bigint") else text).try_cast(kind)
+    shape = _exact_shape(kind)
+    return value if shape is None else F.when(text.rlike(rf"\A *{shape} *\z"), value)
 
 
 def _strict_cast(name: str, kind: str) -> Column:
@@ -148,5 +226,5 @@ def _strict_cast(name: str, kind: str) -> Column:
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Create or replace a folder of headed CSV parts, and return it as stored."""
     rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
-    reader = rows.sparkSession.read.options(**_READ_OPTIONS, multiLine=True)
-    return _typed(reader.schema(ddl(dict.fromkeys(rows.columns, TEXT))).csv(path), dict(rows.dtypes))
+    stored = _read_fields(rows.sparkSession, [path], len(rows.columns), spans_lines=True)
+    return with_types(stored.select("fields.*").toDF(*rows.columns), dict(rows.dtypes))

@@ -1,16 +1,22 @@
-"""The raw feeds of one data folder."""
+"""The raw feeds of one data folder, and the tables of a stored golden layer."""
 
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duesight.sources.csv_files import SourceError, read_source
-from duesight.sources.schemas import SCHEMAS, ddl
-from duesight.sources.storage import exists
+from duesight.sources.csv_files import CsvSource, SourceError, read_source, with_types
+from duesight.sources.schemas import GOLDEN_SCHEMAS, SCHEMAS, ddl
+from duesight.sources.storage import exists, materialize
 
 Tables = Mapping[str, DataFrame]
 
 
+def table_path(spark: SparkSession, folder: str, name: str) -> str | None:
+    """``folder/NAME.parquet`` or, failing that, ``folder/NAME.csv``; none if neither exists."""
+    return next((path for path in (f"{folder}/{name}.parquet", f"{folder}/{name}.csv") if exists(spark, path)), None)
+
+
 class RawTables(Mapping[str, DataFrame]):
     """Feeds by name, each opened on first use from ``NAME.parquet`` or, failing that, ``NAME.csv``."""
 
@@ -25,7 +31,7 @@ class RawTables(Mapping[str, DataFrame]):
         return self._opened[table]
 
     def __contains__(self, table: object) -> bool:
-        return table in SCHEMAS and self._path(str(table)) is not None
+        return table in SCHEMAS and table_path(self._spark, self._folder, str(table)) is not None
 
     def __iter__(self) -> Iterator[str]:
         return (table for table in SCHEMAS if table in self)
@@ -33,15 +39,29 @@ class RawTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
-    def _path(self, table: str) -> str | None:
-        candidates = (f"{self._folder}/{table}.parquet", f"{self._folder}/{table}.csv")
-        return next((path for path in candidates if exists(self._spark, path)), None)
-
     def _open(self, table: str) -> DataFrame:
         schema = SCHEMAS[table]
-        path = self._path(table)
+        path = table_path(self._spark, self._folder, table)
         if path is None:
             raise SourceError(f"{self._folder} has neither {table}.parquet nor {table}.csv")
         if path.endswith(".csv"):
             return read_source(self._spark, path, table)
+        if table == "agent_sessions":
+            # Staging has parsed the two times, which a raw feed holds as text.
+            return self._spark.read.parquet(path).select(*(F.col(name).cast(kind) for name, kind in schema.items()))
         return self._spark.read.schema(ddl(schema)).parquet(path)
+
+
+def read_golden_layer(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five tables ``golden_NAME`` of a folder, by feed. Fails if one is missing or lacks a column."""
+    tables = {}
+    for table, schema in GOLDEN_SCHEMAS.items():
+        path = table_path(spark, folder, f"golden_{table}")
+        if path is None:
+            raise SourceError(f"{folder} has no golden_{table}")
+        is_csv = path.endswith(".csv")
+        rows = CsvSource(spark, path).text() if is_csv else spark.read.parquet(path)
+        if missing := [name for name in schema if name not in rows.columns]:
+            raise SourceError(f"{path} lacks the columns {', '.join(missing)}")
+        tables[table] = materialize(with_types(rows, schema)) if is_csv else rows.select(*schema)
+    return tables

@@ -1,15 +1,18 @@
 """Reading and writing CSV, and the jobs that start from a folder of raw files or staging tables."""
 
+import csv
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from duesight.jobs.dashboard import OTHER_FEEDS, report_from_golden
 from duesight.jobs.golden_build import build_golden_files
 from duesight.jobs.investigation import investigate, take_inventory
 from duesight.jobs.staging import stage_files
 from duesight.jobs.warehouse import clean_staging, publish_golden_layer
-from duesight.sources.csv_files import SourceError, read_folder, read_source, read_undeclared, write_csv
+from duesight.plans.features.agents import agent_session_hours
+from duesight.sources.csv_files import CsvSource, SourceError, read_folder, read_source, write_csv
 from duesight.sources.schemas import CORE_TABLES, GOLDEN_SCHEMAS, business_columns
 from duesight.sources.storage import register_layer
 from duesight.sources.tables import RawTables
@@ -43,12 +46,49 @@ def test_values_survive_a_round_trip(spark, configure, odd_dir, csv_dir, table,
 def test_a_large_file_is_split_and_keeps_its_row_order(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     path = write_lines(tmp_path / "payments.csv", PAYMENT_HEADER, *(f'P{n},"a,b",,,,1,,,' for n in range(1, 801)))
-    text, _ = read_undeclared(spark, path)
+    text = CsvSource(spark, path).text()
     assert text.select(F.spark_partition_id()).distinct().count() > 5
     numbered = values(read_source(spark, path, "payments"), "load_seq", "payment_id")
     assert numbered == [(n, f"P{n}") for n in range(1, 801)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"], ids=["crlf", "lf"])
+def test_a_file_whose_fields_span_lines_is_split_and_keeps_every_line_break(spark, configure, tmp_path, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    texts = ["x\r\ny", "x\ny", "x\ry", "\n", "\r", 'a "\r\n\r\n" b,', "plain", "#", "long\r\n" * 500] * 4
+    with open(tmp_path / "payments.csv", "w", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_ALL)
+        writer.writerows([business_columns("payments"), *([text, *[""] * 7, text] for text in texts)])
+    path = str(tmp_path / "payments.csv")
+    assert CsvSource(spark, path).text().select(F.spark_partition_id()).distinct().count() > 5
+    read = values(read_source(spark, path, "payments"), "load_seq", "payment_id", "provider_id")
+    assert read == [(number, text, text) for number, text in enumerate(texts, start=1)]
+
+
+@pytest.mark.parametrize(
+    "content, refusal", [('a,b\n1,"x\n2,y\n', "never closed"), ('a,b\r1,"x\ny"\r', "must end in LF")]
+)
+def test_records_that_cannot_be_told_apart_are_refused(spark, tmp_path, content, refusal):
+    (tmp_path / "broken.csv").write_bytes(content.encode())
+    with pytest.raises(Exception, match=refusal):
+        CsvSource(spark, str(tmp_path / "broken.csv")).text().collect()
+
+
+def test_staging_flags_casts_that_would_lose_something_and_feeds_the_reports(spark, tmp_path):
+    # Made-up fields that Spark's own casts would accept, and one row of exact ones.
+    fields = [("2026", "1"), ("2026-03-01 10:00:00+05:30", "1"), ("2026-03-01", "0.004"), ("2026-03-01T10:00", "1.500")]
+    lines = (f"P,A,,{time},,{amount},,," for time, amount in fields)
+    write_lines(tmp_path / "raw" / "payments.csv", PAYMENT_HEADER, *lines)
+    session = "S,G,2026-03-01 09:00:00,2026-03-01T10:30:00"
+    write_lines(tmp_path / "raw" / "agent_sessions.csv", "session_id,agent_id,login_at,logout_at", session)
+    stage_files(spark, str(tmp_path / "raw"), str(tmp_path), ["payments", "agent_sessions"])
+    staged = spark.read.parquet(f"{tmp_path}/payments.parquet")
+    failed = [dict(text) for _, text in values(staged, "load_seq", "failed_text")]
+    assert failed == [{"event_at": fields[0][0]}, {"event_at": fields[1][0]}, {"amount": "0.004"}, {}]
+    assert values(agent_session_hours(spark, str(tmp_path)), "session_hours") == [(1.5,)]
+
+
 def test_a_strict_read_refuses_a_value_of_the_wrong_type(spark, tmp_path):
     path = write_lines(tmp_path / "payments.csv", PAYMENT_HEADER, "P,,,,,plenty,,,")
     with pytest.raises(Exception, match="amount is not a valid decimal"):
@@ -91,19 +131,37 @@ def test_staging_refuses_a_wrong_header_in_any_part_and_keeps_the_old_table(spar
     assert file_contents(staging) == before
 
 
-def test_the_build_replaces_its_eight_outputs_and_leaves_the_sources(spark, odd_dir, csv_dir, tmp_path):
+def test_the_build_replaces_its_eight_outputs_and_reports_need_no_raw_core_source(spark, odd_dir, csv_dir, tmp_path):
     before = file_contents(csv_dir)
     write_lines(tmp_path / "golden_agents.csv" / "stale.csv", "left by", "an earlier run")
     audit = by_key(build_golden_files(spark, str(csv_dir), str(tmp_path)), "dataset")
     assert file_contents(csv_dir) == before and len(list(tmp_path.glob("*.csv"))) == 8
     rejected = expected("exclusion_log", odd_dir)["dataset"].to_pylist()
     for table in CORE_TABLES:
-        text, _ = read_undeclared(spark, str(tmp_path / f"golden_{table}.csv"))
+        text = CsvSource(spark, str(tmp_path / f"golden_{table}.csv")).text()
         golden = expected(f"golden_{table}", odd_dir)
         assert_same_rows(text.select(*(F.col(name).cast(kind) for name, kind in GOLDEN_SCHEMAS[table].items())), golden)
         assert audit[table]["golden_rows"] == golden.num_rows
         assert audit[table]["exact_duplicate_rows_removed"] == rejected.count(table)
 
+    feeds, layer = tmp_path / "feeds", file_contents(tmp_path)
+    feeds.mkdir()
+    for feed in OTHER_FEEDS:
+        (feeds / f"{feed}.parquet").symlink_to(f"{odd_dir}/{feed}.parquet")
+    dashboard = report_from_golden(spark, str(tmp_path), str(feeds), str(tmp_path / "reports"))
+    assert_same_rows(dashboard, expected("dashboard_from_golden", odd_dir))
+    for name in ("latest_touch_attribution", "account_features", "agent_productivity"):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/reports/{name}.parquet"), expected(name, odd_dir))
+    assert layer.items() <= file_contents(tmp_path).items()
+
+
+def test_reporting_refuses_an_incomplete_golden_layer(spark, odd_dir, tmp_path):
+    for refusal in ("has no golden_borrowers", "lacks the columns name"):
+        with pytest.raises(SourceError, match=refusal):
+            report_from_golden(spark, str(tmp_path), odd_dir, str(tmp_path / "reports"))
+        write_lines(tmp_path / "golden_borrowers.csv", "borrower_id", "B")
+    assert not (tmp_path / "reports").exists()
+
 
 @pytest.mark.parametrize("job", [build_golden_files, investigate])
 def test_a_missing_source_fails_before_anything_is_written(spark, tmp_path, job):
