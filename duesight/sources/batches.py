@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesight.operators.dedup import best_per_key
-from duesight.operators.selection import excluding
+from duesight.operators.selection import excluding, matching
 from duesight.sources.schemas import Schema, ddl
 from duesight.sources.storage import empty_table, exists, glob
 
@@ -62,6 +62,46 @@ class BatchLog:
         return reader.parquet(*(f"{self.path}/batch={number}" for number in numbers)).select(*schema)
 
 
+class TieredLog:
+    """An append-only table of a stream, whose batches count up from 0 and are merged as they pile up.
+
+    Every ``fan_in`` folders of one tier are rewritten as one of the next, in files that each cover a narrow range
+    of ``order``. So a read names a few folders per tier, and a filter on that order skips most of their files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, order: Sequence[str], fan_in: int = 8):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.order = order
+        self.fan_in = fan_in
+
+    def _tier(self, tier: int) -> BatchLog:
+        return BatchLog(self.spark, f"{self.path}_tier{tier}" if tier else self.path, self.schema, self.order[:1])
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Write a batch and the merges that it completes, unless they are stored already; return the batch."""
+        stored = self._tier(0).append(rows.sortWithinPartitions(*self.order), batch)
+        tier, count = 0, batch + 1
+        while count % self.fan_in == 0:
+            merged = self._tier(tier).read_batches(range(count - self.fan_in, count))
+            tier, count = tier + 1, count // self.fan_in
+            self._tier(tier).append(merged.repartitionByRange(*self.order).sortWithinPartitions(*self.order), count - 1)
+        return stored
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of the batches below ``before``, found without listing any folder, or else of all batches."""
+        if before is None:
+            # The last batch is read as it is, since a stop may have left its merges undone.
+            last = self._tier(0).batches()[-1:]
+            return self.read(max(last, default=0)).union(self._tier(0).read_batches(last).drop("batch"))
+        rows, tier = empty_table(self.spark, self.schema), 0
+        while before:
+            rows = rows.union(self._tier(tier).read_batches(range(before - before % self.fan_in, before)).drop("batch"))
+            tier, before = tier + 1, before // self.fan_in
+        return rows
+
+
 class KeyedTable:
     """A table with one row per key, in which a batch stores only the rows it inserts, changes or deletes.
 
@@ -107,5 +147,11 @@ class KeyedTable:
             newest = best_per_key(overlay, self.keys, ["batch"], values)
         return excluding(base, overlay, self.keys).unionByName(self._live(newest))
 
+    def movements(self, batch: int) -> DataFrame:
+        """What a batch did: the rows it wrote with a ``sign`` of 1, and those it replaced or deleted with -1."""
+        changes = self.changes.read_batches([batch])
+        replaced = matching(self.read(before=batch), changes, self.keys, self.keys)
+        return self._live(changes).withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("deleted")).select(*self.schema)

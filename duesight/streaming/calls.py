@@ -1,14 +1,17 @@
 """Streams over arriving calls: removing copies, and watching their quality."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesight.functions.measures import ratio
-from duesight.functions.times import day_of, month_of
+from duesight.functions.times import day_of, moment, month_of
 from duesight.operators.selection import narrowed
 from duesight.operators.skew import join_on_keys, with_membership
 from duesight.plans.quality.checks import EXCEPTION_SCHEMA, as_exceptions
-from duesight.sources.batches import BatchLog, KeyedTable
+from duesight.sources.batches import BatchLog, KeyedTable, TieredLog
 from duesight.sources.schemas import business_columns, business_schema
 from duesight.sources.storage import materialize
 from duesight.sources.tables import Tables
@@ -28,21 +31,26 @@ class CallDeduplicator(StreamJob):
     """Appends each distinct call event once, however late it or a copy of it arrives.
 
     The stored table is the memory of what was seen, so there is no second copy of it in a state store.
-    Copies share their ``event_at``, so a batch is compared only with the months it mentions.
+    Copies share their ``event_at``, so a batch is compared only with the times it spans in each month.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, state_dir: str, **options: int):
         super().__init__(spark, landing_dir, state_dir, **options)
         schema = {**business_schema("calls"), "event_month": "date"}
-        self.events = BatchLog(spark, f"{state_dir}/call_events", schema, partition_by=["event_month"])
+        self.events = TieredLog(spark, f"{state_dir}/call_events", schema, ["event_month", "event_at"])
 
     def stream(self) -> DataFrame:
         return self.feed("calls").select(*business_columns("calls"), month_of("event_at").alias("event_month"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        months = [row["event_month"] for row in rows.select("event_month").distinct().collect()]
-        month = F.col("event_month")
-        seen = self.events.read(before=batch).where(month.isin(months) | (month.isNull() & F.lit(None in months)))
+        spans = rows.groupBy("event_month").agg(F.min("event_at"), F.max("event_at")).collect()
+        mentioned = (
+            F.col("event_month").isNull()
+            if month is None
+            else (F.col("event_month") == month) & F.col("event_at").between(moment(first), moment(last))
+            for month, first, last in spans
+        )
+        seen = self.events.read(before=batch).where(reduce(operator.or_, mentioned, F.lit(False)))
         seen = narrowed(seen, rows, ["call_id", "event_at"])
         self.events.append(join_on_keys(rows.distinct(), seen, rows.columns, "left_anti", null_safe=True), batch)
 

@@ -14,7 +14,7 @@ from duesight.plans.attribution.models import ATTRIBUTION_SCHEMA, attribute_to_l
 from duesight.plans.attribution.timeline import TOUCH_SCHEMA, as_touches
 from duesight.plans.golden.events import PAYMENT_FACTS, payment_rank, scored_payments, valid_recoveries, with_utc_time
 from duesight.policy import ATTRIBUTION_DAYS, CORRECTION_DAYS
-from duesight.sources.batches import BatchLog, KeyedTable
+from duesight.sources.batches import BatchLog, KeyedTable, TieredLog
 from duesight.sources.schemas import MONEY_TOTAL, SCHEMAS, TEXT
 from duesight.sources.storage import materialize
 from duesight.sources.tables import Tables
@@ -102,7 +102,7 @@ class LatestTouchTracker(_PaymentJob):
     def __init__(self, spark: SparkSession, landing_dir: str, state_dir: str, masters: Tables, **options: int):
         super().__init__(spark, landing_dir, state_dir, masters, **options)
         schema = {**SCHEMAS["payments"], **TOUCH_SCHEMA, "kind": TEXT}
-        self.arrivals = BatchLog(spark, f"{state_dir}/arrivals", schema, partition_by=["kind"])
+        self.arrivals = TieredLog(spark, f"{state_dir}/arrivals", schema, ["kind", "touched_at"])
         self.attribution = KeyedTable(spark, f"{state_dir}/attribution", ATTRIBUTION_SCHEMA, ["payment_id"])
 
     def stream(self) -> DataFrame:
