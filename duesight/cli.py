@@ -14,6 +14,7 @@ from duesight.sources.storage import publish
 PARSERS = {
     str: str,
     str | None: str,
+    bool: lambda text: bool(["false", "true"].index(text.lower())),
     int: int,
     float: float,
     date: date.fromisoformat,

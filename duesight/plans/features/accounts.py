@@ -60,6 +60,22 @@ FEATURE_SCHEMA = {
     "successful_recovery": MONEY_TOTAL,
     "days_from_last_interaction_to_payment": "double",
 }
+BORROWER_FEATURE_SCHEMA = {
+    "borrower_id": TEXT,
+    "city": TEXT,
+    "state": TEXT,
+    "borrower_profile_conflict_flag": "boolean",
+    "account_count": "bigint",
+    "outstanding_amount": MONEY_TOTAL,
+    "max_dpd": "int",
+    "call_count": "bigint",
+    "attempt_count": "bigint",
+    "ptps_created": "bigint",
+    "successful_recovery": MONEY_TOTAL,
+    "last_call_at": TIME,
+    "attempts_per_account": "double",
+    "contact_rate": "double",
+}
 
 
 def before(events: DataFrame, time: str, as_of: date) -> DataFrame:
@@ -140,7 +156,7 @@ def build_account_features(raw: Tables, calls: DataFrame, attributed: DataFrame,
 
 
 def build_borrower_features(raw: Tables, as_of: datetime = AS_OF) -> DataFrame:
-    """Account signals summed per golden borrower. Ownership comes from the account master alone."""
+    """The borrower features of a set of raw feeds."""
     recovery = [money_total("amount").alias("successful_recovery")]
     accounts = (
         raw["accounts"]
@@ -149,28 +165,23 @@ def build_borrower_features(raw: Tables, as_of: datetime = AS_OF) -> DataFrame:
         .transform(with_promises, raw["promises_to_pay"], as_of)
         .transform(with_activity, before(recoveries_of(raw), "paid_at", as_of), "account_id", recovery)
     )
+    return roll_up_to_borrowers(canonical_borrowers(raw["borrowers"]), accounts)
+
+
+def roll_up_to_borrowers(borrowers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The signals of ``accounts`` summed per golden borrower. Ownership comes from the account master alone."""
     totals = [
         F.count("*").alias("account_count"),
         *(money_total(name).alias(name) for name in ("outstanding_amount", "successful_recovery")),
         *(F.sum(name).alias(name) for name in ("call_count", "answered_call_count", "attempt_count", "ptps_created")),
     ]
     maxima = [F.max("dpd").alias("max_dpd"), F.max("last_call_at").alias("last_call_at")]
-    return with_activity(canonical_borrowers(raw["borrowers"]), accounts, "borrower_id", totals, *maxima).select(
-        "borrower_id",
-        "city",
-        "state",
-        "borrower_profile_conflict_flag",
-        "account_count",
-        "outstanding_amount",
-        "max_dpd",
-        "call_count",
-        "attempt_count",
-        "ptps_created",
-        "successful_recovery",
-        "last_call_at",
-        ratio("attempt_count", "account_count").alias("attempts_per_account"),
-        ratio("answered_call_count", "call_count").alias("contact_rate"),
-    )
+    rates = {
+        "attempts_per_account": ratio("attempt_count", "account_count"),
+        "contact_rate": ratio("answered_call_count", "call_count"),
+    }
+    summed = with_activity(borrowers, accounts, "borrower_id", totals, *maxima)
+    return summed.withColumns(rates).select(*BORROWER_FEATURE_SCHEMA)
 
 
 def collection_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -42,6 +42,9 @@ SCORING_MONTH = date(2026, 8, 1)
 # Where history is cut when it is replayed as a series of deliveries.
 DELIVERY_CUTS = (date(2026, 7, 1), date(2026, 8, 1))
 
+# The first and last day of the late rows that a rehearsed backfill admits.
+BACKFILL_DAYS = (date(2026, 1, 1), date(2026, 3, 31))
+
 # The targeting investment, in rupees, and the uplift in percent that each scenario assumes.
 CRORE = 10_000_000
 INVESTMENT = 10 * CRORE

@@ -1,5 +1,6 @@
 """Stored state: jobs touch only what is affected, and stopping or repeating them does no harm."""
 
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -9,16 +10,31 @@ import pytest
 
 from duesight.jobs.backfill import DailyStore, backfill_days, build_days
 from duesight.jobs.corrections import RecoveryBook, correct_recovery
-from duesight.jobs.deliveries import incremental_staging, received_before, stage_new_rows, staged_history
-from duesight.jobs.refresh import ProductionState, refresh, refresh_from_folder
-from duesight.jobs.run_log import audited_build, run_audit_log
+from duesight.jobs.deliveries import StagedHistory, incremental_staging, received_before, stage_new_rows
+from duesight.jobs.inbox import receive_feeds
+from duesight.jobs.production_state import ProductionState
+from duesight.jobs.refresh import backfill_all_layers, backfill_set_aside, refresh, refresh_from_folder
+from duesight.jobs.run_log import audited_build, count_records, run_audit_log
 from duesight.jobs.upserts import GoldenStore
-from duesight.sources.batches import KeyedTable
-from duesight.sources.schemas import CORE_TABLES, LOADED_TABLES, SCHEMAS
+from duesight.sources.batches import KeyedTable, TieredLog
+from duesight.sources.csv_files import SourceError
+from duesight.sources.schemas import CORE_TABLES, LOADED_TABLES, SCHEMAS, business_columns
 from duesight.sources.storage import exists, materialize, materialize_all, scratch_scope, shared_root
 from duesight.sources.tables import RawTables
 from tests.odd_feeds import write_odd_feeds
-from tests.support import assert_same_rows, by_key, called, day, expected, file_contents, paid, values, write_feeds
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_key,
+    called,
+    day,
+    expected,
+    file_contents,
+    paid,
+    run_sql,
+    values,
+    write_feeds,
+)
 
 
 def test_a_keyed_table_applies_batches_in_order_across_snapshots(spark, tmp_path):
@@ -44,6 +60,43 @@ def test_a_keyed_table_applies_batches_in_order_across_snapshots(spark, tmp_path
         table.upsert(rows({"c": 0}), 6)
 
 
+def test_a_tiered_log_reads_few_folders_however_many_batches_it_has(spark, tmp_path, stop_once):
+    log = TieredLog(spark, str(tmp_path / "log"), {"parity": "bigint", "id": "bigint"}, ["parity", "id"], fan_in=3)
+    batches = [spark.range(batch, batch + 1, 1, 1).selectExpr("id % 2 AS parity", "id") for batch in range(13)]
+    for batch, rows in enumerate(batches):
+        if batch == 8:
+            stop_once("log_tier2")
+            with pytest.raises(RuntimeError, match="on purpose"):
+                log.append(rows, batch)
+            assert log.read().count() == 9
+        log.append(rows, batch)
+    for before, n_folders in ((2, 2), (9, 1), (13, 3)):
+        assert values(log.read(before), "id") == [(batch,) for batch in range(before)]
+        assert len({path.split("/parity=")[0] for path in log.read(before).inputFiles()}) == n_folders
+
+
+def test_csv_files_without_load_columns_are_staged_exactly_once(spark, tmp_path):
+    folder, state_dir = tmp_path / "raw", str(tmp_path / "state")
+    (folder / "payments.csv").mkdir(parents=True)
+    others = RawTables(spark, write_feeds(tmp_path / "empty"))
+
+    def deliver(name, *payment_ids):
+        lines = [",".join(business_columns("payments")), *(f"{payment_id},,,,,,,," for payment_id in payment_ids)]
+        (folder / "payments.csv" / name).write_text("\n".join(lines))
+        os.utime(folder / "payments.csv" / name, (0, 0))
+        stage_new_rows(spark, {**others, **receive_feeds(spark, str(folder), state_dir)}, state_dir)
+
+    deliver("part-9.csv", "first")
+    deliver("part-10.csv", "second", "third")
+    stored = file_contents(Path(state_dir))
+    with pytest.raises(SourceError, match="has changed"):
+        deliver("part-9.csv", "first", "appended")
+    assert file_contents(Path(state_dir)) == stored
+    deliver("part-9.csv", "first")
+    staged = StagedHistory(spark, state_dir, "payments").read()
+    assert values(staged, "load_seq", "payment_id") == [(1, "first"), (2, "second"), (3, "third")]
+
+
 def test_scratch_goes_to_the_shared_folder_and_only_a_scopes_own_is_released(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
@@ -60,7 +113,7 @@ def test_staging_stopped_before_its_marks_are_stored_doubles_nothing(spark, odd_
         stage_new_rows(spark, received_before(raw, day("2026-05-01")), str(tmp_path))
     for _ in range(2):
         stage_new_rows(spark, raw, str(tmp_path))
-    assert_same_rows(staged_history(spark, str(tmp_path), "payments").read(), raw["payments"])
+    assert_same_rows(StagedHistory(spark, str(tmp_path), "payments").read(), raw["payments"])
 
 
 def test_a_replay_refuses_a_folder_that_is_in_use(spark, odd_dir):
@@ -141,11 +194,26 @@ def test_a_run_id_cannot_name_another_folder(spark, tmp_path):
 
 
 def assert_equals_full_rebuild(spark, state_dir, data_dir):
+    """Every stored table is what its report gives, and the last ledger rows are what counting it anew gives."""
     state = ProductionState(spark, state_dir)
-    for table in CORE_TABLES:
-        assert_same_rows(state.golden.table(table).read().drop("last_delivery"), expected(f"golden_{table}", data_dir))
+    run = state.runs.batches()[-1]
+    ledger = by_key(state.ledger.read_batches([run]), "dataset")
+    tables = {f"golden_{table}": state.golden.table(table) for table in CORE_TABLES} | {
+        "account_features": state.features,
+        "borrower_features": state.borrower_features,
+        "agent_productivity": state.productivity,
+        "volume_checks": state.volumes,
+    }
+    for name, table in tables.items():
+        now, before = (rows.drop("last_delivery").toArrow() for rows in (table.read(), table.read(before=run)))
+        assert_same_rows(now, expected(name, data_dir))
+        exact = [column for column in now.column_names if table.schema[column] != "double"]
+        changed = set(values(now, *exact)) - set(values(before, *exact))
+        assert (ledger[name]["stored_rows"], ledger[name]["changed_rows"]) == (len(now), len(changed))
+    golden = {table: state.golden.table(table).read() for table in CORE_TABLES}
+    for table, counts in by_key(count_records(RawTables(spark, data_dir), golden), "dataset").items():
+        assert all(ledger[f"golden_{table}"][name] == counts[name] for name in counts if name.endswith("_records"))
     assert_same_rows(state.attribution.read(), expected("latest_touch_attribution", data_dir))
-    assert_same_rows(state.features.read(), expected("account_features", data_dir))
     assert_same_rows(state.metrics.read().drop("metric_version"), expected("kpi_table", data_dir))
 
 
@@ -187,6 +255,53 @@ def test_a_late_call_refreshes_one_account_and_the_months_it_can_reach(spark, tm
 
     state = ProductionState(spark, state_dir)
     written = state.runs.read().where("run_number > 1 AND rows_written > 0")
-    wanted = [(2, "account_features", 1), (2, "calls", 1), (2, "metrics", 30)]
+    wanted = [(2, "account_features", 1), (2, "attribution", 2), (2, "calls", 1), (2, "metrics", 30)]
     assert values(written, "run_number", "dataset", "rows_written") == wanted
     assert values(state.exceptions.read_batches([2, 3]), "rule") == [("missing_borrower_id",), ("orphan_call_agent",)]
+    versions = state.ledger.read().where("dataset IN ('golden_calls', 'golden_payments') AND run_number = 3")
+    assert values(versions, "source_version") == [("delivery-000001",), ("delivery-000002",)]
+
+
+def test_a_status_event_and_a_later_as_of_time_leave_earlier_months_and_attribution(spark, tmp_path):
+    feeds = {
+        "accounts": [{"account_id": "A", "opened_at": "2025-01-01"}],
+        "payments": [paid("1", "2026-06-01"), paid("2", "2026-08-02")],
+        "calls": [called("C", "2026-08-01")],
+    }
+    closed = [{"account_id": "A", "status": "CLOSED", "event_at": "2026-07-30"}]
+    state_dir, later = str(tmp_path / "state"), write_feeds(tmp_path / "later", account_status_history=closed, **feeds)
+    refresh_from_folder(spark, write_feeds(tmp_path / "earlier", **feeds), state_dir, as_of=at("2026-08-15"))
+    assert_same_rows(refresh_from_folder(spark, later, state_dir), expected("kpi_table", later))
+    state = ProductionState(spark, state_dir)
+    written = state.runs.read_batches([2]).where("rows_written > 0")
+    assert values(written, "dataset", "rows_written") == [("account_features", 1), ("metrics", 10)]
+    assert values(state.features.read(), "days_since_last_call") == [(31,)]
+
+
+def test_a_missing_feed_is_reported_and_stops_the_refresh(spark, tmp_path):
+    feeds = {table: rows for table, rows in RawTables(spark, write_feeds(tmp_path)).items() if table != "field_visits"}
+    with pytest.raises(SourceError, match="field_visits"):
+        refresh(spark, feeds, str(tmp_path / "state"))
+    report = dict(values(spark.read.parquet(f"{tmp_path}/state/source_availability.parquet"), "dataset", "status"))
+    assert (report["field_visits"], report["calls"]) == ("MISSING", "EMPTY")
+
+
+def test_backfills_restate_a_range_and_then_end_as_a_full_rebuild(spark, odd_dir, tmp_path, stop_once):
+    late = "coalesce(ingestion_at >= date_trunc('month', event_at) + INTERVAL 1 MONTH + INTERVAL 30 DAYS, false)"
+    waiting = f"{late} AND event_at::DATE NOT BETWEEN '2026-01-01' AND '2026-03-31'"
+    state_dir, all_dates = str(tmp_path / "state"), (day("2000-01-01"), day("2099-12-31"))
+    restated = backfill_all_layers(spark, odd_dir, state_dir)
+    for column, left_out in (("value_before", late), ("value", waiting)):
+        folder = write_odd_feeds(tmp_path / column)
+        for table in ("calls", "payments"):
+            pq.write_table(run_sql(f"FROM {table} WHERE NOT ({left_out})", odd_dir), f"{folder}/{table}.parquet")
+        assert_same_rows(restated.selectExpr("month", "metric", f"{column} AS value"), expected("kpi_table", folder))
+
+    stop_once("borrower_features", after_writing=True)
+    with pytest.raises(RuntimeError, match="on purpose"):
+        backfill_set_aside(spark, odd_dir, state_dir, *all_dates)
+    restated = backfill_set_aside(spark, odd_dir, state_dir, *all_dates).toArrow().to_pylist()
+    assert any(row["rows_applied"] and row["value"] != row["value_before"] for row in restated)
+    assert not any(row["rows_waiting"] for row in restated)
+    assert values(ProductionState(spark, state_dir).requests.read(), "backfill_start", "backfill_end")[1] == all_dates
+    assert_equals_full_rebuild(spark, state_dir, odd_dir)
