@@ -57,6 +57,22 @@ class RecoveryBook:
         self.runs.append(self.spark.range(1).select(F.lit(as_of).alias("as_of")), run)
         return rewritten
 
+    def backfill(self, payments: DataFrame, accounts: DataFrame, start: date, end: date) -> DataFrame:
+        """Restate the months that begin from ``start`` through ``end`` with their set-aside rows too; report on all."""
+        run, as_of = self.runs.next_batch(), self.runs.read().agg(F.max("as_of")).first()[0]
+        if as_of is None or self.set_aside.has(run):
+            raise ValueError("A backfill needs a book whose last update has finished")
+        known = payments.where(in_range("ingestion_at", None, as_of))
+        month = month_of("event_at")
+        versions = matching(known, known.where(month.between(start, end)), ["payment_id"], ["load_seq"])
+        final = winning_payments(versions, accounts).groupBy(month.alias("month"))
+        stored = self.months.read().where(F.col("month").between(start, end))
+        restated = stored.drop("corrected").join(final.agg(successful_recovery().alias("corrected")), "month", "left")
+        # The run is recorded first, so that a stop cannot leave its number to an update, which would skip its work.
+        self.runs.append(self.spark.range(1).select(F.lit(as_of).alias("as_of")), run)
+        self.months.upsert(restated.withColumn("corrected", or_zero("corrected")), run)
+        return self.report(known, accounts)
+
     def _figures(self, payments: DataFrame, accounts: DataFrame) -> DataFrame:
         """Every month's recovery as known at its end and at its close, in one pass.
 
@@ -109,6 +125,12 @@ def correct_recovery(spark: SparkSession, data_dir: str, state_dir: str, as_of:
     return book.report(raw["payments"].where(in_range("ingestion_at", None, as_of)), raw["accounts"])
 
 
+def backfill_recovery(spark: SparkSession, data_dir: str, state_dir: str, start: date, end: date) -> DataFrame:
+    """Apply the payments that missed the correction window to a range of the stored months, and report on them."""
+    raw = RawTables(spark, data_dir)
+    return RecoveryBook(spark, state_dir).backfill(raw["payments"], raw["accounts"], start, end)
+
+
 def late_payment_correction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[date] = DELIVERY_CUTS
 ) -> DataFrame:

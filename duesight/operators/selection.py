@@ -23,6 +23,17 @@ def _sift(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(F.broadcast(words), (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits), how)
 
 
+def in_key_range(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is null or lies between the members' least and greatest.
+
+    The bounds reach the Parquet reader, so of a table stored in key order it reads only the pages in that range.
+    """
+    if fits_one_task(rows):
+        return rows
+    low, high = members.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(F.lit(low), F.lit(high)) | F.col(key).isNull())
+
+
 def narrowed(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of the members' keys, and all rows of a few other keys. Use it where those do no harm."""
     return rows if fits_one_task(rows) else _sift(rows, members, keys, "left_semi")

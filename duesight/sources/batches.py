@@ -107,6 +107,7 @@ class KeyedTable:
 
     Reading lays the later batches over the last full snapshot, and only those later rows are ranked.
     A new snapshot is taken every ``snapshot_every`` batches, which keeps that overlay small.
+    Files are in key order, so a filter on a range of keys reads little of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], snapshot_every: int = 20):
@@ -125,9 +126,9 @@ class KeyedTable:
         if deleted_keys is not None:
             deletions = deleted_keys.select(*self.keys).withColumn("deleted", F.lit(True))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        stored = self.changes.append(changes, batch)
+        stored = self.changes.append(changes.sortWithinPartitions(*self.keys), batch)
         if sum(number <= batch for number in {*done, batch}) % self.snapshot_every == 0:
-            self.snapshots.append(self.read(before=batch + 1), batch)
+            self.snapshots.append(self.read(before=batch + 1).sortWithinPartitions(*self.keys), batch)
         return self._live(stored)
 
     def read(self, before: int | None = None) -> DataFrame:

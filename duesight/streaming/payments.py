@@ -8,7 +8,7 @@ from duesight.functions.rules import is_valid_recovery
 from duesight.functions.times import day_of, days
 from duesight.operators.dedup import best_per_key
 from duesight.operators.reshape import labelled, stack
-from duesight.operators.selection import excluding, matching, narrowed
+from duesight.operators.selection import excluding, in_key_range, matching, narrowed
 from duesight.operators.skew import join_on_keys, lookup
 from duesight.plans.attribution.models import ATTRIBUTION_SCHEMA, attribute_to_latest_touch
 from duesight.plans.attribution.timeline import TOUCH_SCHEMA, as_touches
@@ -35,9 +35,13 @@ class _PaymentJob(StreamJob):
         self.accounts = masters["accounts"]
         self.winners = KeyedTable(spark, f"{state_dir}/winning_payments", WINNER_SCHEMA, ["payment_id"])
 
-    def update_winners(self, payments: DataFrame, batch: int) -> DataFrame:
-        """Let new rows challenge the stored winners of their ids, and return those that won."""
-        holders = matching(self.winners.read(before=batch), payments, ["payment_id"], ["load_seq"])
+    def holders(self, payments: DataFrame, batch: int) -> DataFrame:
+        """The stored winners of the new rows' ids."""
+        nearby = in_key_range(self.winners.read(before=batch), payments, "payment_id")
+        return matching(nearby, payments, ["payment_id"], ["load_seq"])
+
+    def update_winners(self, payments: DataFrame, holders: DataFrame, batch: int) -> DataFrame:
+        """Let new rows challenge the holders of their ids, and return those that won."""
         challengers = scored_payments(payments, self.accounts).select(*WINNER_SCHEMA)
         field = stack([holders.withColumn("is_holder", F.lit(True)), challengers])
         best = best_per_key(field, ["payment_id"], [*payment_rank(), "is_holder"], field.columns[1:])
@@ -61,8 +65,9 @@ class DailyRecoveryTracker(_PaymentJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         accepted = flag(F.col("ingestion_at") <= F.col("event_at") + days(CORRECTION_DAYS))
         self.set_aside.append(rows.where(~accepted), batch)
-        won = self.update_winners(rows.where(accepted), batch)
-        displaced = matching(self.winners.read(before=batch), won, ["payment_id"], ["load_seq"])
+        holders = materialize(self.holders(rows.where(accepted), batch))
+        won = self.update_winners(rows.where(accepted), holders, batch)
+        displaced = join_on_keys(holders, won, ["payment_id"], "left_semi", null_safe=True)
         day = day_of("event_at").alias("day")
 
         def counted(winners: DataFrame, sign: int) -> DataFrame:
@@ -112,7 +117,8 @@ class LatestTouchTracker(_PaymentJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         is_touch = F.col("kind") == "touch"
         arrived = self.arrivals.append(rows, batch)
-        won = self.update_winners(arrived.where(~is_touch), batch)
+        payments = arrived.where(~is_touch)
+        won = self.update_winners(payments, self.holders(payments, batch), batch)
         stored = self.attribution.read(before=batch)
         standing = excluding(_within_reach_of(stored, arrived.where(is_touch)), won, ["payment_id"])
         affected = materialize(stack([standing, valid_recoveries(won)]))

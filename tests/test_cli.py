@@ -3,7 +3,7 @@
 import pytest
 
 from duesight.cli import build_parser, main
-from duesight.sources.csv_files import read_undeclared
+from duesight.sources.csv_files import CsvSource
 from tests.support import day, values, write_feeds
 
 
@@ -12,7 +12,7 @@ def test_a_report_takes_its_parameters_and_saves_its_whole_result(spark, tmp_pat
     folder = write_feeds(tmp_path / "raw", promises_to_pay=promises)
     main(["ptp_maturity", folder, "--as-of", "2026-03-01", "--save", str(tmp_path), "--format", "csv", "--show", "1"])
     assert "ptp_count" in capsys.readouterr().out
-    saved, _ = read_undeclared(spark, str(tmp_path / "ptp_maturity.csv"))
+    saved = CsvSource(spark, str(tmp_path / "ptp_maturity.csv")).text()
     assert values(saved, "maturity") == [("MATURE",), ("NOT_DUE",)]
 
 

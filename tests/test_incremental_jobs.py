@@ -7,15 +7,17 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from duesight.jobs.backfill import DailyStore, backfill_days, build_days
-from duesight.jobs.corrections import RecoveryBook, correct_recovery
+from duesight.jobs.corrections import RecoveryBook, backfill_recovery, correct_recovery
 from duesight.jobs.deliveries import StagedHistory, incremental_staging, received_before, stage_new_rows
 from duesight.jobs.inbox import receive_feeds
 from duesight.jobs.production_state import ProductionState
 from duesight.jobs.refresh import backfill_all_layers, backfill_set_aside, refresh, refresh_from_folder
 from duesight.jobs.run_log import audited_build, count_records, run_audit_log
 from duesight.jobs.upserts import GoldenStore
+from duesight.operators.selection import in_key_range
 from duesight.sources.batches import KeyedTable, TieredLog
 from duesight.sources.csv_files import SourceError
 from duesight.sources.schemas import CORE_TABLES, LOADED_TABLES, SCHEMAS, business_columns
@@ -137,6 +139,19 @@ def test_a_payment_merge_writes_only_what_the_delivery_affects(spark, tmp_path):
     assert_same_rows(store.table("payments").read(), expected("golden_payments", folder))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_small_delivery_reads_a_small_share_of_the_staged_history(spark, tmp_path):
+    blank = [F.lit(None).cast(kind).alias(name) for name, kind in SCHEMAS["payments"].items()]
+    shuffled_ids = F.format_string("P%06d", F.col("id") * 7_919 % 400_000)
+    payments = spark.range(0, 400_000, 1, 1).select("id", *blank).withColumn("payment_id", shuffled_ids)
+    store = GoldenStore(spark, str(tmp_path))
+    store.stage("payments", payments, 1)
+    nearby = in_key_range(store.history("payments", 1), payments.where("payment_id LIKE 'P25000_'"), "payment_id")
+    assert len(nearby.collect()) == 10
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_late_payments_correct_open_months_only(spark, tmp_path):
     payments = [
         paid("on time", "2026-01-10", 1, ingestion_at="2026-01-31 23:00"),
@@ -155,6 +170,8 @@ def test_late_payments_correct_open_months_only(spark, tmp_path):
     assert update("2026-04-01") == []
     assert values(book.set_aside.read(), "payment_id") == [("too late",)]
     assert values(correct_recovery(spark, folder, state, day("2026-04-01")))[1][1:] == (1, 11, 10, 100, 1, 1)
+    restated = backfill_recovery(spark, folder, state, day("2026-01-01"), day("2026-01-31"))
+    assert values(restated, "corrected", "left_for_backfill") == [(7, 0), (111, 0)]
 
 
 def test_a_backfill_empties_days_inside_its_range_and_leaves_the_others(spark, tmp_path):

@@ -49,6 +49,14 @@ def run_with_a_stop(odd_dir, stop_once):
     return run
 
 
+@pytest.fixture(params=["small", "as_if_large"])
+def either_size(request):
+    """Run a test on the plans for small input and on those for large input."""
+    if request.param != "small":
+        request.getfixturevalue(request.param)
+
+
+@pytest.mark.usefixtures("either_size")
 def test_each_call_event_is_written_once(spark, odd_dir, folders, run_with_a_stop):
     events = run_with_a_stop(CallDeduplicator(spark, *folders), ["calls"], "call_events")
     assert_same_rows(events, expected("distinct_calls", odd_dir).select(business_columns("calls")))
@@ -81,6 +89,7 @@ def test_faulty_calls_are_counted_and_stored_once(spark, odd_dir, folders, run_w
     assert {load_seq for load_seq, _ in exceptions} == {call["load_seq"] for call in faulty}
 
 
+@pytest.mark.usefixtures("either_size")
 def test_daily_recovery_covers_the_rows_that_came_in_time(spark, odd_dir, tmp_path, folders, run_with_a_stop):
     job = DailyRecoveryTracker(spark, *folders, RawTables(spark, odd_dir))
     daily = run_with_a_stop(job, ["payments"], "winning_payments")
@@ -98,6 +107,7 @@ def test_daily_recovery_covers_the_rows_that_came_in_time(spark, odd_dir, tmp_pa
     assert job.set_aside.read().count() == len(payments) - len(accepted)
 
 
+@pytest.mark.usefixtures("either_size")
 def test_streamed_attribution_ends_as_the_batch_attribution(spark, odd_dir, folders, run_with_a_stop):
     job = LatestTouchTracker(spark, *folders, RawTables(spark, odd_dir))
     attributed = run_with_a_stop(job, ["payments", *TOUCH_FEEDS], "winning_payments")
