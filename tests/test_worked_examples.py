@@ -1,6 +1,7 @@
 """Reports on a made-up portfolio of four accounts, whose figures are worked out by hand.
 
-T1 and T2 get the new strategy on 1 May, C1 and C2 do not. Each owes 1,000. T2 closes in May.
+T1 and T2 get the new strategy on 1 May, C1 and C2 do not. Each owes 1,000. T2 closes in May, which is recorded
+only in June. June has one failed payment. Both promises are of 600.
 
 | Account | April                        | May                                                        |
 | T1      | pays 100                     | answered call, promise kept, pays 500, complains of a call |
@@ -30,13 +31,15 @@ def report(spark, tmp_path_factory):
     def call(account, time, status):
         return called(f"{account} {time}", time, account_id=account, call_status=status, agent_id="G", vendor_id="V")
 
+    promise = {"created_at": "2026-05-03 10:05", "promised_date": "2026-05-10", "promised_amount": 600}
+    closure = {"account_id": "T2", "status": "CLOSED", "event_at": "2026-05-20", "recorded_at": "2026-06-05"}
     folder = write_feeds(
         tmp_path_factory.mktemp("worked"),
         **PILOT,
         borrowers=[{"borrower_id": "T", "state": "North"}, {"borrower_id": "C", "state": "South"}],
         agents=[{"agent_id": "G", "joined_at": "2026-01-31"}],
         agent_sessions=[{"agent_id": "G", "login_at": "2026-05-03 09:00:00", "logout_at": "2026-05-03 12:00:00"}],
-        account_status_history=[{"account_id": "T2", "status": "CLOSED", "event_at": "2026-05-20"}],
+        account_status_history=[closure],
         calls=[
             call("C1", "2026-04-03", "ANSWERED"),
             call("T1", "2026-05-03 10:00", "ANSWERED"),
@@ -46,14 +49,15 @@ def report(spark, tmp_path_factory):
         call_attempts=[{"account_id": account, "event_at": "2026-05-03"} for account in ("T1", "T2", "C2")],
         message_events=[{"account_id": "C1", "event_at": "2026-05-04", "channel": "SMS"}],
         promises_to_pay=[
-            {"account_id": "T1", "created_at": "2026-05-03", "status": "KEPT"},
-            {"account_id": "C2", "created_at": "2026-05-03", "status": "BROKEN"},
+            {**promise, "account_id": "T1", "status": "KEPT"},
+            {**promise, "account_id": "C2", "status": "BROKEN"},
         ],
         payments=[
             paid("1", "2026-04-05", 100, account_id="T1"),
             paid("2", "2026-04-05", 200, account_id="C1"),
             *[paid("3", "2026-05-05 10:00", 500, account_id="T1")] * 2,
             paid("4", "2026-05-05", 300, account_id="C1"),
+            paid("5", "2026-06-05", payment_status="FAILED"),
         ],
         complaints=[
             *[{"account_id": "T1", "event_at": "2026-06-02 10:00", "channel": "CALL"}] * 2,
@@ -100,6 +104,23 @@ def test_features(report):
     assert values(report("session_call_coverage"), "month", "coverage") == [(APRIL, 0), (MAY, 2 / 3)]
 
 
+def test_funnel_cohort_and_portfolio_movements(report):
+    assert values(report("collection_funnel")) == [(MAY, 4, 3, 1, 1, 1, 1 / 4)]
+    cohort = values(report("cohort_recovery"), "months_on_book", "paying_accounts", "cumulative_per_account")
+    assert cohort == [(1, 2, 300 / 4), (2, 2, 1100 / 4), (3, 0, 1100 / 4)]
+    movements = report("survivorship").where("month = '2026-06-01'")
+    wanted = [("ENTRANT", 0, 0), ("EXIT", 1, 0), ("STAYER", 3, 800)]
+    assert values(movements, "movement", "account_count", "previous_recovery") == wanted
+    assert values(report("eligibility_restatement"))[-1] == (day("2026-06-01"), 4, 3, 1, 0)
+    rolls = report("status_roll_rates").where("month = '2026-05-01'")
+    assert values(rolls, "to_status", "roll_rate") == [(None, 3 / 4), ("CLOSED", 1 / 4)]
+
+
+def test_records_against_what_happened(report):
+    assert values(report("status_reconciliation")) == [(None, None, 3, 3000, False), (None, "CLOSED", 1, 1000, True)]
+    assert values(report("ptp_fulfilment")) == [("BROKEN", "UNPAID", 1, 600), ("KEPT", "PAID_IN_PART", 1, 600)]
+
+
 def test_balance_of_the_arms(report):
     # Prior recovery is 100 and 0 against 200 and 0, with sample variances of 5,000 and 20,000.
     balance = by_key(report("covariate_balance"), "covariate", "level")
