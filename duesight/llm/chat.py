@@ -1,24 +1,28 @@
 """Reply trees as training conversations: one text per chosen path, with the spans that the loss applies to."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from hashlib import sha256
+from itertools import groupby, islice, starmap
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from duesight.functions.measures import or_zero
-from duesight.llm.columns import or_empty, with_fields
+from duesight.llm.columns import or_empty
 from duesight.llm.reply_trees import MESSAGE, best_paths
-from duesight.llm.tokens import sliced_udf
 from duesight.operators.ordered import scan, sum_before
 from duesight.operators.skew import join_on_keys
 from duesight.sources.storage import materialize, releasing_shuffles
 
-_READ_BACK = pa.struct(
-    {"turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})), "loss_text": pa.string()}
-)
+TURNS_PER_PART = 1_000
+
+_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, branch int"
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,10 @@ class ChatTemplate:
         turns = (turn.removesuffix(self.turn_end).partition("\n") for turn in formatted.split(self.turn_start)[1:])
         return [(self.unescape(role), self.unescape(text)) for role, _, text in turns]
 
+    def trained_text(self, formatted: str, loss_spans: Iterable[Mapping[str, int]]) -> str:
+        """All text under the loss spans, unescaped."""
+        return "".join(self.unescape(formatted[span["start"] : span["end"]]) for span in loss_spans)
+
 
 def thread_turns(turns: DataFrame) -> DataFrame:
     """A log of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each reply to the one before.
@@ -82,29 +90,32 @@ def format_reply_trees(
     template: ChatTemplate = ChatTemplate(),
     branches: int = 1,
     trained_roles: Collection[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """One conversation for each of a tree's ``branches`` best root-to-leaf paths, as :func:`best_paths` ranks them.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other columns are
-    ignored. The result has ``conv_id``, ``branch`` (1 is the best), ``path_score``, the ``formatted`` text and
-    ``loss_spans``: the ``start`` and ``end``, in code points from 0, of each text by one of ``trained_roles``.
+    ignored. The result has ``conv_id``, ``branch`` (1 is the best), ``path_score``, ``part``, the ``formatted``
+    text and ``loss_spans``: the ``start`` and ``end``, in code points from 0, of each text by one of
+    ``trained_roles``. A conversation is one row, its ``part`` 0. Only one of over ``turns_per_part`` turns goes on
+    in further parts, which other tasks format, so that no row grows without bound.
 
     A null role or text is empty, and a null id is an id like any other. Of rows that repeat a message's id, the
-    best scored counts. A tree may have any size, but a chosen path becomes one row and must fit in one.
+    best scored counts.
     """
     version = F.struct("score", "parent_id", "role", "text")
     with releasing_shuffles(messages.sparkSession):
         distinct = materialize(messages.groupBy(*MESSAGE).agg(F.max(version).alias("best")).select(*MESSAGE, "best.*"))
         steps = best_paths(distinct, branches)
     role, text = template.escape(or_empty("role"), is_role=True), template.escape(or_empty("text"))
-    path = ["conv_id", "branch", "path_score"]
+    path = ["conv_id", "branch", "path_score", "part"]
     so_far = Window.partitionBy(*path).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
     turns = F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"]
     spans = F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), span)))
     return (
         join_on_keys(steps, distinct, MESSAGE, "inner", null_safe=True)
-        .withColumn("text", text)
+        .withColumns({"text": text, "part": F.floor(F.col("position") / turns_per_part)})
         .withColumn("turn", F.concat(F.lit(template.turn_start), role, F.lit("\n"), "text", F.lit(template.turn_end)))
         .withColumn("end", F.sum(F.length("turn")).over(so_far) - len(template.turn_end))
         .groupBy(*path)
@@ -112,29 +123,32 @@ def format_reply_trees(
     )
 
 
-def read_back(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Add what a trainer would find in ``formatted``: its ``turns``, and the unescaped ``loss_text`` under the spans."""
-
-    def read(formatted: str, spans: list[dict]) -> tuple:
-        trained = (template.unescape(formatted[span["start"] : span["end"]]) for span in spans)
-        return template.parse(formatted), "".join(trained)
-
-    def parse_conversations(formatted: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(read, formatted.to_pylist(), spans.to_pylist()), _READ_BACK)
-
-    parse = sliced_udf(parse_conversations, "turns array<struct<role string, text string>>, loss_text string")
-    return with_fields(conversations, parse("formatted", "loss_spans"))
-
-
 def conversation_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Sizes and SHA-256 digests of what :func:`read_back` finds, for auditing an export against its source."""
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back(conversations, template).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        "branch",
-    )
+    """Read formatted conversations back as a trainer would, and give sizes and SHA-256 digests for an audit.
+
+    ``turns_sha256`` covers each turn's role and text, each followed by a line break, and ``loss_sha256`` the text
+    under the loss spans. A digest is sequential, so a conversation's parts stream through it one at a time.
+    """
+    schema = StructType([conversations.schema.toNullable()["conv_id"], *StructType.fromDDL(_DIGESTS)])
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def digest(conversation: tuple, parts: Iterator[dict]) -> tuple:
+        said, trained, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
+        for formatted, spans in map(itemgetter("formatted", "loss_spans"), parts):
+            turns, loss_text = template.parse(formatted), template.trained_text(formatted, spans)
+            said.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+            trained.update(loss_text.encode())
+            n_turns += len(turns)
+            loss_chars += len(loss_text)
+            formatted_chars += len(formatted)
+        conv_id, branch = conversation
+        return conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars, branch
+
+    def digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in batch.to_pylist())
+        digests = starmap(digest, groupby(parts, itemgetter("conv_id", "branch")))
+        while rows := list(islice(digests, 10_000)):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    in_order = conversations.repartition("conv_id", "branch").sortWithinPartitions("conv_id", "branch", "part")
+    return in_order.mapInArrow(digest_conversations, schema)
