@@ -169,7 +169,8 @@ class _ForestBuilder:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             size = len(text)
             shares = min(self._link_chars, size), min(self._hinted_chars, size)
-            self._add_node(KINDS.index("text"), counts=(size, *shares, self._inline_tags, text[-1] in ".!?。"), text=text)
+            counts = size, *shares, self._inline_tags, text[-1] in ".!?。"
+            self._add_node(KINDS.index("text"), counts=counts, text=text)
         self._pieces.clear()
         self._link_chars = self._hinted_chars = self._inline_tags = 0
 

@@ -38,10 +38,13 @@ def _marked_as_article(forest: Forest) -> np.ndarray:
     """The text blocks that a page with exactly one article marks as its main text."""
     suspects = forest.above(forest.hints & BOILERPLATE_HINTS > 0)
     is_article = (forest.hints & HINTS["article"] > 0) & (suspects == 0)
-    articles = forest.above(is_article)
+    articles, headers = forest.above(is_article), forest.above(forest.hints & HINTS["header"] > 0)
     has_one = np.bincount(forest.page(), is_article & (articles == 1))[forest.page()] == 1
-    is_headline = forest.is_a("headline")[forest.parent] & (suspects <= forest.above(forest.hints & HINTS["header"] > 0))
-    is_plain = (suspects == 0) & (forest.chars > np.maximum(forest.hinted_chars, forest.link_chars))
+    is_headline = forest.is_a("headline")[forest.parent] & (suspects <= headers)
+    # Links in a box of their own lead elsewhere, while a linked paragraph is part of the text.
+    is_link_box = forest.is_a("container") & (2 * forest.below(forest.link_chars) > forest.below(forest.chars))
+    is_boxed = forest.above(is_link_box & (articles[forest.parent] > 0)) > 0
+    is_plain = (suspects == 0) & (forest.chars > forest.hinted_chars) & ~is_boxed
     return forest.is_a("text") & has_one & (articles > 0) & (is_plain | is_headline)
 
 

@@ -100,7 +100,11 @@ class _Layout:
         def short(tag: str) -> str:
             return f"<{tag}>{self.words(self.random.choice([2, 8, 20]), MAIN_LETTER)}{self.maybe(0.3, '.')}</{tag}>"
 
+        def linked(tag: str) -> str:
+            return f'<{tag}>{self.maybe(0.5, self.words(2, MAIN_LETTER))} <a href="#">{short("i")}</a></{tag}>'
+
         others = [
+            lambda: self.random.choice([linked("p"), f"<ul>{short('li')}{linked('li')}{linked('li')}</ul>"]),
             lambda: short("h2"),
             lambda: short("h3"),
             lambda: f"<ul>{self.several(2, 5, lambda: short('li'))}</ul>",

@@ -18,7 +18,9 @@ PAGES = pa.schema({"page_id": pa.int64(), "html": pa.string()})
 TITLE, FIRST, SECOND, THIRD, OTHER = prose(0, 5), *(f"{prose(seed, 45)}." for seed in range(1, 5))
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a></li>' for n in range(6)) + "</ul>"
 BODY = f"<p>{FIRST}</p><h2>Part two</h2><p>{SECOND}</p><ul><li>One point<li>Another</ul><p>Yes.</p><p>{THIRD}</p>"
+BODY += '<p><a href="/report">The full report</a></p><blockquote>Quoted words.</blockquote>'
 MAIN_TEXT = "\n".join([TITLE, FIRST, "Part two", SECOND, "One point", "Another", "Yes.", THIRD])
+MAIN_TEXT += "\nThe full report\nQuoted words."
 HAND_WRITTEN = [
     f"""<header><h1><a href="/">Site</a></h1><nav>{LINKS}</nav></header><div class="cookie-bar">{OTHER}</div>
     <main><article><header><h1>{TITLE}</h1></header>{BODY}<aside>{OTHER}</aside><footer>Filed here</footer></article>
@@ -41,7 +43,8 @@ def model(spark):
 
 
 def extracted(spark, model, pages):
-    return [text for _, text in values(extract_main_text(table(spark, enumerate(pages), PAGES), model), "page_id", "text")]
+    found = extract_main_text(table(spark, enumerate(pages), PAGES), model)
+    return [text for _, text in values(found, "page_id", "text")]
 
 
 def blocks(page):
