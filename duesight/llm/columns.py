@@ -52,7 +52,9 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({name: F.col(held)[name] for name in rows.schema[held].dataType.names}).drop(held)
 
 
-def with_entry(rows: DataFrame, key: str, table: DataFrame, spread_by: str, use: Callable[[Column], Column]) -> DataFrame:
+def with_entry(
+    rows: DataFrame, key: str, table: DataFrame, spread_by: str, use: Callable[[Column], Column]
+) -> DataFrame:
     """Add the fields of ``use(entry)``, where the entry is the row of ``table`` whose first column equals ``key``.
 
     Null is a key like any other, and the entry is null where there is no such row. Hot keys are salted.

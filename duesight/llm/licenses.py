@@ -41,7 +41,8 @@ def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates with their bigrams, made by the same expressions as those of the documents."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates exceed {MAX_TEMPLATE_CHARS} characters; scan with part of them at a time")
-    rows = constant([found._asdict() for found in templates], "array<struct<license string, category string, text string>>")
+    listed = [template._asdict() for template in templates]
+    rows = constant(listed, "array<struct<license string, category string, text string>>")
     bigrams = bind(normalised_words(F.col("text")), _bigrams).alias("bigrams")
     table = spark.range(0, 1, 1, 1).select(F.inline(rows)).select("license", "category", bigrams)
     return [row.asDict() for row in table.collect() if row.bigrams]

@@ -74,7 +74,7 @@ def mix_sources(
     key: str = "doc_id",
     source: str = "source",
 ) -> DataFrame:
-    """Add to every row its ``size``, its source's ``source_size`` and ``target``, the words ``taken`` and ``copies``.
+    """Add each row's ``size``, its source's ``source_size`` and ``target``, its ``copies`` and the words ``taken``.
 
     The sources share ``scale`` times the size of all documents by ``weights``, a table of ``source`` and ``weight``,
     and none gets over ``max_epochs`` times its own size. Documents are taken whole, so a source's words come within
@@ -100,10 +100,10 @@ def mix_sources(
     def share(found: Column) -> Column:
         copies = found["epochs"] + flag(draw <= found["cutoff"]).cast("long")
         figures = (found[name].alias(name) for name in ("source_size", "target"))
-        return F.struct(size.alias("size"), *figures, F.lit(0).alias("taken"), copies.alias("copies"))
+        return F.struct(size.alias("size"), *figures, copies.alias("copies"))
 
-    amounts = {"taken": F.col("copies") * F.col("size"), "copies": F.when(F.col("size") > 0, F.col("copies")).otherwise(0)}
-    return with_entry(docs, source, plan, key, share).withColumns(amounts)
+    copies = F.when(F.col("size") > 0, F.col("copies")).otherwise(0)
+    return with_entry(docs, source, plan, key, share).withColumns({"taken": copies * F.col("size"), "copies": copies})
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH parts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS w,
         len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(w) - 1)) AS start, unnest([w[i:i + 2] FOR i IN range(1, len(w) - 1)]) AS phrase

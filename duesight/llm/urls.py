@@ -65,8 +65,8 @@ def _baskets(examples: DataFrame, needed: float) -> DataFrame:
 
     Otherwise a site whose URLs share thirty tokens would make 2**30 combinations that all say the same.
     """
-    occurrences = examples.select(F.xxhash64("url", "blocked").alias("example"), "blocked", F.explode("tokens"))
-    occurrences = occurrences.withColumnRenamed("col", "token")
+    example = F.xxhash64("url", "blocked").alias("example")
+    occurrences = examples.select(example, "blocked", F.explode("tokens").alias("token"))
     standing = (
         occurrences.groupBy("token")
         .agg(F.count_if("blocked").alias("support"), F.bit_xor("example").alias("company"))
@@ -118,7 +118,8 @@ def _site_rule_hits(urls: DataFrame, site_rules: Sequence[SiteRule]) -> DataFram
     """Each URL with every site rule that fits it, as a struct ``listed`` that is greatest for the rule that wins."""
     if unknown := {rule.verdict for rule in site_rules} - {ALLOW, BLOCK}:
         raise ValueError(f"A site rule's verdict is {ALLOW} or {BLOCK}, not {', '.join(sorted(unknown))}")
-    literal = constant([rule._asdict() for rule in site_rules], "array<struct<verdict string, host string, path string>>")
+    listed = [rule._asdict() for rule in site_rules]
+    literal = constant(listed, "array<struct<verdict string, host string, path string>>")
     rules = urls.sparkSession.range(1).select(F.inline(literal))
     depth = max((rule.host.count(".") + 1 for rule in site_rules), default=1)
 
@@ -129,8 +130,8 @@ def _site_rule_hits(urls: DataFrame, site_rules: Sequence[SiteRule]) -> DataFram
     hosts = urls.withColumn("host", F.explode(bind(F.split(url_host("url"), r"\."), domains)))
     fitting = hosts.join(rules, "host").where(url_path("url").startswith(F.col("path")))
     name = F.concat("host", "path")
-    listed = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"))
-    return fitting.select("url", listed.alias("listed"))
+    ranked = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"))
+    return fitting.select("url", ranked.alias("listed"))
 
 
 def judge_urls(

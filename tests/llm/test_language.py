@@ -20,7 +20,8 @@ def model(spark):
 
 def test_held_out_documents_are_identified(spark):
     data_dir = sample_dir("sf0.001")
-    held_out = document_languages(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "documents"), "doc_id")
+    docs = read_table(spark, data_dir, "documents")
+    held_out = document_languages(spark, data_dir).where("held_out").join(docs, "doc_id")
     count, accuracy = held_out.agg(F.count("*"), F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()
     assert count > 20 and accuracy > 0.97
 
@@ -45,7 +46,7 @@ def test_the_score_is_the_naive_bayes_posterior(spark):
 
 def test_odd_rows(spark, model):
     mostly_later = prose(1, 2_000, "aa") + " " + prose(2, 100_000, "cc")
-    rows = [(0, None), (1, ""), (2, "12 + 3 = 😀"), (3, mostly_later), (None, prose(7, 9, "bb")), (None, prose(7, 9, "bb"))]
+    rows = [(0, None), (1, ""), (2, "12 + 3 = 😀"), (3, mostly_later), *[(None, prose(7, 9, "bb"))] * 2]
     docs = with_clashing_columns(table(spark, rows))
     predicted = identify_language(docs, model)
     assert model.languages == ("aa", "bb", "cc")

@@ -61,7 +61,8 @@ def test_probabilities_add_up_to_one(fitted):
 def test_weights_come_close_to_the_best_for_held_out_texts(fitted):
     corpus, weights = fitted
     others = (TRAINING[:number] + TRAINING[number + 1 :] for number in range(len(TRAINING)))
-    events = [found for text, rest in zip(TRAINING, others) for found in components(text, rest, corpus.training.vocabulary)]
+    vocabulary = corpus.training.vocabulary
+    events = [found for text, rest in zip(TRAINING, others) for found in components(text, rest, vocabulary)]
     buckets, estimates = np.array([bucket for bucket, _ in events]), np.array([found for _, found in events]).T
 
     def likelihood(mixture):
@@ -97,5 +98,6 @@ def test_odd_rows(spark):
 
 
 def test_without_training_text(spark):
-    assert values(score_documents(documents(spark, ["a b"]), F.lit(False)), "n_known", "base_score", "score") == [(0, 0, 0)]
+    untrained = score_documents(documents(spark, ["a b"]), F.lit(False))
+    assert values(untrained, "n_known", "base_score", "score") == [(0, 0, 0)]
     assert score_documents(documents(spark, []), F.lit(True)).count() == 0

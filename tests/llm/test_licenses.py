@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from duesight.llm.license_templates import WORDINGS, Template, standard_templates
 from duesight.llm.licenses import scan_licenses
 from duesight.llm.queries import document_licenses, read_table
-from tests.llm.corpus import assert_extras_survive, assert_stays_in_the_jvm, documents, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    assert_extras_survive,
+    assert_stays_in_the_jvm,
+    documents,
+    prose,
+    table,
+    with_clashing_columns,
+)
 from tests.support import sample_dir, values
 
 

@@ -21,7 +21,7 @@ def write_corpus(spark, folder, rows):
 
 def test_each_stage_removes_its_own_cases(spark, tmp_path):
     languages = ["aa", "bb", "aa", None] * 5
-    clean = [(n, prose(n, 200, language or "aa"), language, [None, "web"][n % 2]) for n, language in enumerate(languages)]
+    clean = [(n, prose(n, 200, lang or "aa"), lang, [None, "web"][n % 2]) for n, lang in enumerate(languages)]
     planted = {
         "language_id": [None, "", "1 2 3 " * 40],
         "quality_rules": [prose(40, 10), prose(41).replace(" ", "### ")],

@@ -75,12 +75,14 @@ def test_sample_documents(spark):
 def test_each_rule_rejects_its_kind_of_text_in_any_order(spark):
     docs = documents(spark, [*SPOILED.values(), prose(8), prose(9, language="cc")])
     for cascade in (ALL_RULES, ALL_RULES[::-1]):
-        assert [name for _, name in values(apply_cascade(docs, cascade), "doc_id", "rejected_by")] == [*SPOILED, None, None]
+        blamed = values(apply_cascade(docs, cascade), "doc_id", "rejected_by")
+        assert [name for _, name in blamed] == [*SPOILED, None, None]
 
 
 def test_later_rules_do_not_run_on_rejected_texts(spark):
     failing = Rule("failing", lambda text: F.raise_error(text.value).cast("boolean"))
-    assert values(apply_cascade(documents(spark, ["short"]), [ALL_RULES[0], failing]), "rejected_by") == [("too_short",)]
+    judged = apply_cascade(documents(spark, ["short"]), [ALL_RULES[0], failing])
+    assert values(judged, "rejected_by") == [("too_short",)]
 
 
 def test_rules_are_ordered_by_rejection_per_cost(spark):
