@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from duesight.functions.measures import or_zero
 from duesight.llm.columns import or_empty, reaches_share
 from duesight.llm.suffix_arrays import ABSENT, SuffixArray
-from duesight.llm.tokens import AT_PUNCTUATION, Tokens, run_starts, sliced_udf, tokenize
+from duesight.llm.tokens import AT_PUNCTUATION, Tokens, limit_arrow_batches, run_starts, sliced_udf, tokenize
 from duesight.operators.ordered import scan_in_segments, sum_before
 from duesight.operators.selection import excluding
 from duesight.sources.storage import materialize
@@ -104,6 +104,7 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Tab
 
 def _search_corpus(docs: DataFrame, items: pa.Table, window: int, shard_bytes: int) -> DataFrame:
     """What one block of items finds in each document."""
+    limit_arrow_batches(docs.sparkSession)
     tokenized = items["item_id"].to_pylist(), tuple(tokenize(items["text"], AT_PUNCTUATION))
     block = docs.sparkSession.sparkContext.broadcast(tokenized)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from duesight.functions import spare_name
 from duesight.llm.columns import with_fields
-from duesight.llm.tokens import AT_NON_LETTERS, byte_strings, offsets_of, sliced_udf, slices
+from duesight.llm.tokens import AT_NON_LETTERS, byte_strings, limit_arrow_batches, offsets_of, sliced_udf, slices
 
 UNDETERMINED = "und"
 # Languages times buckets. This bounds the broadcast matrix at 256 MB, and larger models are refused.
@@ -87,6 +87,7 @@ def _bucket_counts(examples: DataFrame, hashing: NgramHashing) -> DataFrame:
             used = np.flatnonzero(dense)
             yield pa.record_batch({"lang": pa.repeat(language, len(used)), "bucket": used, "n": dense[used]})
 
+    limit_arrow_batches(examples.sparkSession)
     partial = examples.mapInArrow(count, "lang string, bucket long, n long")
     return partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
 
@@ -119,6 +120,7 @@ def train_language_id(
 
 
 def _prediction(docs: DataFrame, model: LanguageIdModel, text: str) -> Column:
+    limit_arrow_batches(docs.sparkSession)
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     hashing, log_priors, names = model.hashing, model.log_priors, [*model.languages, UNDETERMINED]
 

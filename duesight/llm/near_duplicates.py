@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from duesight.functions.measures import or_zero
 from duesight.llm.columns import reaches_share
 from duesight.llm.minhash import SIGNATURE_TYPE, MinHash
-from duesight.llm.tokens import sliced_udf
-from duesight.operators.components import connected_components
+from duesight.llm.tokens import limit_arrow_batches, sliced_udf
+from duesight.operators.components import EDGES_PER_CHUNK, connected_components
 from duesight.operators.selection import excluding, matching
 from duesight.operators.skew import HotKeys, find_hot_keys, lookup
 from duesight.sources.storage import materialize, materialize_all, releasing_shuffles
@@ -51,6 +51,11 @@ def _pairs_that_pass(pairs: DataFrame, values: DataFrame, test: Column, hot: Hot
     return with_both.select("doc_id", "leader", test.alias("passes")).where("passes").drop("passes")
 
 
+def _forest(links: DataFrame) -> DataFrame:
+    """The components of stored links. Giving each task a full chunk of them to contract saves most passes."""
+    return connected_components(links.coalesce(links.count() // EDGES_PER_CHUNK + 1))
+
+
 def _with_component(rows: DataFrame, forest: DataFrame) -> DataFrame:
     joined = rows.join(forest.toDF("doc_id", "component"), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
@@ -151,7 +156,7 @@ def _link_forest(docs: DataFrame, sets: DataFrame, minhash: MinHash, block_weigh
         _pairs_that_pass(candidates, sets.select("doc_id", "signature"), screened, hot_leaders),
         matching(docs, involved, ["doc_id"], ["text"]).distinct(),
     )
-    forest = connected_components(_pairs_that_pass(survivors, texts, verified, hot_leaders))
+    forest = _forest(materialize(_pairs_that_pass(survivors, texts, verified, hot_leaders)))
 
     unsettled = materialize(_in_mixed_buckets(_with_component(followers, forest), hot_buckets))
     if unsettled.isEmpty():
@@ -159,7 +164,7 @@ def _link_forest(docs: DataFrame, sets: DataFrame, minhash: MinHash, block_weigh
     hopeful = materialize(_within_reach(unsettled, texts, minhash).select(*_MEMBER))
     tiled = _tiled(_in_mixed_buckets(hopeful, hot_buckets), block_weight)
     further = materialize(_links_in_tiles(tiled, texts, minhash))
-    return forest if further.isEmpty() else connected_components(forest.union(further))
+    return forest if further.isEmpty() else _forest(forest.union(further))
 
 
 def find_near_duplicates(
@@ -177,6 +182,7 @@ def find_near_duplicates(
     get the same result. ``block_weight`` sizes the tasks and does not change the result.
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
+    limit_arrow_batches(docs.sparkSession)
     sketch = sliced_udf(minhash.sketch_texts, "n_shingles long, fingerprint binary, signature binary")("text")
     comparable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     with releasing_shuffles(docs.sparkSession):

@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
+BATCH_BYTES = 8 * 2**20
 # What a text weighs beside its bytes, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 
@@ -83,10 +84,19 @@ def tokenize(texts: pa.Array, folding: bytes = AT_WHITE_SPACE) -> Tokens:
     return Tokens(words.indices.to_numpy(), offsets, words.dictionary)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the size of an Arrow batch to ``BATCH_BYTES``, which changes no result.
+
+    A batch is held several times over outside the executor's heap, and by default a batch of texts may be 64 MB.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole values that exceed ``slice_bytes`` by one value at most."""
-    sizes = pc.binary_length(values).fill_null(0).to_numpy() + _ROW_BYTES
-    starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // slice_bytes))
+    """Cut a batch into runs of whole values that are equally near to ``slice_bytes`` in size."""
+    offsets = offsets_of(pc.binary_length(values).fill_null(0).to_numpy() + _ROW_BYTES)
+    starts = np.flatnonzero(run_starts(offsets[:-1] * round(offsets[-1] / slice_bytes) // offsets[-1]))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(values)]))
 
 
