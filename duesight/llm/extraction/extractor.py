@@ -52,13 +52,16 @@ def _generated_as_main(forest: Forest) -> np.ndarray:
     return np.array([text is not None and MAIN_LETTER in text for text in forest.texts])
 
 
-def _labelled_nodes(pages: DataFrame, main_blocks: Callable[[Forest], np.ndarray]) -> DataFrame:
-    """``features`` and ``label`` of every node with text, on the pages where ``main_blocks`` finds any main text."""
+def _labelled_nodes(pages: DataFrame, main_blocks: Callable[[Forest], np.ndarray], certain: bool) -> DataFrame:
+    """``features`` and ``label`` of every node with text.
+
+    Unless ``main_blocks`` is ``certain``, a page on which it finds no main text is taken to be unlabelled.
+    """
 
     def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, forest in _forests(batches):
             holds_main = forest.below(main_blocks(forest)) > 0
-            usable = holds_main[forest.roots()][forest.page()] & (forest.below(forest.chars) > 0)
+            usable = (certain | holds_main[forest.roots()][forest.page()]) & (forest.below(forest.chars) > 0)
             features = _feature_lists(node_features(forest)[usable])
             yield pa.record_batch({"features": features, "label": holds_main[usable].astype(float)})
 
@@ -88,7 +91,8 @@ def train_extractor(
     in_sample = (F.octet_length("html") <= max_page_bytes) & (draw < 2 * sample_pages / max(pages.count(), 1))
     sample = pages.select(F.col(html).alias("html")).where(in_sample).distinct().orderBy(draw).limit(sample_pages)
     layouts = pages.sparkSession.range(0, generated_pages, 1, 4).mapInArrow(generate, "html string")
-    nodes = _labelled_nodes(sample, _marked_as_article).union(_labelled_nodes(layouts, _generated_as_main))
+    nodes = _labelled_nodes(sample, _marked_as_article, certain=False)
+    nodes = nodes.union(_labelled_nodes(layouts, _generated_as_main, certain=True))
     examples = nodes.select(array_to_vector("features").alias("features"), "label").cache()
     try:
         return GBTClassifier(maxIter=16, maxDepth=7, stepSize=0.4, minInstancesPerNode=5, seed=0).fit(examples)

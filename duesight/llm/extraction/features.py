@@ -59,13 +59,23 @@ def _subtree_features(forest: Forest) -> Features:
     }
 
 
-def _markup_features(forest: Forest) -> Features:
+def _suspects_above(forest: Forest, subtree: Features) -> np.ndarray:
+    """How many of a node and its ancestors are named as boilerplate.
+
+    A wrapper around the headline and more is none whatever it is called, unless it is a header.
+    """
+    wraps_story = subtree["holds_headline"] & (subtree["blocks"] > 1) & (forest.hints & HINTS["header"] == 0)
+    return forest.above((forest.hints & BOILERPLATE_HINTS > 0) & ~wraps_story)
+
+
+def _markup_features(forest: Forest, subtree: Features) -> Features:
     """The element's kind, and the hints in its own and its ancestors' attribute tokens."""
     element = _elements(forest)
     return {
         "is_text": forest.is_a("text"),
         **{f"is_{kind}": forest.is_a(kind)[element] for kind in KINDS[1:]},
         **{f"under_{name}": forest.above(forest.hints & bit > 0) > 0 for name, bit in HINTS.items()},
+        "suspects_above": _suspects_above(forest, subtree),
         "in_quotation": forest.above(forest.is_a("quotation")) > 0,
     }
 
@@ -93,18 +103,20 @@ def _sibling_features(forest: Forest, subtree: Features) -> Features:
 
 def _densest_containers(forest: Forest, subtree: Features, siblings: Features) -> np.ndarray:
     """Per page, the container whose own blocks hold the most prose, weighted by hints and by a headline nearby."""
-    element, has_headline = _elements(forest), subtree["holds_headline"]
+    element = _elements(forest)
     holder = np.where(forest.is_a("container")[element], element, forest.parent[element])
     own = np.bincount(holder, forest.chars - forest.link_chars, len(holder))
     # Containers of one style around single blocks are paragraphs in all but name, and count for their parent too.
     is_paragraph = (subtree["blocks"] == 1) & (siblings["look_alike_siblings"] > 1)
     prose = own + np.bincount(forest.parent, own * is_paragraph, len(holder))
-    # A wrapper around the headline is no boilerplate whatever it is called, unless it is a header.
-    suspect = (forest.hints & BOILERPLATE_HINTS > 0) & (~has_headline | (forest.hints & HINTS["header"] > 0))
     hinted = np.minimum(forest.above(forest.hints & CONTENT_HINTS > 0), 2)
     opens_with_headline = np.isin(subtree["blocks_after_headline"], (0, 1, 2))
     score = prose * (1 - subtree["link_block_share"]) * (1 + 2 * hinted) * (1 + 9 * opens_with_headline)
-    score *= 0.001 ** np.minimum(forest.above(suspect), 3)
+    # Notices and footers lie at one end of a page, and an article does not end before its headline.
+    at_one_end = (subtree["position_in_page"] == 0) != (subtree["blocks_to_page_end"] == 0)
+    before_headline = forest.end <= _headlines(forest)[forest.page()]
+    score *= np.where(at_one_end, 0.3, 1) * np.where(before_headline, 0.02, 1)
+    score *= 0.001 ** np.minimum(_suspects_above(forest, subtree), 3)
     return np.lexsort((-score, forest.page()))[forest.roots()]
 
 
@@ -147,5 +159,5 @@ def node_features(forest: Forest) -> np.ndarray:
     """A matrix of nodes by features. A page's rows do not depend on the other pages of the forest."""
     subtree = _subtree_features(forest)
     siblings = _sibling_features(forest, subtree)
-    features = subtree | siblings | _markup_features(forest) | _layout_features(forest, subtree, siblings)
+    features = subtree | siblings | _markup_features(forest, subtree) | _layout_features(forest, subtree, siblings)
     return np.ascontiguousarray(np.array(list(features.values()), np.float32).T)

@@ -151,10 +151,14 @@ class _Layout:
         brand = logo.format(self.words(3)) + self.maybe(0.3, f"<p>{self.words(15)}</p>")
         top = self.random.choice([menu, self.part("header", brand + menu), self.part("header", brand) + menu])
         after = self.maybe(0.25, sidebar()) + extra("form", 0.15) + self.maybe(0.5, self.comments())
-        column = self.maybe(0.2, self.part("menu", self.links())) + extra("advert", 0.25) + self.article() + after
+        # Only where all parts are named can a reader be sure that a page has no article.
+        article = self.maybe(0.8 if self.named_share == 1 else 1, self.article())
+        column = self.maybe(0.2, self.part("menu", self.links())) + extra("advert", 0.25) + article + after
         column = self.maybe(0.4, self.part("content", column)) or self.wrapped(column)
         columns = [self.maybe(0.25, sidebar()), column, self.maybe(0.4, sidebar())]
+        misleading = self.random.choice(["content-sidebar-wrap", "layout-nav-left", "page-ads-enabled", "side-by-side"])
         middle = self.wrapped("".join(columns))
+        middle = self.maybe(0.1, f'<div class="{misleading}">{middle}</div>') or middle
         footer = self.maybe(0.9, self.part("footer", self.maybe(0.5, self.links()) + self.blurb()))
         if self.random.random() < 0.1:
             middle, footer = f"<table><tr><td>{'<td>'.join(columns)}", f"<tr><td>{self.blurb()}</table>"
