@@ -21,7 +21,7 @@ from duesight.plans.quality.profiling import (
     profile_missing_values,
     profile_status_history,
 )
-from duesight.sources.csv_files import CsvSource, SourceError, find_sources, inferred_type, require_sources, with_types
+from duesight.sources.csv_files import CsvSource, SourceError, find_sources, infer_types, require_sources, with_types
 from duesight.sources.schemas import CORE_TABLES, MONEY_TOTAL, SCHEMAS, business_columns, own_id
 from duesight.sources.storage import concurrently, materialize, publish
 from duesight.sources.tables import Tables
@@ -39,14 +39,16 @@ INVESTIGATED_TABLES = (
 def _describe_text(text: DataFrame, header: Sequence[str]) -> DataFrame:
     """Copies are counted on the text, because inferred types would make ``007`` equal to ``7``."""
     text = text.toDF(*(f"field_{number}" for number in range(len(header))))
-    typed = (F.concat(F.lit(f"{name}:"), inferred_type(F.col(field))) for name, field in zip(header, text.columns))
-    figures = count_copies(text, text.columns).agg(
+    figures = infer_types(
+        count_copies(text, text.columns),
+        text.columns,
         total("occurrences").alias("row_count"),
         F.lit(len(header)).alias("column_count"),
         (total("occurrences") - F.count("*")).alias("exact_duplicates"),
-        F.format_string("struct<%s>", F.concat_ws(",", *typed)).alias("inferred_schema"),
     )
-    return materialize(figures)
+    fields = F.zip_with(F.lit(list(header)), "types", lambda name, kind: F.concat_ws(":", name, kind))
+    schema = F.format_string("struct<%s>", F.array_join(fields, ","))
+    return materialize(figures.withColumn("inferred_schema", schema).drop("types"))
 
 
 def _describe_source(spark: SparkSession, path: str) -> DataFrame:

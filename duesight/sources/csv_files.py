@@ -32,6 +32,7 @@ _WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # What a column of an undeclared source may turn out to be, narrowest first.
 _INFERRED_TYPES = ("int", "bigint", "double", "date", TIME, "boolean")
+_COULD_BE_TYPED = r"\A *([\d.+-]|NaN|Infinity|(?i:true|false))"
 # The columns that put records in order, however their files were split.
 _PLACE = ["source_file", "split", "line"]
 
@@ -157,10 +158,20 @@ class CsvSource:
         return rows.select(*SCHEMAS[table], "source_file")
 
 
-def inferred_type(text: Column) -> Column:
-    """Aggregate: the name of the narrowest type that holds every value of a text column exactly."""
-    fits = (F.bool_and(F.when(text != "", parse_as(text, kind).isNotNull())) for kind in _INFERRED_TYPES)
-    return F.coalesce(*map(F.when, fits, _INFERRED_TYPES), F.lit(TEXT))
+def infer_types(text: DataFrame, columns: Sequence[str], *others: Column) -> DataFrame:
+    """One row: ``types``, the narrowest that hold every value of each column exactly, and the aggregates ``others``."""
+
+    def fitting_types(value: Column) -> Column:
+        bits = (parse_as(value, kind).isNotNull().cast("int") * 2**bit for bit, kind in enumerate(_INFERRED_TYPES))
+        return F.when(value.rlike(_COULD_BE_TYPED), sum(bits)).when(value != "", 0)
+
+    def narrowest(fits: Column) -> Column:
+        names = (F.when(fits.bitwiseAND(2**bit) > 0, kind) for bit, kind in enumerate(_INFERRED_TYPES))
+        return F.coalesce(*names, F.lit(TEXT))
+
+    common = F.expr(f"array({', '.join(f'bit_and(fits[{number}])' for number in range(len(columns)))})")
+    tested = text.withColumn("fits", F.transform(F.array(*columns), fitting_types))
+    return tested.agg(F.transform(common, narrowest).alias("types"), *others)
 
 
 def read_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -168,7 +179,7 @@ def read_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
     def with_inferred_types(source: CsvSource) -> DataFrame:
         text = source.text().toDF(*(f"field_{number}" for number in range(len(source.columns))))
-        kinds = text.agg(*(inferred_type(F.col(name)) for name in text.columns)).first()
+        kinds = infer_types(text, text.columns).first()["types"]
         return with_types(text, dict(zip(text.columns, kinds))).toDF(*source.columns)
 
     return {name: with_inferred_types(CsvSource(spark, path)) for name, path in find_sources(spark, folder).items()}
