@@ -11,6 +11,7 @@ from tests.odd_feeds import write_odd_feeds
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
