@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from duesight.functions.measures import flag
 from duesight.llm.ngram_counts import BLOCK_BYTES, Block, NgramCounts, count_ngrams
 from duesight.llm.tokens import scrambled
+from duesight.sources.storage import materialize, releasing_shuffles
 
 # With trigrams, 10**13 tokens can fill some 2.5 million cells of the grid. Each further order would multiply that.
 MAX_ORDER = 3
@@ -57,7 +58,8 @@ def _held_out_tally(corpus: NgramCounts) -> pa.Table:
         return pa.table({"cell": cells, "n": n})
 
     tallies = corpus.map_blocks(tally, "cell long, n long")
-    return tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow().sort_by("cell")
+    with releasing_shuffles(tallies.sparkSession):
+        return materialize(tallies.groupBy("cell").agg(F.sum("n").alias("n"))).toArrow().sort_by("cell")
 
 
 def fit_weights(corpus: NgramCounts) -> np.ndarray:
