@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesight.functions.measures import flag
-from duesight.llm.ngram_counts import BLOCK_BYTES, Block, NgramCounts, count_ngrams
+from duesight.llm.ngram_counts import BLOCK_BYTES, Block, NgramCounts, count_ngrams, ranked
 from duesight.llm.tokens import scrambled
 from duesight.sources.storage import materialize, releasing_shuffles
 
@@ -49,8 +49,8 @@ def _held_out_tally(corpus: NgramCounts) -> pa.Table:
         trains = np.repeat(block.trains, block.lengths)
         text_marks = np.repeat(scrambled(np.arange(len(block.lengths), dtype=np.uint64)), block.lengths)
         for remaining, ngrams in zip(counts, block.ngrams(order)):
-            _, which, own = np.unique((ngrams + text_marks)[trains], return_inverse=True, return_counts=True)
-            remaining[trains] -= own[which]
+            _, which = ranked((ngrams + text_marks)[trains])
+            remaining[trains] -= np.bincount(which)[which]
         other_tokens = training.tokens - np.repeat(block.lengths, block.lengths)
         buckets, estimates = _estimates(block, counts, other_tokens, training.texts - 1)
         steps = [np.where(found > 0, 2 - np.frexp(found * np.sqrt(2))[1], 0) for found in estimates[:, trains]]

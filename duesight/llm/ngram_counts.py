@@ -64,6 +64,23 @@ def unpack_numbers(runs: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return numbers
 
 
+def ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the place of each given hash among them.
+
+    NumPy sorts values far faster than it finds their order. So positions ride in the low bits of the values, and
+    a stable sort, which is quick on nearly sorted input, settles the hashes that differ only in those bits.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    ascending = hashes[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        order = order[np.argsort(ascending, kind="stable")]
+        ascending = hashes[order]
+    is_new, places = run_starts(ascending), np.empty(len(hashes), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ascending[is_new], places
+
+
 class Block(NamedTuple):
     """Whole documents: their keys, whether each is training text, their lengths, and the hashes of all tokens."""
 
@@ -147,7 +164,7 @@ def _answers(blocks: DataFrame, order: int, wave: range, n_shards: int) -> DataF
             )
 
     def answer(asked: pa.Table) -> pa.Table:
-        distinct, which = np.unique(_joined(asked["ngrams"], np.uint64), return_inverse=True)
+        distinct, which = ranked(_joined(asked["ngrams"], np.uint64))
         totals = np.bincount(which, unpack_numbers(asked["counts"])).astype(np.int64)
         counts = pack_numbers(totals[which], offsets_of(pc.binary_length(asked["ngrams"]).to_numpy() // 8))
         # The shard's share of the vocabulary rides on its first answer.
@@ -183,7 +200,7 @@ class NgramCounts:
 
         def with_counts(row: pa.Table, answers: pa.Table) -> pa.Table:
             block = _read_block(row)
-            which = np.unique(block.ngrams(order).ravel(), return_inverse=True)[1]
+            _, which = ranked(block.ngrams(order).ravel())
             return function(block, unpack_numbers(answers.sort_by("shard")["counts"])[which].reshape(order, -1))
 
         return self.blocks.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(with_counts, schema)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from duesight.llm.ngram_counts import pack_numbers, unpack_numbers
+from duesight.llm.ngram_counts import pack_numbers, ranked, unpack_numbers
 from duesight.llm.suffix_arrays import sort_suffixes
 from duesight.llm.tokens import AT_PUNCTUATION, AT_WHITE_SPACE, slices, tokenize
 from tests.llm.corpus import words
@@ -43,3 +43,10 @@ def test_packed_numbers_come_back(numbers):
 def test_suffixes_are_sorted(pattern, repeats, last):
     symbols = pattern * repeats + [last]
     assert sort_suffixes(np.array(symbols)).tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
+
+
+@examples
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_ranked_even_if_they_differ_only_in_low_bits(hashes):
+    distinct, places = ranked(np.array(hashes, np.uint64))
+    assert distinct.tolist() == sorted(set(hashes)) and distinct[places].tolist() == hashes
