@@ -15,7 +15,7 @@ import pytest
 from duesight.catalog import commands
 from tests.support import by_key, called, day, paid, values, write_feeds
 
-APRIL, MAY = day("2026-04-01"), day("2026-05-01")
+APRIL, MAY, JUNE = day("2026-04-01"), day("2026-05-01"), day("2026-06-01")
 ARMS = {"T1": "NEW", "T2": "NEW", "C1": "PREVIOUS", "C2": "PREVIOUS"}
 PILOT = {
     "accounts": [
@@ -91,6 +91,8 @@ def test_dashboard_slices(report):
         (APRIL, "South", 2, 200, 200, 1, 0),
         (MAY, "North", 2, 500, 500, 2, 1),
         (MAY, "South", 2, 300, 300, 1, 0),
+        (JUNE, "North", 1, 0, 0, 0, 0),
+        (JUNE, "South", 2, 0, 0, 0, 0),
     ]
 
 
@@ -111,7 +113,7 @@ def test_funnel_cohort_and_portfolio_movements(report):
     movements = report("survivorship").where("month = '2026-06-01'")
     wanted = [("ENTRANT", 0, 0), ("EXIT", 1, 0), ("STAYER", 3, 800)]
     assert values(movements, "movement", "account_count", "previous_recovery") == wanted
-    assert values(report("eligibility_restatement"))[-1] == (day("2026-06-01"), 4, 3, 1, 0)
+    assert values(report("eligibility_restatement"))[-1] == (JUNE, 4, 3, 1, 0)
     rolls = report("status_roll_rates").where("month = '2026-05-01'")
     assert values(rolls, "to_status", "roll_rate") == [(None, 3 / 4), ("CLOSED", 1 / 4)]
 
