@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesight.plans.golden.audit import audit_cleaning, canonical_tables, compare_raw_with_golden, list_rejections
-from duesight.sources.csv_files import load_sources, write_csv
+from duesight.sources.csv_files import load_sources, save_csv, write_csv
 from duesight.sources.schemas import CORE_TABLES
 from duesight.sources.storage import concurrently, materialize_all
 
@@ -25,8 +25,8 @@ def build_golden_files(spark: SparkSession, raw_dir: str, output_dir: str) -> Da
     outputs = {
         **{f"golden_{table}": rows for table, rows in golden.items()},
         "data_quality_exclusions": exclusions,
-        "data_quality_audit": audit_cleaning(raw, golden, rejected),
         "cleaning_impact": compare_raw_with_golden(raw, golden),
     }
-    writes = {name: partial(write_csv, rows, f"{output_dir}/{name}.csv") for name, rows in outputs.items()}
-    return concurrently(spark, writes)["data_quality_audit"]
+    writes = {name: partial(save_csv, rows, f"{output_dir}/{name}.csv") for name, rows in outputs.items()}
+    audit = partial(write_csv, audit_cleaning(raw, golden, rejected), f"{output_dir}/data_quality_audit.csv")
+    return concurrently(spark, {**writes, "audit": audit})["audit"]

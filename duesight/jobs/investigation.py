@@ -22,7 +22,7 @@ from duesight.plans.quality.profiling import (
     profile_status_history,
 )
 from duesight.sources.csv_files import CsvSource, SourceError, find_sources, infer_types, require_sources, with_types
-from duesight.sources.schemas import CORE_TABLES, MONEY_TOTAL, SCHEMAS, business_columns, own_id
+from duesight.sources.schemas import CORE_TABLES, MONEY_TOTAL, SCHEMAS, TEXT, business_columns, own_id
 from duesight.sources.storage import concurrently, materialize, publish
 from duesight.sources.tables import Tables
 
@@ -124,14 +124,17 @@ def investigate(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame
     Each source is parsed once, into a table that holds its values both typed and as written.
     """
 
-    def load(path: str, table: str) -> DataFrame:
-        source = CsvSource(spark, path)
-        as_written = F.struct(*source.columns).alias("as_written")
-        return materialize(with_types(source.declared_text(table), SCHEMAS[table], as_written))
+    def load(path: str, table: str) -> tuple[DataFrame, DataFrame]:
+        source, schema = CsvSource(spark, path), SCHEMAS[table]
+        converted = [name for name, kind in schema.items() if kind != TEXT]
+        originals = (F.col(name).alias(f"{name}_text") for name in converted)
+        rows = materialize(with_types(source.declared_text(table), schema, *originals))
+        text = rows.select(*(f"{name}_text" if name in converted else name for name in source.columns))
+        return rows.select(*schema), text.toDF(*source.columns)
 
     paths = require_sources(spark, raw_dir, INVESTIGATED_TABLES)
     loaded = concurrently(spark, {table: partial(load, path, table) for table, path in paths.items()})
-    raw = {table: rows.drop("as_written") for table, rows in loaded.items()}
+    raw = {table: typed for table, (typed, _) in loaded.items()}
     reports = {
         "findings": main_findings(raw),
         "key_profile": profile_keys(raw),
@@ -146,8 +149,7 @@ def investigate(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame
     steps = {name: partial(publish, rows, output_dir, name) for name, rows in reports.items()}
     sources = find_sources(spark, raw_dir)
     steps |= {path: partial(_describe_source, spark, path) for path in sources.values()}
-    texts = {paths[table]: rows.select("as_written.*") for table, rows in loaded.items()}
-    steps |= {path: partial(_describe_text, text, text.columns) for path, text in texts.items()}
+    steps |= {paths[table]: partial(_describe_text, text, text.columns) for table, (_, text) in loaded.items()}
     done = concurrently(spark, steps)
     _publish_inventory({name: done[path] for name, path in sources.items()}, output_dir)
     return done["findings"]

@@ -234,8 +234,13 @@ def _strict_cast(name: str, kind: str) -> Column:
     return F.when(text != "", F.coalesce(parse_as(text, kind), refusal))
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Create or replace a folder of headed CSV parts, and return it as stored."""
+def save_csv(rows: DataFrame, path: str) -> None:
+    """Create or replace a folder of headed CSV parts."""
     rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+
+
+def write_csv(rows: DataFrame, path: str) -> DataFrame:
+    """:func:`save_csv`, and return the rows as stored."""
+    save_csv(rows, path)
     stored = _read_fields(rows.sparkSession, [path], len(rows.columns), spans_lines=True)
     return with_types(stored.select("fields.*").toDF(*rows.columns), dict(rows.dtypes))
