@@ -1,6 +1,6 @@
 """Benchmark decontamination with suffix arrays over the training text.
 
-Each task cuts its documents into shards, builds a suffix array per shard, and searches it for the suffixes of the
+Each task cuts its documents into shards, builds a suffix array per shard, and searches it for every suffix of the
 benchmark's items. The benchmark is broadcast in blocks of bounded size, and each block takes one pass over the
 corpus. Only matches are shuffled, never texts, so a passage that a third of the corpus shares is no hot key.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from duesight.functions.measures import or_zero
 from duesight.llm.columns import or_empty, reaches_share
-from duesight.llm.suffix_arrays import ABSENT, SuffixArray
+from duesight.llm.suffix_arrays import SuffixArray
 from duesight.llm.tokens import AT_PUNCTUATION, Tokens, limit_arrow_batches, run_starts, sliced_udf, tokenize
 from duesight.operators.ordered import scan_in_segments, sum_before
 from duesight.operators.selection import excluding
@@ -57,18 +57,16 @@ class _ShardSearch:
         # By item, the ranges of its windows. By position in the shard, the longest match and its test suffix.
         self.windows: dict[int, set[tuple[int, int]]] = defaultdict(set)
         self.match_lengths, self.match_suffixes = np.zeros((2, len(self.index.symbols)), np.int64)
-        self._search(self.index.encode(items), np.repeat(np.arange(len(lengths)), lengths + 1))
-
-    def _search(self, tests: np.ndarray, item_of: np.ndarray) -> None:
-        everywhere, stops, needed = np.arange(len(tests)), np.flatnonzero(tests == ABSENT), self.widths[item_of]
-        # A suffix that ends, or meets a word which the shard lacks, before a window is full cannot match one.
-        hopeful = everywhere[stops[np.searchsorted(stops, everywhere)] - everywhere >= needed]
-        for depth, suffixes, low, high in self.index.search(tests, hopeful):
-            full = needed[suffixes] == depth
-            for item, first, last in zip(item_of[suffixes[full]], low[full], high[full]):
+        self.item_of = np.repeat(np.arange(len(lengths)), lengths + 1)
+        self._search(self.index.encode(items))
+
+    def _search(self, tests: np.ndarray) -> None:
+        for depth, suffixes, low, high in self.index.search(tests):
+            items = self.item_of[suffixes]
+            full = self.widths[items] == depth
+            for item, first, last in zip(items[full], low[full], high[full]):
                 self.windows[item].add((first, last))
-            long_enough = np.flatnonzero(needed[suffixes] <= depth)
-            distinct = long_enough[np.unique(low[long_enough], return_index=True)[1]]
+            distinct = np.unique(low, return_index=True)[1]
             positions = self.index.positions(low[distinct], high[distinct])
             self.match_lengths[positions] = depth
             self.match_suffixes[positions] = np.repeat(suffixes[distinct], (high - low)[distinct])
@@ -83,13 +81,15 @@ class _ShardSearch:
 
     def longest_matches(self) -> Iterator[tuple[int, int, int, int, int]]:
         """Document, length, start, item and start in the item of each document's first longest match."""
-        positions = np.flatnonzero(self.match_lengths)
-        documents = np.searchsorted(self.index.document_starts, positions, side="right")
-        ranked = np.lexsort((-self.match_lengths[positions], documents))
-        for position in positions[ranked][run_starts(documents[ranked])]:
-            document, start = _located(self.index.document_starts, position)
-            origin = _located(self.item_starts, self.match_suffixes[position])
-            yield document, int(self.match_lengths[position]), start, *origin
+        n, starts = len(self.match_lengths), self.index.document_starts
+        # The least of these keys belongs to the longest match, and of equally long ones to the earliest.
+        best = np.minimum.reduceat(np.arange(n) - self.match_lengths * n, starts) % n
+        documents = np.flatnonzero(self.match_lengths[best])
+        positions = best[documents]
+        lengths, suffixes = self.match_lengths[positions], self.match_suffixes[positions]
+        items = self.item_of[suffixes]
+        columns = documents, lengths, positions - starts[documents], items, suffixes - self.item_starts[items]
+        return zip(*(column.tolist() for column in columns))
 
 
 def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -152,8 +152,8 @@ def find_contamination(
     * ``item_ids``: the items whose windows occur, as sorted strings.
     * ``contaminated``: whether some words are hit, and ``min_hit_share`` of all or more.
     * ``passages``: ``start``, exclusive ``end`` and ``item_id`` of each stretch that one item's windows cover.
-    * ``longest_match``: ``length``, ``start``, ``item_id`` and ``item_start`` of the longest verbatim match that
-      holds a window, the earliest of equally long ones; null if there is none.
+    * ``longest_match``: ``length``, ``start``, ``item_id`` and ``item_start`` of the longest verbatim match, be it
+      shorter than a window, and the earliest of equally long ones; null if no word is shared.
 
     A null text has no words, a null item id is the empty string, and an empty benchmark hits nothing. Repeated
     rows of either table count once, and null is a key like any other. The two sizes do not change the result.

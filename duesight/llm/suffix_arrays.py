@@ -59,8 +59,9 @@ class SuffixArray:
         known = pc.index_in(tests.vocabulary, self.vocabulary).fill_null(ABSENT).to_numpy()
         return np.insert(known[tests.ids], tests.offsets[1:], ABSENT)
 
-    def search(self, tests: np.ndarray, suffixes: np.ndarray) -> Iterator[Ranges]:
-        """Narrow each test suffix's range by binary search, word after word, for as long as any still matches."""
+    def search(self, tests: np.ndarray) -> Iterator[Ranges]:
+        """Narrow every test suffix's range by binary search, word after word, for as long as any still matches."""
+        suffixes = np.arange(len(tests))
         low, high, depth = np.zeros_like(suffixes), np.full_like(suffixes, len(self.order)), 0
         while len(suffixes):
             wanted = tests[suffixes + depth]

@@ -39,10 +39,11 @@ def test_hits_and_longest_matches_of_random_texts(spark, sizes):
             for item_id, item in enumerate(items)
             for start in range(len(text))
             for offset in range(len(item))
-            if (length := len(commonprefix([text[start:], item[offset:]]))) >= min(6, len(item))
+            if (length := len(commonprefix([text[start:], item[offset:]])))
         ]
+        hits = [(length, start, item) for length, start, item in matches if length >= min(6, len(items[int(item)]))]
         row, longest = found[number], found[number]["longest_match"]
-        covered = {(item, at) for length, start, item in matches for at in range(start, start + length)}
+        covered = {(item, at) for length, start, item in hits for at in range(start, start + length)}
         assert {(p["item_id"], at) for p in row["passages"] for at in range(p["start"], p["end"])} == covered
         assert (row["n_words"], row["n_hit"]) == (len(text), len({at for _, at in covered}))
         assert row["item_ids"] == sorted({item for item, _ in covered})
@@ -71,6 +72,14 @@ def test_removal_at_the_exact_share_and_odd_rows(spark):
     assert_extras_survive(kept)
 
 
+def test_a_match_just_short_of_a_window_is_located_but_hits_nothing(spark):
+    item = prose(1, 20).split()
+    docs = documents(spark, [" ".join(["0", *item[3:15], "0"]), "0"])
+    found = by_key(find_contamination(docs, table(spark, [(7, " ".join(item))], ITEMS)), "doc_id")
+    assert found[0]["longest_match"] == {"length": 12, "start": 1, "item_id": "7", "item_start": 3}
+    assert (found[0]["n_hit"], found[0]["contaminated"], found[1]["longest_match"]) == (0, False, None)
+
+
 def test_empty_tables(spark):
     found = find_contamination(documents(spark, ["two words", None]), table(spark, [], ITEMS))
     assert values(found) == [(0, 2, 0, [], False, [], None), (1, 0, 0, [], False, [], None)]
