@@ -3,6 +3,7 @@
 import inspect
 import pkgutil
 from collections.abc import Callable
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +49,18 @@ def stream(
     return running.result()
 
 
+def backfill_daily_recovery(
+    spark: SparkSession, landing_dir: str, state_dir: str, master_dir: str, start: date, end: date
+) -> DataFrame:
+    """Catch up a stopped daily_recovery stream, then admit its too-late payments dated ``start`` through ``end``."""
+    tracker = DailyRecoveryTracker(spark, landing_dir, state_dir, RawTables(spark, master_dir))
+    tracker.catch_up()
+    tracker.request_backfill(start, end)
+    return tracker.catch_up()
+
+
 def commands() -> dict[str, Command]:
-    """The public functions of the plans and jobs that take a session and then a folder, and ``stream``."""
+    """The public functions of the plans and jobs that take a session and then a folder, and those for streams."""
     found: dict[str, Command] = {}
     for package in (plans, jobs):
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -59,4 +70,4 @@ def commands() -> dict[str, Command]:
                 returns_rows = function.__annotations__.get("return") is DataFrame
                 if is_own and returns_rows and first == "spark" and second.endswith("_dir"):
                     found[name] = function
-    return {**found, "stream": stream}
+    return {**found, "stream": stream, "backfill_daily_recovery": backfill_daily_recovery}

@@ -1,5 +1,9 @@
 """Streams over arriving payments: provisional daily recovery, and attribution that revises itself."""
 
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +19,8 @@ from duesight.plans.attribution.timeline import TOUCH_SCHEMA, as_touches
 from duesight.plans.golden.events import PAYMENT_FACTS, payment_rank, scored_payments, valid_recoveries, with_utc_time
 from duesight.policy import ATTRIBUTION_DAYS, CORRECTION_DAYS
 from duesight.sources.batches import BatchLog, KeyedTable, TieredLog
-from duesight.sources.schemas import MONEY_TOTAL, SCHEMAS, TEXT
-from duesight.sources.storage import materialize
+from duesight.sources.schemas import MONEY_TOTAL, SCHEMAS, TEXT, ddl
+from duesight.sources.storage import empty_table, materialize
 from duesight.sources.tables import Tables
 from duesight.streaming.job import StreamJob, add_to_totals
 
@@ -25,6 +29,7 @@ WINNER_SCHEMA = {
     "completeness": "int",
 }
 DAILY_RECOVERY_SCHEMA = {"day": "date", "valid_payments": "bigint", "recovery": MONEY_TOTAL, "too_late_rows": "bigint"}
+BACKFILL_SCHEMA = {"start": "date", "end": "date"}
 
 
 class _PaymentJob(StreamJob):
@@ -51,22 +56,42 @@ class _PaymentJob(StreamJob):
 class DailyRecoveryTracker(_PaymentJob):
     """Keeps daily recovery current. A better version withdraws the earlier one, even from another day.
 
-    Rows that are undated, or arrive after the correction window, are stored apart for a backfill.
+    Rows that are undated, or arrive after the correction window, are stored apart for a backfill. A request for one
+    is a row of the stream, so the checkpoint orders it among the payments and a stop cannot apply it twice.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, state_dir: str, masters: Tables, **options: int):
         super().__init__(spark, landing_dir, state_dir, masters, **options)
         self.daily = KeyedTable(spark, f"{state_dir}/daily_recovery", DAILY_RECOVERY_SCHEMA, ["day"])
         self.set_aside = BatchLog(spark, f"{state_dir}/set_aside_payments", SCHEMAS["payments"])
+        self.admitted = BatchLog(spark, f"{state_dir}/admitted_payments", SCHEMAS["payments"])
+        self.requests = BatchLog(spark, f"{state_dir}/backfill_requests", BACKFILL_SCHEMA)
+
+    def request_backfill(self, start: date, end: date) -> None:
+        """Have the next batch admit the set-aside rows dated ``start`` through ``end``. The job may be running."""
+        request = self.spark.range(0, 1, 1, 1).select(F.lit(start).alias("start"), F.lit(end).alias("end"))
+        self.requests.append(request, self.requests.next_batch())
 
     def stream(self) -> DataFrame:
-        return self.feed("payments")
+        requests = self.spark.readStream.schema(ddl(BACKFILL_SCHEMA)).parquet(f"{self.requests.path}/batch=*")
+        return labelled("kind", {"payment": self.feed("payments"), "request": requests})
+
+    def _admit(self, requests: DataFrame, batch: int) -> DataFrame:
+        """Record and return the rows that still wait on the requested days."""
+        ranges = [day_of("event_at").between(*request) for request in requests.select(*BACKFILL_SCHEMA).collect()]
+        if not ranges:
+            return empty_table(self.spark, self.admitted.schema)
+        due = self.set_aside.read(before=batch + 1).where(reduce(or_, ranges))
+        return self.admitted.append(excluding(due, self.admitted.read(before=batch), ["load_seq"]), batch)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        accepted = flag(F.col("ingestion_at") <= F.col("event_at") + days(CORRECTION_DAYS))
-        self.set_aside.append(rows.where(~accepted), batch)
-        holders = materialize(self.holders(rows.where(accepted), batch))
-        won = self.update_winners(rows.where(accepted), holders, batch)
+        payments, requests = (rows.where(F.col("kind") == kind) for kind in ("payment", "request"))
+        in_time = flag(F.col("ingestion_at") <= F.col("event_at") + days(CORRECTION_DAYS))
+        self.set_aside.append(payments.where(~in_time), batch)
+        admitted = self._admit(requests, batch)
+        accepted = payments.where(in_time).select(*admitted.columns).union(admitted)
+        holders = materialize(self.holders(accepted, batch))
+        won = self.update_winners(accepted, holders, batch)
         displaced = join_on_keys(holders, won, ["payment_id"], "left_semi", null_safe=True)
         day = day_of("event_at").alias("day")
 
@@ -74,8 +99,9 @@ class DailyRecoveryTracker(_PaymentJob):
             figures = [F.lit(sign).alias("valid_payments"), (F.col("amount") * sign).alias("recovery")]
             return winners.where(is_valid_recovery()).select(day, *figures)
 
-        arrivals = rows.where(F.col("event_at").isNotNull()).select(day, (~accepted).cast("int").alias("too_late_rows"))
-        add_to_totals(self.daily, stack([counted(won, 1), counted(displaced, -1), arrivals]), batch)
+        arrivals = payments.select(day, (~in_time).cast("int").alias("too_late_rows")).where(F.col("day").isNotNull())
+        settled = admitted.select(day, F.lit(-1).alias("too_late_rows"))
+        add_to_totals(self.daily, stack([counted(won, 1), counted(displaced, -1), arrivals, settled]), batch)
 
     def result(self) -> DataFrame:
         return self.daily.read()

@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from duesight.catalog import backfill_daily_recovery
 from duesight.sources.schemas import business_columns
 from duesight.sources.tables import RawTables
 from duesight.streaming.calls import CallDeduplicator, CallQualityMonitor
 from duesight.streaming.payments import DailyRecoveryTracker, LatestTouchTracker
 from duesight.streaming.status import AccountStatusTracker
-from tests.support import assert_same_rows, called, expected, feed, paid, values, write_feeds
+from tests.support import assert_same_rows, called, day, expected, feed, paid, values, write_feeds
 
 TOUCH_FEEDS = ("calls", "message_events", "field_visits")
 
@@ -49,13 +50,6 @@ def run_with_a_stop(odd_dir, stop_once):
     return run
 
 
-@pytest.fixture(params=["small", "as_if_large"])
-def either_size(request):
-    """Run a test on the plans for small input and on those for large input."""
-    if request.param != "small":
-        request.getfixturevalue(request.param)
-
-
 @pytest.mark.usefixtures("either_size")
 def test_each_call_event_is_written_once(spark, odd_dir, folders, run_with_a_stop):
     events = run_with_a_stop(CallDeduplicator(spark, *folders), ["calls"], "call_events")
@@ -82,7 +76,7 @@ def test_faulty_calls_are_counted_and_stored_once(spark, odd_dir, folders, run_w
         or call["agent_id"] not in known_agents
     ]
     rows, faults = (Counter(call["ingestion_at"].date() for call in part) for part in (calls.to_pylist(), faulty))
-    wanted = sorted((day, count, faults[day]) for day, count in rows.items())
+    wanted = sorted((date, count, faults[date]) for date, count in rows.items())
     assert values(daily, "ingestion_day", "row_count", "exception_rows") == wanted
     exceptions = values(job.exceptions.read(), "load_seq", "rule")
     assert len(exceptions) == len(set(exceptions))
@@ -103,10 +97,31 @@ def test_daily_recovery_covers_the_rows_that_came_in_time(spark, odd_dir, tmp_pa
     for paid_at, amount in values(expected("valid_recoveries", in_time), "paid_at", "amount"):
         wanted[paid_at.date()][0] += 1
         wanted[paid_at.date()][1] += amount
-    assert {day: figures for day, *figures in values(daily)} == wanted
+    assert {date: figures for date, *figures in values(daily)} == wanted
     assert job.set_aside.read().count() == len(payments) - len(accepted)
 
 
+def test_a_backfill_admits_the_too_late_payments_of_its_days_once(spark, odd_dir, folders, stop_once):
+    job = DailyRecoveryTracker(spark, *folders, RawTables(spark, odd_dir))
+    first, second, third = map(day, ("2026-01-10", "2026-01-20", "2026-02-10"))
+    payments = [
+        paid("moved", "2026-01-10", 1, ingestion_at="2026-01-10"),
+        *[paid("moved", "2026-01-20", 10, ingestion_at="2026-06-01")] * 2,
+        paid("outside", "2026-02-10", 100, ingestion_at="2026-06-01"),
+        paid("undated", None, 1000),
+    ]
+    land(job, "payments", feed("payments", payments))
+    assert values(job.catch_up()) == [(first, 1, 1, 0), (second, 0, 0, 2), (third, 0, 0, 1)]
+
+    job.request_backfill(second, second)
+    stop_once("admitted_payments", after_writing=True)
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        job.catch_up()
+    assert values(job.catch_up()) == [(first, 0, 0, 0), (second, 1, 10, 0), (third, 0, 0, 1)]
+    overlapping = backfill_daily_recovery(spark, *folders, odd_dir, first, third)
+    assert values(overlapping) == [(first, 0, 0, 0), (second, 1, 10, 0), (third, 1, 100, 0)]
+
+
 @pytest.mark.usefixtures("either_size")
 def test_streamed_attribution_ends_as_the_batch_attribution(spark, odd_dir, folders, run_with_a_stop):
     job = LatestTouchTracker(spark, *folders, RawTables(spark, odd_dir))
