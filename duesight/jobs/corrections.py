@@ -5,7 +5,7 @@ later. Rows that arrive after that are set aside for a backfill and never change
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from duesight.functions.measures import flag, money_difference, money_total, or_
 from duesight.functions.rules import is_valid_recovery
 from duesight.functions.times import day_of, in_range, month_of
 from duesight.jobs.deliveries import replay_folder
+from duesight.jobs.upserts import versions_of
 from duesight.operators.reshape import side_by_side
-from duesight.operators.selection import matching
 from duesight.plans.golden.audit import successful_recovery
 from duesight.plans.golden.events import payment_rank, scored_payments, winning_payments
 from duesight.policy import CORRECTION_DAYS, DELIVERY_CUTS
@@ -34,24 +34,28 @@ class RecoveryBook:
         self.months = KeyedTable(spark, f"{state_dir}/monthly_recovery", MONTHLY_SCHEMA, ["month"])
         self.set_aside = BatchLog(spark, f"{state_dir}/too_late_payments", SCHEMAS["payments"])
         self.runs = BatchLog(spark, f"{state_dir}/correction_runs", {"as_of": "date"})
+        self._window = timedelta(correction_days)
         self._end = F.add_months("month", 1)
         self._close = F.date_add(self._end, correction_days)
 
     def update(self, payments: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
-        """Take in the rows received before ``as_of``, and return the months that were added or rewritten."""
+        """Take in the rows received before ``as_of``, and return the months that were added or rewritten.
+
+        Only ids with a new row or a row in an open month are looked up. Their bounds reach the Parquet reader.
+        """
         run = self.runs.next_batch()
         since = self.runs.read().agg(F.max("as_of")).first()[0]
         if since is not None and as_of < since:
             raise ValueError(f"The book is already updated to {since}, which is after {as_of}")
         known = payments.where(in_range("ingestion_at", None, as_of)).withColumn("month", month_of("event_at"))
         arrived = in_range("ingestion_at", since, None)
-        was_open = F.lit(True) if since is None else self._close > F.lit(since)
+        first_open = None if since is None else (since - self._window).replace(day=1)
         self.set_aside.append(known.where(arrived & (day_of("ingestion_at") >= self._close)), run)
 
         if since is not None:
-            known = matching(known, known.where(was_open | arrived), ["payment_id"], ["load_seq"])
+            known = versions_of(known, known.where(in_range("event_at", first_open, None) | arrived), "payment_id")
         stored = self.months.read(before=run)
-        closed = stored.where(~was_open).select("month")
+        closed = stored.where(F.col("month") < F.lit(first_open)).select("month")
         figures = self._figures(known, accounts).where(self._end <= F.lit(as_of)).join(closed, "month", "left_anti")
         rewritten = self.months.upsert(figures.subtract(stored), run)
         self.runs.append(self.spark.range(1).select(F.lit(as_of).alias("as_of")), run)
@@ -64,7 +68,7 @@ class RecoveryBook:
             raise ValueError("A backfill needs a book whose last update has finished")
         known = payments.where(in_range("ingestion_at", None, as_of))
         month = month_of("event_at")
-        versions = matching(known, known.where(month.between(start, end)), ["payment_id"], ["load_seq"])
+        versions = versions_of(known, known.where(month.between(start, end)), "payment_id")
         final = winning_payments(versions, accounts).groupBy(month.alias("month"))
         stored = self.months.read().where(F.col("month").between(start, end))
         restated = stored.drop("corrected").join(final.agg(successful_recovery().alias("corrected")), "month", "left")

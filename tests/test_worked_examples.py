@@ -129,6 +129,14 @@ def test_balance_of_the_arms(report):
     assert balance["prior_recovery", None]["smd_before"] == pytest.approx(-50 / 12_500**0.5)
 
 
+def test_the_accounts_that_a_pilot_needs(report):
+    # The controls recover 300 and 0: a mean of 150 and a variance of 45,000. With z = 1.959964 + 0.841621, an
+    # uplift of 4.6% needs 2 * z**2 * 45,000 / 6.9**2 = 14,837.2 accounts, and two per arm detect z * 212.13 / 150.
+    sizes = report("pilot_sample_size").where("scenario = 'Break-even'")
+    found = values(sizes, "accounts_per_arm", "smallest_detectable_pct", "detectable")
+    assert found == [(14_838, pytest.approx(396.2, abs=0.01), False)]
+
+
 def test_complaints(report):
     rates = report("complaint_rate").where("period = 'POST' AND level IN ('ALL', 'VENDOR')")
     assert values(rates, "level", "vendor_id", "touch_count", "complaint_count", "unlinked_complaints") == [
