@@ -17,7 +17,8 @@ from duesight.functions.measures import or_zero
 from duesight.llm.columns import or_empty
 from duesight.llm.reply_trees import MESSAGE, best_paths
 from duesight.operators.ordered import scan, sum_before
-from duesight.operators.skew import join_on_keys
+from duesight.operators.reshape import stack
+from duesight.operators.skew import find_hot_keys, per_key
 from duesight.sources.storage import materialize, releasing_shuffles
 
 TURNS_PER_PART = 1_000
@@ -85,6 +86,32 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     )
 
 
+def _formatted_parts(
+    rows: DataFrame, template: ChatTemplate, trained_roles: Collection[str], turns_per_part: int
+) -> DataFrame:
+    """Format the paths from a table of their steps and their messages, stacked.
+
+    A step takes its text by a window and not by a join, since a window can reuse a partitioning by conversation.
+    """
+    said = {name: F.first(name, ignorenulls=True).over(Window.partitionBy(*MESSAGE)) for name in ("role", "text")}
+    role, text = template.escape(or_empty("role"), is_role=True), template.escape(or_empty("text"))
+    part, parts = F.floor(F.col("position") / turns_per_part), F.ceil(F.col("length") / turns_per_part)
+    path = ["conv_id", "branch", "path_score", "part", "parts"]
+    so_far = Window.partitionBy(*path).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
+    turns = F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"]
+    spans = F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), span)))
+    return (
+        rows.withColumns(said)
+        .where(F.col("position").isNotNull())
+        .withColumns({"text": text, "part": part, "parts": parts})
+        .withColumn("turn", F.concat(F.lit(template.turn_start), role, F.lit("\n"), "text", F.lit(template.turn_end)))
+        .withColumn("end", F.sum(F.length("turn")).over(so_far) - len(template.turn_end))
+        .groupBy(*path)
+        .agg(F.array_join(turns, "").alias("formatted"), spans.alias("loss_spans"))
+    )
+
+
 def format_reply_trees(
     messages: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -95,10 +122,10 @@ def format_reply_trees(
     """One conversation for each of a tree's ``branches`` best root-to-leaf paths, as :func:`best_paths` ranks them.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other columns are
-    ignored. The result has ``conv_id``, ``branch`` (1 is the best), ``path_score``, ``part``, the ``formatted``
-    text and ``loss_spans``: the ``start`` and ``end``, in code points from 0, of each text by one of
-    ``trained_roles``. A conversation is one row, its ``part`` 0. Only one of over ``turns_per_part`` turns goes on
-    in further parts, which other tasks format, so that no row grows without bound.
+    ignored. The result has ``conv_id``, ``branch`` (1 is the best), ``path_score``, ``part``, ``parts``, the
+    ``formatted`` text and ``loss_spans``: the ``start`` and ``end``, in code points from 0, of each text by one of
+    ``trained_roles``. A conversation is one row, ``part`` 0 of 1. Only one of over ``turns_per_part`` turns goes on
+    in further parts, so that no row grows without bound. A tree too large for one task is formatted by many.
 
     A null role or text is empty, and a null id is an id like any other. Of rows that repeat a message's id, the
     best scored counts.
@@ -106,20 +133,12 @@ def format_reply_trees(
     version = F.struct("score", "parent_id", "role", "text")
     with releasing_shuffles(messages.sparkSession):
         distinct = materialize(messages.groupBy(*MESSAGE).agg(F.max(version).alias("best")).select(*MESSAGE, "best.*"))
-        steps = best_paths(distinct, branches)
-    role, text = template.escape(or_empty("role"), is_role=True), template.escape(or_empty("text"))
-    path = ["conv_id", "branch", "path_score", "part"]
-    so_far = Window.partitionBy(*path).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
-    turns = F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"]
-    spans = F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), span)))
-    return (
-        join_on_keys(steps, distinct, MESSAGE, "inner", null_safe=True)
-        .withColumns({"text": text, "part": F.floor(F.col("position") / turns_per_part)})
-        .withColumn("turn", F.concat(F.lit(template.turn_start), role, F.lit("\n"), "text", F.lit(template.turn_end)))
-        .withColumn("end", F.sum(F.length("turn")).over(so_far) - len(template.turn_end))
-        .groupBy(*path)
-        .agg(F.array_join(turns, "").alias("formatted"), spans.alias("loss_spans"))
+        steps = materialize(best_paths(distinct, branches))
+    return per_key(
+        stack([steps, distinct.select(*MESSAGE, "role", "text")]),
+        "conv_id",
+        lambda rows, _: _formatted_parts(rows, template, trained_roles, turns_per_part),
+        find_hot_keys(distinct, ["conv_id"]),
     )
 
 
@@ -128,6 +147,7 @@ def conversation_digests(conversations: DataFrame, template: ChatTemplate = Chat
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line break, and ``loss_sha256`` the text
     under the loss spans. A digest is sequential, so a conversation's parts stream through it one at a time.
+    Only conversations of several parts are shuffled for that.
     """
     schema = StructType([conversations.schema.toNullable()["conv_id"], *StructType.fromDDL(_DIGESTS)])
     row_type = pa.struct(to_arrow_schema(schema))
@@ -150,5 +170,6 @@ def conversation_digests(conversations: DataFrame, template: ChatTemplate = Chat
         while rows := list(islice(digests, 10_000)):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    in_order = conversations.repartition("conv_id", "branch").sortWithinPartitions("conv_id", "branch", "part")
-    return in_order.mapInArrow(digest_conversations, schema)
+    whole, continued = conversations.where(F.col("parts") == 1), conversations.where(F.col("parts") > 1)
+    in_order = continued.repartition("conv_id", "branch").sortWithinPartitions("conv_id", "branch", "part")
+    return stack(rows.mapInArrow(digest_conversations, schema) for rows in (whole, in_order))

@@ -59,7 +59,9 @@ def _ranked_leaves(leaves: DataFrame, tables: dict[int, DataFrame]) -> DataFrame
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The steps of each tree's best paths: ``conv_id``, ``branch``, ``path_score``, ``position`` and ``message_id``.
+    """The steps of each tree's best paths: each path's ``length`` and, for every ``position`` on it, the ``message_id``.
+
+    A path is named by its ``conv_id`` and ``branch``, and carries its ``path_score``.
 
     ``messages`` has one row per ``conv_id`` and ``message_id``, with a ``parent_id`` and a ``score``. A path scores
     the mean of its messages, where null or NaN is 0. Ties go to the longer path, then to the smaller leaf id. A
@@ -74,7 +76,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     chosen = _ranked_leaves(leaves, tables).where(F.col("branch") <= branches)
 
     # Every distance from the leaf is one sum of powers of two, so each ancestor is reached exactly once.
-    path = ["conv_id", "branch", "path_score"]
+    path = ["conv_id", "branch", "path_score", "length"]
     members = chosen.select(*path, (F.col("length") - 1).alias("position"), F.col("leaf_id").alias("at"))
     for steps, jumps in tables.items():
         stay = F.struct("position", "at")

@@ -83,6 +83,16 @@ def test_a_long_conversation_goes_on_in_parts_with_one_digest(spark):
     ]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_conversation_with_a_third_of_all_turns_among_short_ones(spark):
+    lengths = {0: 600} | {conv_id: 1 + conv_id % 3 for conv_id in range(1, 601)}
+    rows = [(conv_id, turn, "user", f"{conv_id}.{turn}") for conv_id, n in lengths.items() for turn in range(n)]
+    digests = conversation_digests(format_reply_trees(thread_turns(table(spark, rows, TURNS)), turns_per_part=2))
+    said = {conv_id: "".join(f"user\n{conv_id}.{turn}\n" for turn in range(n)) for conv_id, n in lengths.items()}
+    wanted = [(conv_id, n, sha256(said[conv_id].encode()).hexdigest()) for conv_id, n in lengths.items()]
+    assert values(digests, "conv_id", "n_turns", "turns_sha256") == wanted
+
+
 def test_another_template(spark):
     turns = table(spark, [(1, 0, "user", "hi"), (1, 1, "assistant", "<|end|>é")], TURNS)
     row = format_reply_trees(thread_turns(turns), ChatTemplate("<|go|>", "<|end|>")).first()
