@@ -60,22 +60,26 @@ def _fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return listed.where(F.forall("items", lambda item: F.array_contains("tokens", item)))
 
 
-def _baskets(examples: DataFrame, needed: float) -> DataFrame:
-    """The blocked URLs' frequent tokens. Of tokens that always occur together, one stands for all.
+def _baskets(examples: DataFrame, needed: float, min_confidence: float) -> DataFrame:
+    """The blocked URLs' frequent tokens, without the combinations that could only repeat another rule.
 
-    Otherwise a site whose URLs share thirty tokens would make 2**30 combinations that all say the same.
+    Of tokens that always occur together, one stands for all, and a token that is a confident rule by itself gets a
+    basket of its own. Otherwise URLs stuffed with thirty keywords would make 2**30 combinations that all say the same.
     """
     example = F.xxhash64("url", "blocked").alias("example")
     occurrences = examples.select(example, "blocked", F.explode("tokens").alias("token"))
+    support = F.count_if("blocked")
+    is_rule = reaches_share(support, F.count("*"), min_confidence)
     standing = (
         occurrences.groupBy("token")
-        .agg(F.count_if("blocked").alias("support"), F.bit_xor("example").alias("company"))
+        .agg(support.alias("support"), is_rule.alias("is_rule"), F.bit_xor("example").alias("company"))
         .where(F.col("support") >= needed)
-        .groupBy("company")
+        .groupBy("company", "is_rule")
         .agg(F.min("token").alias("token"))
     )
-    frequent = lookup(occurrences.where("blocked"), standing, ["token"], ["example"], "left_semi")
-    return frequent.groupBy("example").agg(F.collect_set("token").alias("items"))
+    frequent = lookup(occurrences.where("blocked"), standing, ["token"], ["example"], "inner")
+    alone = F.when(F.col("is_rule"), F.col("token"))
+    return frequent.groupBy("example", alone).agg(F.collect_set("token").alias("items")).select("items")
 
 
 def mine_block_rules(
@@ -96,7 +100,7 @@ def mine_block_rules(
     distinct = labelled.select(F.col(url).alias("url"), F.col(label).cast("boolean").alias("blocked")).distinct()
     examples = materialize(distinct.dropna().withColumn("tokens", url_tokens("url")))
     needed = max(min_urls, min_support * examples.where("blocked").count(), 1)
-    baskets = materialize(_baskets(examples, needed))
+    baskets = materialize(_baskets(examples, needed, min_confidence))
     # Half a basket less, so that rounding cannot lose a combination with exactly the support needed.
     share = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
     frequent = FPGrowth(minSupport=share).fit(baskets).freqItemsets.where(F.col("freq") >= needed)

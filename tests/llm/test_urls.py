@@ -1,5 +1,6 @@
 """URL filtering. All addresses are made up for the tests."""
 
+import random
 import string
 from itertools import combinations
 
@@ -78,6 +79,13 @@ def test_tokens_that_always_occur_together_do_not_multiply_rules(spark):
     assert mine_block_rules(table(spark, rows, LABELLED)).count() == 1
 
 
+def test_urls_stuffed_with_varying_keywords_give_one_rule_per_keyword(spark):
+    draw, keywords = random.Random(0), [first + second for first in "ab" for second in string.ascii_lowercase]
+    rows = [(f"http://site.test/{'-'.join(draw.sample(keywords, 45))}", True) for _ in range(200)]
+    rows += [(f"http://site.test/news/{number}", False) for number in range(200)]
+    assert values(mine_block_rules(table(spark, rows, LABELLED)), "items") == [([f"path:{k}"],) for k in keywords]
+
+
 def test_empty_tables(spark):
     no_rules = mine_block_rules(table(spark, [], LABELLED))
     repeated = table(spark, [(None, "http://a.test/")] * 2, PAGES)
