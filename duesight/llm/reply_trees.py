@@ -59,9 +59,9 @@ def _ranked_leaves(leaves: DataFrame, tables: dict[int, DataFrame]) -> DataFrame
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The steps of each tree's best paths: each path's ``length`` and, for every ``position`` on it, the ``message_id``.
+    """The steps of each tree's best paths: the ``message_id`` at every ``position``.
 
-    A path is named by its ``conv_id`` and ``branch``, and carries its ``path_score``.
+    A path is named by its ``conv_id`` and ``branch``, and carries its ``path_score`` and ``length``.
 
     ``messages`` has one row per ``conv_id`` and ``message_id``, with a ``parent_id`` and a ``score``. A path scores
     the mean of its messages, where null or NaN is 0. Ties go to the longer path, then to the smaller leaf id. A
