@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesight.operators.dedup import best_per_key
-from duesight.operators.selection import excluding, matching
+from duesight.operators.selection import excluding, in_key_range, matching
 from duesight.sources.schemas import Schema, ddl
 from duesight.sources.storage import empty_table, exists, glob
 
@@ -151,7 +151,8 @@ class KeyedTable:
     def movements(self, batch: int) -> DataFrame:
         """What a batch did: the rows it wrote with a ``sign`` of 1, and those it replaced or deleted with -1."""
         changes = self.changes.read_batches([batch])
-        replaced = matching(self.read(before=batch), changes, self.keys, self.keys)
+        nearby = in_key_range(self.read(before=batch), changes, self.keys[0])
+        replaced = matching(nearby, changes, self.keys, self.keys)
         return self._live(changes).withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
 
     def _live(self, changes: DataFrame) -> DataFrame:

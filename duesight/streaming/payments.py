@@ -110,7 +110,9 @@ class DailyRecoveryTracker(_PaymentJob):
 def _within_reach_of(attributed: DataFrame, touches: DataFrame) -> DataFrame:
     """The attributed payments for which one of the new ``touches`` might take the credit."""
     spans = touches.groupBy("account_id").agg(F.min("touched_at").alias("first"), F.max("touched_at").alias("last"))
-    candidates = lookup(narrowed(attributed, touches, ["account_id"]), spans, ["account_id"], ["payment_id"], "inner")
+    earliest, latest = (touches.agg(bound("touched_at")).scalar() for bound in (F.min, F.max))
+    timely = attributed.where(F.col("paid_at").between(earliest, latest + days(ATTRIBUTION_DAYS)))
+    candidates = lookup(narrowed(timely, touches, ["account_id"]), spans, ["account_id"], ["payment_id"], "inner")
     to_beat = F.coalesce("touched_at", F.col("paid_at") - days(ATTRIBUTION_DAYS))
     return candidates.where((F.col("first") <= F.col("paid_at")) & (F.col("last") >= to_beat)).drop("first", "last")
 
@@ -148,7 +150,8 @@ class LatestTouchTracker(_PaymentJob):
         stored = self.attribution.read(before=batch)
         standing = excluding(_within_reach_of(stored, arrived.where(is_touch)), won, ["payment_id"])
         affected = materialize(stack([standing, valid_recoveries(won)]))
-        withdrawn = matching(stored, won.where(~is_valid_recovery()), ["payment_id"], ["payment_id"])
+        invalid = won.where(~is_valid_recovery())
+        withdrawn = matching(in_key_range(stored, invalid, "payment_id"), invalid, ["payment_id"], ["payment_id"])
         touches = self.arrivals.read(before=batch + 1).where(is_touch).select(*TOUCH_SCHEMA)
         self.attribution.upsert(_changed_attributions(affected, touches), batch, withdrawn)
 
