@@ -1,26 +1,45 @@
 """Picking the rows of some keys out of a much larger table, without shuffling that table.
 
 The keys are summarised in a blocked Bloom filter (Putze, Sanders and Singler, 2007): each sets three bits
-in one of ``FILTER_WORDS`` 64-bit words. That bounds the broadcast however many keys there are. The filter
-may let extra keys through, more so the more it holds, so an exact join on what passes has the last word.
+in one of ``FILTER_WORDS`` 64-bit words. A broadcast row costs far more memory than a word, so the words travel
+in blocks, and a filter takes a few megabytes however many keys there are. It may let extra keys through,
+more so the more it holds, so an exact join on what passes has the last word.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesight.operators.skew import fits_one_task, join_on_keys, lookup
 
-FILTER_WORDS = 2**22
+FILTER_WORDS = 2**19
+_BLOCK_BITS = 4
 
 
-def _sift(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _address(keys: Sequence[str]) -> tuple[Column, Column, Column]:
+    """A key's block, its word in that block, and its bits in that word."""
     hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
+    word = F.expr(f"int({hashed} & {FILTER_WORDS - 1})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52)))
-    words = members.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits), how)
+    return F.shiftright(word, _BLOCK_BITS), word.bitwiseAND(2**_BLOCK_BITS - 1), bits
+
+
+def _filter_of(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    words = ", ".join(f"bit_or(if(word = {word}, bits, 0L))" for word in range(2**_BLOCK_BITS))
+    addresses = members.select(*_address(keys)).toDF("_block", "word", "bits")
+    return addresses.groupBy("_block").agg(F.expr(f"array({words})").alias("_words"))
+
+
+def _probe(keys: Sequence[str]) -> tuple[Column, Column]:
+    """Whether a filter's row is the block of a key, and whether it has that key's bits."""
+    block, word, bits = _address(keys)
+    return block == F.col("_block"), F.get("_words", word).bitwiseAND(bits).eqNullSafe(bits)
+
+
+def _sift(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    is_block, has_bits = _probe(keys)
+    return rows.join(F.broadcast(_filter_of(members, keys)), is_block & has_bits, how)
 
 
 def in_key_range(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
