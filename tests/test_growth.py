@@ -3,10 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
+from duesight.jobs import refresh
 from duesight.operators.selection import narrowed
+from duesight.operators.skew import fits_one_task, with_membership
+from duesight.sources.schemas import SCHEMAS
+from duesight.sources.storage import materialize
 from tests.workload import workload
 
 
+def generated(spark, table, count, **expressions):
+    """A stored feed whose columns are SQL expressions of a row number ``id``; omitted columns are null."""
+    expressions = {"load_seq": "id", "ingestion_at": "'2026-01-01'", **expressions}
+    columns = (f"CAST({expressions.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in SCHEMAS[table].items())
+    return materialize(spark.range(count).selectExpr(*columns))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_filter_of_millions_of_keys_stays_small_and_selective(spark):
     rows, members = spark.range(1_999_000, 2_101_000), spark.range(2_000_000)
@@ -14,3 +25,19 @@ def test_a_filter_of_millions_of_keys_stays_small_and_selective(spark):
     assert workload(spark, lambda: passed).largest_result_bytes < 6_000_000
     assert passed.where(F.col("id") < 2_000_000).count() == 1000
     assert passed.count() < 12_000
+
+
+def test_a_refresh_does_not_broadcast_ids_that_are_small_only_on_disk(spark, tmp_path, monkeypatch):
+    accounts = generated(spark, "accounts", 300_000, account_id="concat('AC', id)")
+    calls = generated(spark, "calls", 10, account_id="concat('AC', id)")
+    settings, measured = spark.conf.getAll, []
+
+    def execute(_):
+        assert fits_one_task(accounts)
+        linked = with_membership(calls, accounts, ["account_id"], "is_known", ["load_seq"])
+        measured.append(workload(spark, lambda: linked))
+
+    monkeypatch.setattr(refresh._Run, "execute", execute)
+    refresh.refresh(spark, {}, str(tmp_path))
+    assert measured[0].largest_result_bytes < 500_000
+    assert spark.conf.getAll == settings
