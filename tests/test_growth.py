@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from duesight.jobs import refresh
 from duesight.operators.selection import narrowed
 from duesight.operators.skew import fits_one_task, with_membership
+from duesight.sources.batches import KeyedTable
 from duesight.sources.schemas import SCHEMAS
 from duesight.sources.storage import materialize
+from tests.support import values
 from tests.workload import workload
 
 
@@ -41,3 +43,16 @@ def test_a_refresh_does_not_broadcast_ids_that_are_small_only_on_disk(spark, tmp
     refresh.refresh(spark, {}, str(tmp_path))
     assert measured[0].largest_result_bytes < 500_000
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_movements_of_a_batch_need_one_filter(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint", "version": "int"}, ["id"])
+    table.upsert(spark.range(100).withColumn("version", F.lit(1)), 1)
+    table.upsert(spark.range(2).withColumn("version", F.lit(2)), 2, spark.range(2, 3))
+    table.upsert(spark.range(1, 4).withColumn("version", F.lit(3)), 3, spark.range(9, 10))
+    moved = table.movements(3)
+    moved.explain()
+    assert capsys.readouterr().out.count("- BroadcastExchange") == 1
+    assert values(moved) == [(1, 2, -1), (1, 3, 1), (2, 3, 1), (3, 1, -1), (3, 3, 1), (9, 1, -1)]
