@@ -31,6 +31,11 @@ def count_copies(rows: DataFrame, columns: Sequence[ColumnOrName]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("occurrences"))
 
 
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that are on several rows, null included. Only that column is shuffled."""
+    return count_copies(rows, [key]).where(F.col("occurrences") > 1).select(key)
+
+
 def with_first_copy(
     rows: DataFrame, columns: Sequence[str], order: str, name: str, among: DataFrame | None = None
 ) -> DataFrame:
@@ -108,10 +113,15 @@ class ReuseCounts:
         counts = {self.rows: F.count("load_seq"), **{name: distinct(column) for name, column in self.distinct.items()}}
         return {name: F.when(has_key, count) for name, count in counts.items()}
 
+    def alone(self) -> dict[str, Column]:
+        """The counts by name, for a row whose key is on no other."""
+        has_key = F.col(self.key).isNotNull()
+        present = {self.rows: has_key, **{name: F.col(column).isNotNull() for name, column in self.distinct.items()}}
+        return {name: F.when(has_key, own.cast("bigint")) for name, own in present.items()}
+
     def attach(self, target: DataFrame, counts: DataFrame, hot: HotKeys) -> DataFrame:
         """Add the counts to ``target``. A key that occurs once has them read off its row; null gets null."""
         has_key = F.col(self.key).isNotNull()
-        alone = {self.rows: has_key, **{name: F.col(column).isNotNull() for name, column in self.distinct.items()}}
         return lookup(target, counts, [self.key], ["load_seq"], hot=hot).withColumns(
-            {name: F.when(has_key, F.coalesce(name, own.cast("bigint"))) for name, own in alone.items()}
+            {name: F.when(has_key, F.coalesce(name, own)) for name, own in self.alone().items()}
         )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesight.operators.skew import fits_one_task, join_on_keys, lookup
+from duesight.sources.storage import materialize, materialize_all
 
 FILTER_WORDS = 2**19
 _BLOCK_BITS = 4
@@ -73,3 +74,20 @@ def excluding(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataF
     if fits_one_task(rows):
         return checked(rows)
     return _sift(rows, members, keys, "left_anti").unionByName(checked(_sift(rows, members, keys, "left_semi")))
+
+
+def set_apart(rows: DataFrame, *members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows`` in two, without a shuffle: rows that match none of the ``members``, and the rest, stored.
+
+    The columns of each of ``members`` are its key, and null is a key. The rest has every row that matches, and
+    may have any others. Work that only the matching rows need can so be spared to most of a table.
+    """
+    if fits_one_task(rows):
+        return rows.limit(0), rows
+    filters = materialize_all(*(_filter_of(keys, keys.columns) for keys in members))
+    marked = rows.withColumn("_apart", F.lit(False))
+    for keys, words in zip(members, filters):
+        is_block, has_bits = _probe(keys.columns)
+        apart = (F.col("_apart") | has_bits).alias("_apart")
+        marked = marked.join(F.broadcast(words), is_block, "left").select(*rows.columns, apart)
+    return marked.where("NOT _apart").drop("_apart"), materialize(marked.where("_apart").drop("_apart"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from duesight.functions.measures import money_difference, money_total, or_zero, percent, total
 from duesight.functions.rules import is_valid_recovery
 from duesight.functions.times import month_of
-from duesight.operators.dedup import count_copies, with_first_copy
+from duesight.operators.dedup import count_copies, repeated_keys, with_first_copy
 from duesight.operators.ordered import with_position
 from duesight.operators.reshape import fan_out, labelled, repeat_rows, side_by_side
+from duesight.operators.selection import narrowed
 from duesight.operators.skew import find_hot_keys, lookup
 from duesight.plans.golden.entities import canonical_accounts, canonical_agents, canonical_borrowers
 from duesight.plans.golden.events import (
@@ -49,24 +50,25 @@ CLEANING_NOTES = {
 
 def canonical_tables(raw: Tables) -> dict[str, DataFrame]:
     """The five golden tables by source name."""
-    return {
-        "borrowers": canonical_borrowers(raw["borrowers"]),
-        "accounts": canonical_accounts(raw["accounts"], raw["borrowers"]),
-        "agents": canonical_agents(raw["agents"]),
-        "calls": canonical_calls(raw["calls"], raw["accounts"]),
-        "payments": canonical_payments(raw["payments"], raw["accounts"]),
+    plans = {
+        "borrowers": partial(canonical_borrowers, raw["borrowers"]),
+        "accounts": partial(canonical_accounts, raw["accounts"], raw["borrowers"]),
+        "agents": partial(canonical_agents, raw["agents"]),
+        "calls": partial(canonical_calls, raw["calls"], raw["accounts"]),
+        "payments": partial(canonical_payments, raw["payments"], raw["accounts"]),
     }
+    return concurrently(raw["accounts"].sparkSession, plans)
 
 
 def _surplus_copies(raw: Tables) -> DataFrame:
     """One row per group of copies: ``dataset, record_id`` and the ``surplus`` beyond the first."""
-    groups = {
-        table: count_copies(raw[table], business_columns(table)).select(
-            F.col(own_id(table)).alias("record_id"), (F.col("occurrences") - 1).alias("surplus")
-        )
-        for table in REJECTION_DETAILS
-    }
-    return labelled("dataset", groups).where(F.col("surplus") > 0)
+
+    def groups(table: str) -> DataFrame:
+        key = own_id(table)
+        copies = count_copies(narrowed(raw[table], repeated_keys(raw[table], key), [key]), business_columns(table))
+        return copies.select(F.col(key).alias("record_id"), (F.col("occurrences") - 1).alias("surplus"))
+
+    return labelled("dataset", {table: groups(table) for table in REJECTION_DETAILS}).where(F.col("surplus") > 0)
 
 
 def count_rejections(raw: Tables) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from duesight.functions.measures import varies
 from duesight.operators.dedup import best_per_key, count_copies, first_copies
-from duesight.operators.skew import find_hot_keys, with_membership
+from duesight.operators.skew import HotKeys, find_hot_keys, per_key, with_membership
 from duesight.sources.schemas import business_columns
 from duesight.sources.tables import RawTables
 
@@ -31,14 +31,16 @@ def canonical_borrowers(borrowers: DataFrame) -> DataFrame:
     ids that stand on several source rows, copies included.
     """
     columns = business_columns("borrowers")
-    versions = first_copies(
-        borrowers.where(F.col("borrower_id").isNotNull()), columns, also={"has_copy": varies("load_seq")}
-    )
     flags = {
         "borrower_profile_conflict_flag": any_varies(BORROWER_ATTRIBUTES),
         "identity_conflict_flag": (F.count("*") > 1) | F.bool_or("has_copy"),
     }
-    latest = best_per_key(versions, ["borrower_id"], LATEST_PROFILE, columns[1:], flags)
+
+    def pick(rows: DataFrame, _: HotKeys) -> DataFrame:
+        versions = first_copies(rows, columns, also={"has_copy": varies("load_seq")})
+        return best_per_key(versions, ["borrower_id"], LATEST_PROFILE, columns[1:], flags)
+
+    latest = per_key(borrowers.where(F.col("borrower_id").isNotNull()), "borrower_id", pick)
     return latest.withColumn("profile_snapshot_rule", F.lit("latest_updated_at_after_exact_dedup"))
 
 

@@ -2,6 +2,9 @@
 
 Each comes in two forms. The *canonical* table has every count and flag. Reports need only to know which
 rows survive, so they use :func:`call_events` and :func:`winning_payments`, which cost one shuffle.
+
+An event that shares its keys with no other and names its account's borrower is settled by its own columns. So
+the keys are shuffled first, and whole rows only where they are *contested*.
 """
 
 from collections.abc import Sequence
@@ -12,9 +15,18 @@ from pyspark.sql import functions as F
 from duesight.functions.measures import flag
 from duesight.functions.rules import is_valid_recovery
 from duesight.functions.times import local_to_utc
-from duesight.operators.dedup import ReuseCounts, best_per_key, completeness, earliest_first, first_copies
-from duesight.operators.skew import HotKeys, find_each_hot, find_hot_keys, lookup, per_key
+from duesight.operators.dedup import (
+    ReuseCounts,
+    best_per_key,
+    completeness,
+    earliest_first,
+    first_copies,
+    repeated_keys,
+)
+from duesight.operators.selection import set_apart
+from duesight.operators.skew import HotKeys, find_each_hot, find_hot_keys, fits_one_task, lookup, per_key
 from duesight.sources.schemas import GOLDEN_SCHEMAS, business_columns
+from duesight.sources.storage import materialize
 from duesight.sources.tables import RawTables, Tables
 
 CALL_ID_REUSE = ReuseCounts(
@@ -46,9 +58,23 @@ def _with_master_borrower(events: DataFrame, accounts: DataFrame, hot: HotKeys |
 
 def resolve_borrower(events: DataFrame, accounts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Take each event's borrower from the account master where it has one, and record what was done."""
+    return _record_resolution(_with_master_borrower(events, accounts, hot))
+
+
+def _unconfirmed_links(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The events' pairs of account and borrower that the master does not have, among them all with a null."""
+    link = ["account_id", "borrower_id"]
+    return events.select(*link).distinct().join(accounts.select(*link).hint("merge"), link, "left_anti")
+
+
+def _with_confirmed_borrower(events: DataFrame) -> DataFrame:
+    return _record_resolution(events.withColumn("master_borrower_id", F.col("borrower_id")))
+
+
+def _record_resolution(events: DataFrame) -> DataFrame:
     master, own = F.col("master_borrower_id"), F.col("raw_borrower_id")
-    joined = _with_master_borrower(events.withColumnRenamed("borrower_id", "raw_borrower_id"), accounts, hot)
-    return joined.withColumns(
+    renamed = events.withColumnRenamed("borrower_id", "raw_borrower_id")
+    return renamed.withColumns(
         {
             "borrower_id": F.coalesce(master, own),
             "borrower_resolution_rule": F.when(master.isNull(), "raw_event_borrower").otherwise("account_master"),
@@ -79,8 +105,12 @@ def canonical_calls(calls: DataFrame, accounts: DataFrame) -> DataFrame:
         "call_id_conflict_flag": flag(F.col("call_id_rows") > 1),
         "event_timezone_present_flag": F.col("timezone").isNotNull(),
     }
-    resolved = resolve_borrower(per_key(calls, "call_id", count_ids), accounts, find_hot_keys(calls, ["account_id"]))
-    return with_utc_time(resolved).withColumns(flags).select(*GOLDEN_SCHEMAS["calls"])
+    calls = calls.select(*business_columns("calls"), "load_seq")
+    plain, contested = set_apart(calls, repeated_keys(calls, "call_id"), _unconfirmed_links(calls, accounts))
+    hot_ids, hot_accounts = find_each_hot(contested, ["call_id"], ["account_id"])
+    resolved = resolve_borrower(per_key(contested, "call_id", count_ids, hot_ids), accounts, hot_accounts)
+    settled = _with_confirmed_borrower(plain).withColumns(CALL_ID_REUSE.alone())
+    return with_utc_time(resolved.unionByName(settled)).withColumns(flags).select(*GOLDEN_SCHEMAS["calls"])
 
 
 def payment_completeness() -> Column:
@@ -142,7 +172,11 @@ def pick_payments(
         return best_per_key(versions, ["payment_id"], payment_rank(), values, counts)
 
     resolved = resolve_borrower(payments.select(*business_columns("payments"), "load_seq"), accounts, hot_accounts)
-    return per_key(resolved, "payment_id", pick, hot_ids).withColumns(
+    return _with_payment_flags(per_key(resolved, "payment_id", pick, hot_ids))
+
+
+def _with_payment_flags(winners: DataFrame) -> DataFrame:
+    return winners.withColumns(
         {
             "payment_id_conflict_flag": flag(F.col("payment_id_rows") > 1),
             "is_valid_recovery": is_valid_recovery(),
@@ -155,15 +189,25 @@ def flag_reference_collisions(picked: DataFrame, payments: DataFrame, hot: HotKe
     """Complete picked winners with the use of their reference among all versions in ``payments``."""
     counts = REFERENCE_REUSE.count_any_size(payment_versions(payments.where(F.col("payment_reference").isNotNull())))
     hot = find_hot_keys(payments, ["payment_reference"]) if hot is None else hot
-    counted = REFERENCE_REUSE.attach(picked.drop(*REFERENCE_REUSE.columns), counts, hot)
+    return _with_collision_flag(REFERENCE_REUSE.attach(picked.drop(*REFERENCE_REUSE.columns), counts, hot))
+
+
+def _with_collision_flag(counted: DataFrame) -> DataFrame:
     collides = flag(F.col("reference_account_count") > 1)
     return counted.withColumn("payment_reference_collision_flag", collides).select(*GOLDEN_SCHEMAS["payments"])
 
 
 def canonical_payments(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per payment id. The payment reference is checked for reuse but is never used as a key."""
-    *hot, hot_references = find_each_hot(payments, ["payment_id"], ["account_id"], ["payment_reference"])
-    return flag_reference_collisions(pick_payments(payments, accounts, *hot), payments, hot_references)
+    payments = payments.select(*business_columns("payments"), "load_seq")
+    shared = repeated_keys(payments, "payment_id"), repeated_keys(payments, "payment_reference").dropna()
+    plain, contested = set_apart(payments, *shared, _unconfirmed_links(payments, accounts))
+    *hot, hot_references = find_each_hot(contested, ["payment_id"], ["account_id"], ["payment_reference"])
+    picked = pick_payments(contested, accounts, *hot)
+    picked = picked if fits_one_task(contested) else materialize(picked)
+    settled = _with_confirmed_borrower(plain).withColumns(PAYMENT_ID_REUSE.alone() | REFERENCE_REUSE.alone())
+    flagged = flag_reference_collisions(picked, contested, hot_references)
+    return flagged.unionByName(_with_collision_flag(_with_payment_flags(settled)))
 
 
 def golden_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from duesight.jobs import refresh
 from duesight.operators.selection import narrowed
 from duesight.operators.skew import fits_one_task, with_membership
+from duesight.plans.golden.audit import count_rejections
+from duesight.plans.golden.events import canonical_calls, canonical_payments
 from duesight.sources.batches import KeyedTable
 from duesight.sources.schemas import SCHEMAS
 from duesight.sources.storage import materialize
-from tests.support import values
+from tests.support import assert_same_rows, values
 from tests.workload import workload
 
 
@@ -56,3 +58,37 @@ def test_the_movements_of_a_batch_need_one_filter(spark, configure, tmp_path, ca
     moved.explain()
     assert capsys.readouterr().out.count("- BroadcastExchange") == 1
     assert values(moved) == [(1, 2, -1), (1, 3, 1), (2, 3, 1), (3, 1, -1), (3, 3, 1), (9, 1, -1)]
+
+
+@pytest.fixture(scope="module")
+def mostly_plain(spark):
+    """Feeds whose events carry 5 MB of text each, with a few copies, versions, nulls and wrong borrowers."""
+    row = "if(id % 100 = 1, id - 1, id)"
+    text = f"concat(sha2(string({row}), 512), sha2(string(-{row}), 512))"
+    key = "CASE WHEN id = 7 THEN NULL WHEN id % 100 IN (1, 2) THEN id - id % 100 ELSE id END"
+    links = {"account_id": f"{row} % 500", "borrower_id": f"nullif({row} % 500 + int(id % 100 = 3), 9)"}
+    reference = f"nullif(if(id % 100 = 5, id - 1, {row}), 8)"
+    return {
+        "borrowers": generated(spark, "borrowers", 500, borrower_id="id"),
+        "accounts": generated(spark, "accounts", 499, account_id="id", borrower_id="nullif(id, 11)"),
+        "calls": generated(spark, "calls", 20_000, call_id=key, direction=text, **links),
+        "payments": generated(
+            spark, "payments", 20_000, payment_id=key, payment_reference=reference, provider_id=text, **links
+        ),
+    }
+
+
+@pytest.mark.parametrize(
+    "clean",
+    [
+        lambda raw: canonical_calls(raw["calls"], raw["accounts"]),
+        lambda raw: canonical_payments(raw["payments"], raw["accounts"]),
+        count_rejections,
+    ],
+    ids=["calls", "payments", "rejections"],
+)
+def test_cleaning_shuffles_whole_rows_only_where_they_are_contested(spark, configure, mostly_plain, clean):
+    wanted, results = clean(mostly_plain).toArrow(), []
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert workload(spark, lambda: results.append(clean(mostly_plain).toArrow())).shuffled_bytes < 3_000_000
+    assert_same_rows(results[0], wanted)
