@@ -29,6 +29,8 @@ _DIALECT = {
 # text that no source holds. Unquoted empty fields are null whatever the token.
 _READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "nullValue": "\uffff<no value>\uffff"}
 _WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# One task reads a compressed part whole, so a new part is begun before it grows large.
+_COMPRESSION = {"compression": "gzip", "maxRecordsPerFile": 200_000}
 
 # What a column of an undeclared source may turn out to be, narrowest first.
 _INFERRED_TYPES = ("int", "bigint", "double", "date", TIME, "boolean")
@@ -234,9 +236,9 @@ def _strict_cast(name: str, kind: str) -> Column:
     return F.when(text != "", F.coalesce(parse_as(text, kind), refusal))
 
 
-def save_csv(rows: DataFrame, path: str) -> None:
-    """Create or replace a folder of headed CSV parts."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+def save_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Create or replace a folder of headed CSV parts, as plain text or ``compressed`` with gzip."""
+    rows.write.mode("overwrite").options(**_WRITE_OPTIONS, **(_COMPRESSION if compressed else {})).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

@@ -9,8 +9,10 @@ from duesight.operators.skew import fits_one_task, with_membership
 from duesight.plans.golden.audit import count_rejections
 from duesight.plans.golden.events import canonical_calls, canonical_payments
 from duesight.sources.batches import KeyedTable
+from duesight.sources.csv_files import read_source, save_csv
 from duesight.sources.schemas import SCHEMAS
 from duesight.sources.storage import materialize
+from duesight.sources.tables import RawTables
 from tests.support import assert_same_rows, values
 from tests.workload import workload
 
@@ -92,3 +94,13 @@ def test_cleaning_shuffles_whole_rows_only_where_they_are_contested(spark, confi
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert workload(spark, lambda: results.append(clean(mostly_plain).toArrow())).shuffled_bytes < 3_000_000
     assert_same_rows(results[0], wanted)
+
+
+@pytest.mark.parametrize("table", ["calls", "field_visits"])
+def test_compressed_csv_is_smaller_and_keeps_every_value(spark, odd_dir, tmp_path, table):
+    rows = RawTables(spark, odd_dir)[table]
+    save_csv(rows, str(tmp_path / "plain"))
+    save_csv(rows, str(tmp_path / "packed"), compressed=True)
+    plain, packed = (sum(p.stat().st_size for p in tmp_path.glob(f"{name}/part-*")) for name in ("plain", "packed"))
+    assert packed < plain / 2
+    assert_same_rows(read_source(spark, str(tmp_path / "packed"), table), rows)
