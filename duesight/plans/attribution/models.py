@@ -76,9 +76,10 @@ def hot_accounts(raw: Tables) -> HotKeys:
     return find_hot_keys(stack(raw[feed].select("account_id") for feed in feeds), ["account_id"])
 
 
-def attribution_of(raw: Tables, window_days: int = ATTRIBUTION_DAYS) -> DataFrame:
-    """The latest-touch attribution of a set of raw feeds."""
-    return attribute_to_latest_touch(recoveries_of(raw), all_touches(raw), window_days, hot_accounts(raw))
+def attribution_of(raw: Tables, window_days: int = ATTRIBUTION_DAYS, recoveries: DataFrame | None = None) -> DataFrame:
+    """The latest-touch attribution of a set of raw feeds. ``recoveries`` are their valid ones, if at hand."""
+    recoveries = recoveries_of(raw) if recoveries is None else recoveries
+    return attribute_to_latest_touch(recoveries, all_touches(raw), window_days, hot_accounts(raw))
 
 
 def channel_attribution_of(raw: Tables, window_days: int = ATTRIBUTION_DAYS) -> DataFrame:

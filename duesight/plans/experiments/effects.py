@@ -13,13 +13,12 @@ from duesight.functions.rules import call_counts, promise_counts
 from duesight.functions.times import moment, months_apart, to_hours
 from duesight.operators.reshape import aggregate_rows, fan_out, side_by_side, stack
 from duesight.operators.skew import shuffle_partitions
-from duesight.plans.attribution.models import attribution_of
-from duesight.plans.attribution.timeline import distinct_touches
+from duesight.plans.experiments.evidence import Evidence
 from duesight.plans.experiments.matching import arm_sizes, matching_weight, stratum
 from duesight.plans.experiments.population import arms, describe_pilot, pilot_members
 from duesight.plans.features.accounts import with_activity
 from duesight.plans.features.agents import valid_sessions
-from duesight.plans.golden.events import CALL_FACTS, call_events, recoveries_of
+from duesight.plans.golden.events import recoveries_of
 from duesight.plans.metrics.financial import unit_cost
 from duesight.policy import BREAK_EVEN_UPLIFT_PCT, PILOT_CUTOVER, SCENARIOS
 from duesight.sources.storage import materialize
@@ -79,7 +78,9 @@ def estimate_incremental_recovery(population: DataFrame, break_even_pct: float =
     )
 
 
-def compare_secondary_outcomes(raw: Tables, cutover: date = PILOT_CUTOVER) -> DataFrame:
+def compare_secondary_outcomes(
+    raw: Tables, cutover: date = PILOT_CUTOVER, members: DataFrame | None = None, evidence: Evidence | None = None
+) -> DataFrame:
     """Contact, promise, cost and productivity rates of both arms, over events from the cutover on.
 
     Agents serve both arms, so their logged hours are shared out by each arm's share of all calls.
@@ -91,7 +92,9 @@ def compare_secondary_outcomes(raw: Tables, cutover: date = PILOT_CUTOVER) -> Da
     def per_account(events: DataFrame, time: str, *figures: Column) -> DataFrame:
         return since(events, time).groupBy("account_id").agg(*figures)
 
-    calls = materialize(since(call_events(raw["calls"]), "event_at_utc").select(*CALL_FACTS))
+    members = pilot_members(raw, cutover) if members is None else members
+    evidence = evidence or Evidence(raw)
+    calls = since(evidence.calls, "event_at_utc")
     has_agent = F.col("agent_id").isNotNull()
     paid = [money_total("amount").alias("recovery"), money_total("amount", has_agent).alias("agent_recovery")]
     activity = stack(
@@ -99,8 +102,8 @@ def compare_secondary_outcomes(raw: Tables, cutover: date = PILOT_CUTOVER) -> Da
             per_account(calls, "event_at_utc", *call_counts()),
             per_account(raw["call_attempts"], "event_at", F.lit(1).alias("attempted")),
             per_account(raw["promises_to_pay"].distinct(), "created_at", F.lit(1).alias("promised"), *promise_counts()),
-            per_account(distinct_touches(raw, calls), "touched_at", money_total(unit_cost()).alias("cost")),
-            per_account(attribution_of(raw), "paid_at", *paid),
+            per_account(evidence.touches, "touched_at", money_total(unit_cost()).alias("cost")),
+            per_account(evidence.attributed, "paid_at", *paid),
         ]
     )
     sums = [
@@ -110,7 +113,7 @@ def compare_secondary_outcomes(raw: Tables, cutover: date = PILOT_CUTOVER) -> Da
     sessions = since(valid_sessions(raw["agent_sessions"]), "login_at").where(has_agent)
     figures = side_by_side(
         [],
-        activity.join(pilot_members(raw, cutover).select("account_id", "arm"), "account_id").agg(*sums),
+        activity.join(members.select("account_id", "arm"), "account_id").agg(*sums),
         calls.agg(F.count("*").alias("all_calls")),
         sessions.agg(to_hours(total("session_seconds")).alias("all_hours")),
     )

@@ -11,19 +11,19 @@ from duesight.functions.measures import flag, money_total, ratio, total
 from duesight.functions.times import days, moment, month_of, months_apart
 from duesight.operators.ordered import as_of_join, greatest_before
 from duesight.operators.reshape import aggregate_rows, stack
+from duesight.operators.selection import narrowed
 from duesight.operators.skew import lookup
-from duesight.plans.attribution.models import channel_attribution_of
-from duesight.plans.attribution.timeline import TOUCH_SCHEMA, all_touches, distinct_touches
+from duesight.plans.attribution.timeline import TOUCH_SCHEMA, all_touches
 from duesight.plans.experiments.effects import (
     compare_secondary_outcomes,
     estimate_diff_in_diff,
     estimate_incremental_recovery,
 )
+from duesight.plans.experiments.evidence import Evidence
 from duesight.plans.experiments.population import arms, describe_pilot, pilot_members
-from duesight.plans.golden.events import call_events, winning_payments
 from duesight.plans.portfolio.eligibility import is_eligible, with_status_changes
 from duesight.policy import ATTRIBUTION_DAYS, BREAK_EVEN_UPLIFT_PCT, PILOT_CUTOVER
-from duesight.sources.storage import materialize_all, publish
+from duesight.sources.storage import materialize, materialize_all, publish
 from duesight.sources.tables import RawTables, Tables
 
 # Each indicator of a broken assumption, and the units of which it is a fraction.
@@ -61,7 +61,7 @@ CRITERIA: dict[str, Callable[[Column, Column], Column]] = {
 }
 
 
-def _indicator_tallies(raw: Tables, cutover: date, months: int) -> DataFrame:
+def _indicator_tallies(raw: Tables, evidence: Evidence, cutover: date, months: int) -> DataFrame:
     """The units and indicated units of each account, before the cutover and (``is_post``) after it."""
 
     def tally(rows: DataFrame, time: str, **counts: Column) -> DataFrame:
@@ -75,11 +75,11 @@ def _indicator_tallies(raw: Tables, cutover: date, months: int) -> DataFrame:
     calendar = F.array(*(F.add_months(month_of(F.lit(cutover)), offset) for offset in range(-months, months)))
     panel = with_status_changes(raw["accounts"], raw["account_status_history"]).withColumn("month", F.explode(calendar))
     exits, rows = F.count_if(~is_eligible(F.add_months("month", 1))), F.count("*")
-    calls, not_calls = call_events(raw["calls"]), F.count_if(F.col("channel") != "CALL")
+    calls, not_calls = evidence.calls, F.count_if(F.col("channel") != "CALL")
     return stack(
         [
             tally(panel.where(is_eligible()), "month", eligible_months=rows, eligibility_exits=exits),
-            tally(distinct_touches(raw), "touched_at", touches=rows, other_channels=not_calls),
+            tally(evidence.touches, "touched_at", touches=rows, other_channels=not_calls),
             tally(calls, "event_at_utc", calls=rows, incomplete_calls=lacking("agent_id", "borrower_id")),
             tally(
                 raw["payments"],
@@ -90,12 +90,14 @@ def _indicator_tallies(raw: Tables, cutover: date, months: int) -> DataFrame:
                 duplicate_payments=rows,
             ),
             # Every raw payment was counted as a duplicate above, so the winners are taken off again.
-            tally(winning_payments(raw["payments"], raw["accounts"]), "event_at", duplicate_payments=-rows),
+            tally(evidence.winners, "event_at", duplicate_payments=-rows),
         ]
     )
 
 
-def check_assumptions(raw: Tables, members: DataFrame, cutover: date = PILOT_CUTOVER, months: int = 4) -> DataFrame:
+def check_assumptions(
+    raw: Tables, members: DataFrame, cutover: date = PILOT_CUTOVER, months: int = 4, evidence: Evidence | None = None
+) -> DataFrame:
     """Per indicator, its fraction in each arm over ``months`` either side of the cutover.
 
     An indicator is flagged if it changed by over three standard errors more in one arm than in the other. The
@@ -110,7 +112,8 @@ def check_assumptions(raw: Tables, members: DataFrame, cutover: date = PILOT_CUT
         variance = sum(ratio(share * (1 - share), units[name]) for name, share in shares.items())
         return {"indicator": indicator, **shares, "standard_error": F.sqrt(variance)}
 
-    tallies = _indicator_tallies(raw, cutover, months).join(members.select("account_id", "arm"), "account_id")
+    tallies = _indicator_tallies(raw, evidence or Evidence(raw), cutover, months)
+    tallies = tallies.join(members.select("account_id", "arm"), "account_id")
     change = (F.col("treated_post") - F.col("treated_pre")) - (F.col("control_post") - F.col("control_pre"))
     return aggregate_rows(tallies, [], map(row, INDICATOR_UNITS)).select(
         "indicator",
@@ -127,12 +130,15 @@ def link_complaints(complaints: DataFrame, touches: DataFrame, window_days: int
     raised = complaints.distinct().dropna(subset=["account_id", "event_at"])
     touch = F.struct(*list(TOUCH_SCHEMA)[1:])
     events = touches.select(*keys, F.col("touched_at").alias("event_at"), touch.alias("touch"))
+    events = materialize(narrowed(events, complaints, keys))
     linked = as_of_join(raised, events, keys, "event_at", [greatest_before("touch")])
     is_recent = F.col("touch.touched_at") >= F.col("event_at") - days(window_days)
     return linked.withColumn("touch", F.when(is_recent, F.col("touch")))
 
 
-def measure_complaints(raw: Tables, members: DataFrame, cutover: date = PILOT_CUTOVER) -> DataFrame:
+def measure_complaints(
+    raw: Tables, members: DataFrame, cutover: date = PILOT_CUTOVER, evidence: Evidence | None = None
+) -> DataFrame:
     """Complaints per thousand touches before and after the cutover, at each of ``COMPLAINT_LEVELS``.
 
     A complaint names no vendor, so it takes that of the touch it follows. Accounts outside the pilot have no arm.
@@ -142,10 +148,11 @@ def measure_complaints(raw: Tables, members: DataFrame, cutover: date = PILOT_CU
         period = F.when(F.col(time) < moment(cutover), "PRE").otherwise("POST").alias("period")
         return rows.groupBy("account_id", period, "channel", "vendor_id").agg(*counts)
 
+    evidence = evidence or Evidence(raw)
     linked = link_complaints(raw["complaints"], all_touches(raw)).withColumn("vendor_id", F.col("touch.vendor_id"))
     unlinked = F.count_if(F.col("touch").isNull()).alias("unlinked_complaints")
     tallies = [
-        tally(distinct_touches(raw), "touched_at", F.count("*").alias("touch_count")),
+        tally(evidence.touches, "touched_at", F.count("*").alias("touch_count")),
         tally(linked, "event_at", F.count("*").alias("complaint_count"), unlinked),
     ]
     columns = COMPLAINT_LEVELS["DETAIL"]
@@ -184,18 +191,22 @@ def judge_pilot(raw: Tables, cutover: date = PILOT_CUTOVER, break_even_pct: floa
     def coverage(member: Column) -> Column:
         return ratio(money_total("amount", member & F.col("touched_at").isNotNull()), money_total("amount", member))
 
-    population, attributed = materialize_all(describe_pilot(raw, cutover), channel_attribution_of(raw))
+    evidence = Evidence(raw)
+    evidence.store()
+    population, attributed = materialize(describe_pilot(raw, cutover, evidence)), evidence.attributed
+    assumptions = check_assumptions(raw, population, cutover, evidence=evidence)
+    outcomes = compare_secondary_outcomes(raw, cutover, population, evidence)
     matched = estimate_incremental_recovery(population).where(F.col("population") == "MATCHED")
-    complaints = measure_complaints(raw, population, cutover).where("period = 'POST' AND level = 'ARM'")
+    complaints = measure_complaints(raw, population, cutover, evidence).where("period = 'POST' AND level = 'ARM'")
     paid = lookup(attributed.where(F.col("paid_at") >= moment(cutover)), population, ["account_id"], ["payment_id"])
     uplift = F.max("uplift_pct")
     parts = materialize_all(
         criteria(matched, incremental_recovery=(F.max("difference"), 0), break_even=(uplift, break_even_pct)),
         criteria(estimate_diff_in_diff(population, attributed, cutover), recovery_per_account=(F.max("effect"), 0)),
-        criteria(check_assumptions(raw, population, cutover), stable_data=(F.count_if("is_flagged"), 0)),
+        criteria(assumptions, stable_data=(F.count_if("is_flagged"), 0)),
         criteria(complaints, complaint_rate=by_arm(per_thousand)),
         criteria(paid, attribution_coverage=by_arm(coverage)),
-        compare_secondary_outcomes(raw, cutover).drop("difference").toDF("criterion", "value", "threshold"),
+        outcomes.drop("difference").toDF("criterion", "value", "threshold"),
     )
     value, threshold = F.col("value"), F.col("threshold")
     tests = (F.when(F.col("criterion") == name, compare(value, threshold)) for name, compare in CRITERIA.items())

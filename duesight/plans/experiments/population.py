@@ -10,9 +10,10 @@ from duesight.functions.rules import dpd_band, is_large_balance
 from duesight.functions.times import moment, month_of
 from duesight.operators.ordered import with_position
 from duesight.operators.skew import lookup
+from duesight.plans.experiments.evidence import Evidence
 from duesight.plans.features.accounts import before, with_activity
 from duesight.plans.golden.entities import canonical_borrowers
-from duesight.plans.golden.events import call_events, recoveries_of, with_utc_time
+from duesight.plans.golden.events import recoveries_of, valid_recoveries, with_utc_time
 from duesight.plans.portfolio.eligibility import is_eligible, with_status_changes
 from duesight.policy import AS_OF, PILOT_CUTOVER
 from duesight.sources.storage import publish
@@ -61,19 +62,20 @@ def pilot_members(raw: Tables, cutover: date = PILOT_CUTOVER, accounts: DataFram
     return open_accounts(accounts, raw["account_status_history"], cutover).join(exposure, "account_id")
 
 
-def describe_pilot(raw: Tables, cutover: date = PILOT_CUTOVER) -> DataFrame:
+def describe_pilot(raw: Tables, cutover: date = PILOT_CUTOVER, evidence: Evidence | None = None) -> DataFrame:
     """The pilot's members with their traits before the cutover and their recovery since."""
+    evidence = evidence or Evidence(raw)
     earlier = F.col("paid_at") < moment(cutover)
     paid = [
         money_total("amount", earlier).alias("prior_recovery"),
         money_total("amount", ~earlier).alias("post_recovery"),
     ]
-    prior_calls = before(call_events(raw["calls"]), "event_at_utc", cutover)
+    prior_calls = before(evidence.calls, "event_at_utc", cutover)
     return (
         pilot_members(raw, cutover, accounts_with_state(raw))
         .select("account_id", "arm", "dpd", "risk_segment", "loan_type", "outstanding_amount", "state")
         .transform(with_activity, prior_calls, "account_id", [F.count("*").alias("prior_calls")])
-        .transform(with_activity, recoveries_of(raw), "account_id", paid)
+        .transform(with_activity, valid_recoveries(evidence.winners), "account_id", paid)
     )
 
 

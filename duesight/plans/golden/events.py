@@ -91,7 +91,9 @@ def with_utc_time(calls: DataFrame) -> DataFrame:
 
 def call_events(calls: DataFrame) -> DataFrame:
     """The distinct calls with their UTC time. Reused ids, null ids and calls without an agent all stay."""
-    return with_utc_time(first_copies(calls, business_columns("calls")))
+    columns = business_columns("calls")
+    plain, contested = set_apart(calls.select(*columns, "load_seq"), repeated_keys(calls, "call_id"))
+    return with_utc_time(first_copies(contested, columns).unionByName(plain))
 
 
 def canonical_calls(calls: DataFrame, accounts: DataFrame) -> DataFrame:

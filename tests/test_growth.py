@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from duesight.jobs import refresh
 from duesight.operators.selection import narrowed
 from duesight.operators.skew import fits_one_task, with_membership
+from duesight.plans.experiments.guardrails import judge_pilot
 from duesight.plans.golden.audit import count_rejections
 from duesight.plans.golden.events import canonical_calls, canonical_payments
 from duesight.sources.batches import KeyedTable
@@ -13,7 +14,7 @@ from duesight.sources.csv_files import read_source, save_csv
 from duesight.sources.schemas import SCHEMAS
 from duesight.sources.storage import materialize
 from duesight.sources.tables import RawTables
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, values, write_feeds
 from tests.workload import workload
 
 
@@ -104,3 +105,11 @@ def test_compressed_csv_is_smaller_and_keeps_every_value(spark, odd_dir, tmp_pat
     plain, packed = (sum(p.stat().st_size for p in tmp_path.glob(f"{name}/part-*")) for name in ("plain", "packed"))
     assert packed < plain / 2
     assert_same_rows(read_source(spark, str(tmp_path / "packed"), table), rows)
+
+
+def test_the_pilot_gate_does_not_shuffle_all_calls_for_each_criterion(spark, configure, tmp_path):
+    timed = {"event_at": "'2026-06-01'", "timezone": "'UTC'"}
+    calls = generated(spark, "calls", 100_000, call_id="id", account_id="id div 25", **timed)
+    raw = {**RawTables(spark, write_feeds(tmp_path)), "calls": calls}
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    assert workload(spark, lambda: judge_pilot(raw)).shuffled_rows < 3 * 100_000
