@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from duesight.functions.measures import total
 from duesight.operators.reshape import stack
+from duesight.operators.skew import small_broadcasts
 from duesight.sources.batches import KeyedTable
 from duesight.sources.schemas import SCHEMAS, ddl
 from duesight.sources.storage import scratch_scope
@@ -48,7 +49,7 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", f"{self.state_dir}/checkpoint").trigger(**trigger).start()
 
     def _process_and_release(self, rows: DataFrame, batch: int) -> None:
-        with scratch_scope(self.spark):
+        with scratch_scope(self.spark), small_broadcasts(self.spark):
             self.process(rows, batch)
 
     def catch_up(self) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesight.functions.measures import flag
@@ -117,13 +117,27 @@ def _within_reach_of(attributed: DataFrame, touches: DataFrame) -> DataFrame:
     return candidates.where((F.col("first") <= F.col("paid_at")) & (F.col("last") >= to_beat)).drop("first", "last")
 
 
+def _stretch(time: Column) -> Column:
+    """The number of a time's stretch of the calendar. Stretches are as long as the window, which so spans two."""
+    return F.floor(F.unix_date(day_of(time)) / ATTRIBUTION_DAYS)
+
+
+def _touches_near(payments: DataFrame, touches: DataFrame) -> DataFrame:
+    """All touches in the window of one of their account's ``payments``, and few of the others."""
+    first, last = (payments.agg(bound("paid_at")).scalar() for bound in (F.min, F.max))
+    timely = touches.where(F.col("touched_at").between(first - days(ATTRIBUTION_DAYS), last))
+    paid = _stretch(F.col("paid_at"))
+    windows = payments.select("account_id", F.explode(F.array(paid - 1, paid)).alias("stretch"))
+    placed = timely.withColumn("stretch", _stretch(F.col("touched_at")))
+    return narrowed(placed, windows, windows.columns).drop("stretch")
+
+
 def _changed_attributions(affected: DataFrame, touches: DataFrame) -> DataFrame:
     """Attribute the ``affected`` payments anew, and keep the rows that differ from what they were."""
-    first, last = (affected.agg(bound("paid_at")).scalar() for bound in (F.min, F.max))
-    timely = touches.where(F.col("touched_at").between(first - days(ATTRIBUTION_DAYS), last))
     recoveries = affected.select("payment_id", "account_id", "paid_at", "amount")
-    revised = attribute_to_latest_touch(recoveries, narrowed(timely, affected, ["account_id"]))
-    return join_on_keys(revised, affected, list(ATTRIBUTION_SCHEMA), "left_anti", null_safe=True)
+    revised = attribute_to_latest_touch(recoveries, _touches_near(affected, touches))
+    earlier = affected.where(F.col("method").isNotNull())
+    return join_on_keys(revised, earlier, list(ATTRIBUTION_SCHEMA), "left_anti", null_safe=True)
 
 
 class LatestTouchTracker(_PaymentJob):
@@ -148,7 +162,8 @@ class LatestTouchTracker(_PaymentJob):
         payments = arrived.where(~is_touch)
         won = self.update_winners(payments, self.holders(payments, batch), batch)
         stored = self.attribution.read(before=batch)
-        standing = excluding(_within_reach_of(stored, arrived.where(is_touch)), won, ["payment_id"])
+        reached = _within_reach_of(stored, arrived.where(is_touch))
+        standing = join_on_keys(reached, won.select("payment_id"), ["payment_id"], "left_anti", null_safe=True)
         affected = materialize(stack([standing, valid_recoveries(won)]))
         invalid = won.where(~is_valid_recovery())
         withdrawn = matching(in_key_range(stored, invalid, "payment_id"), invalid, ["payment_id"], ["payment_id"])

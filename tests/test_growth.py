@@ -14,6 +14,7 @@ from duesight.sources.csv_files import read_source, save_csv
 from duesight.sources.schemas import SCHEMAS
 from duesight.sources.storage import materialize
 from duesight.sources.tables import RawTables
+from duesight.streaming.payments import LatestTouchTracker
 from tests.support import assert_same_rows, values, write_feeds
 from tests.workload import workload
 
@@ -113,3 +114,21 @@ def test_the_pilot_gate_does_not_shuffle_all_calls_for_each_criterion(spark, con
     raw = {**RawTables(spark, write_feeds(tmp_path)), "calls": calls}
     configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
     assert workload(spark, lambda: judge_pilot(raw)).shuffled_rows < 3 * 100_000
+
+
+def test_new_payments_are_compared_only_with_touches_near_their_windows(spark, configure, tmp_path):
+    def land(table, count, **expressions):
+        generated(spark, table, count, **expressions).write.mode("append").parquet(f"{tmp_path}/landing/{table}")
+
+    masters = {"accounts": generated(spark, "accounts", 100, account_id="id")}
+    job = LatestTouchTracker(spark, f"{tmp_path}/landing", f"{tmp_path}/state", masters)
+    daily = "date_add('2024-01-01', int(id div 100))"
+    land("message_events", 90_000, interaction_id="md5(string(id))", account_id="id % 100", event_at=daily)
+    for table in ("payments", "calls", "field_visits"):
+        land(table, 0)
+    job.catch_up()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    valid = {"amount": "1", "payment_status": "'SUCCESS'"}
+    land("payments", 100, payment_id="id", account_id="id", event_at="date_add('2024-01-01', int(id * 9))", **valid)
+    assert workload(spark, job.catch_up).shuffled_rows < 30_000
+    assert job.result().where("touched_at = paid_at").count() == 100
