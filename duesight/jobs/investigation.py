@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from duesight.functions.measures import money_total, total
 from duesight.functions.rules import has_link_problem, is_valid_recovery
-from duesight.operators.dedup import count_copies
+from duesight.operators.dedup import count_rare_copies
 from duesight.operators.reshape import aggregate_rows, labelled, stack
 from duesight.plans.features.agents import summarise_sessions
 from duesight.plans.golden.audit import successful_recovery
@@ -36,11 +36,15 @@ INVESTIGATED_TABLES = (
 )
 
 
+def _numbered(text: DataFrame) -> DataFrame:
+    return text.toDF(*(f"field_{number}" for number in range(len(text.columns))))
+
+
 def _describe_text(text: DataFrame, header: Sequence[str]) -> DataFrame:
     """Copies are counted on the text, because inferred types would make ``007`` equal to ``7``."""
-    text = text.toDF(*(f"field_{number}" for number in range(len(header))))
+    text = _numbered(text)
     figures = infer_types(
-        count_copies(text, text.columns),
+        count_rare_copies(text, text.columns),
         text.columns,
         total("occurrences").alias("row_count"),
         F.lit(len(header)).alias("column_count"),
@@ -53,7 +57,7 @@ def _describe_text(text: DataFrame, header: Sequence[str]) -> DataFrame:
 
 def _describe_source(spark: SparkSession, path: str) -> DataFrame:
     source = CsvSource(spark, path)
-    return _describe_text(source.text(), source.columns)
+    return _describe_text(materialize(_numbered(source.text())), source.columns)
 
 
 def _publish_inventory(described: Mapping[str, DataFrame], output_dir: str | None) -> DataFrame:
@@ -84,7 +88,7 @@ def main_findings(raw: Tables) -> DataFrame:
     def duplication(table: str, **figures: Column) -> DataFrame:
         return findings(
             table,
-            count_copies(raw[table], business_columns(table)),
+            count_rare_copies(raw[table], business_columns(table)),
             raw_rows=total("occurrences"),
             unique_ids=F.count_distinct(own_id(table)),
             exact_duplicates=total("occurrences") - F.count("*"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duesight.functions import ColumnOrName
+from duesight.operators.selection import set_apart
 from duesight.operators.skew import HotKeys, lookup
 
 
@@ -36,6 +37,13 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     return count_copies(rows, [key]).where(F.col("occurrences") > 1).select(key)
 
 
+def count_rare_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`count_copies` for wide stored rows that mostly differ: only those whose hash repeats are compared."""
+    hashed = rows.select(*columns, F.xxhash64(*columns).alias("_hash"))
+    single, contested = set_apart(hashed, repeated_keys(hashed, "_hash"))
+    return count_copies(contested, columns).union(single.select(*columns, F.lit(1)))
+
+
 def with_first_copy(
     rows: DataFrame, columns: Sequence[str], order: str, name: str, among: DataFrame | None = None
 ) -> DataFrame:

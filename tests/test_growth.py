@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from duesight.jobs import refresh
+from duesight.jobs.investigation import main_findings
+from duesight.operators.dedup import count_copies, count_rare_copies
 from duesight.operators.selection import narrowed
 from duesight.operators.skew import fits_one_task, with_membership
 from duesight.plans.experiments.guardrails import judge_pilot
@@ -88,8 +90,9 @@ def mostly_plain(spark):
         lambda raw: canonical_calls(raw["calls"], raw["accounts"]),
         lambda raw: canonical_payments(raw["payments"], raw["accounts"]),
         count_rejections,
+        main_findings,
     ],
-    ids=["calls", "payments", "rejections"],
+    ids=["calls", "payments", "rejections", "investigation"],
 )
 def test_cleaning_shuffles_whole_rows_only_where_they_are_contested(spark, configure, mostly_plain, clean):
     wanted, results = clean(mostly_plain).toArrow(), []
@@ -132,3 +135,9 @@ def test_new_payments_are_compared_only_with_touches_near_their_windows(spark, c
     land("payments", 100, payment_id="id", account_id="id", event_at="date_add('2024-01-01', int(id * 9))", **valid)
     assert workload(spark, job.catch_up).shuffled_rows < 30_000
     assert job.result().where("touched_at = paid_at").count() == 100
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_that_only_share_a_hash_are_not_copies(spark):
+    rows = spark.sql("VALUES ('a', NULL), (NULL, 'a'), ('b', 'c'), ('b', 'c'), (NULL, NULL), ('d', 'e')")
+    assert_same_rows(count_rare_copies(rows, rows.columns), count_copies(rows, rows.columns))
