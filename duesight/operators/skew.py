@@ -17,6 +17,8 @@ from duesight.functions import spare_name
 
 MIN_BUCKETS = 256
 MAX_BUCKETS = 16_384
+TASK_INPUT_BYTES = 16 * 2**20
+_UNKNOWN_SIZE = 2**63 - 1
 
 # Holds the session's own broadcast threshold while ``small_broadcasts`` has lowered it.
 _OWN_THRESHOLD = "spark.duesight.sessionBroadcastThreshold"
@@ -113,8 +115,18 @@ def small_broadcasts(spark: SparkSession) -> Iterator[None]:
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether every input of ``rows`` is known to be within the session's broadcast threshold."""
     limit = _broadcast_threshold(rows.sparkSession)
+    return all(size <= limit for size in _input_sizes(rows))
+
+
+def _input_sizes(rows: DataFrame) -> Iterator[int]:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(int(inputs.apply(i).computeStats().sizeInBytes()) <= limit for i in range(inputs.size()))
+    return (int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or more if a task's share of the input would exceed ``TASK_INPUT_BYTES``."""
+    known = sum(size for size in _input_sizes(rows) if size < _UNKNOWN_SIZE)
+    return max(shuffle_partitions(rows), math.ceil(known / TASK_INPUT_BYTES))
 
 
 def join_on_keys(

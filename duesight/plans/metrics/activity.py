@@ -1,13 +1,13 @@
 """How much collection work was done, by whom and when, and how far it carried accounts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duesight.functions.measures import change_pct, money_total, or_zero, ratio, total
 from duesight.functions.rules import call_counts, is_answered
 from duesight.functions.times import day_of, month_of
 from duesight.operators.reshape import fill_gaps, previous, side_by_side, stack, with_overall
-from duesight.operators.skew import find_hot_keys, lookup
+from duesight.operators.skew import find_hot_keys, fits_one_task, lookup, partitions_for
 from duesight.plans.attribution.models import attribution_of
 from duesight.plans.golden.events import call_events, recoveries_of, with_utc_time
 from duesight.sources.schemas import TIME
@@ -20,6 +20,13 @@ ACTIVITY_CHANGES = {
     "ptps_created": "ptp_change_pct",
     "recovery": "recovery_change_pct",
 }
+# The columns that each level groups by, in the order of a cube's grouping ids.
+VENDOR_LEVELS = {
+    "VENDOR_CAMPAIGN": ("vendor_id", "campaign_id"),
+    "VENDOR": ("vendor_id",),
+    "CAMPAIGN": ("campaign_id",),
+    "ALL": (),
+}
 
 
 def trend_of_activity(raw: Tables) -> DataFrame:
@@ -55,23 +62,35 @@ def measure_contact_rate(calls: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def compare_vendors_and_campaigns(calls: DataFrame, attributed: DataFrame) -> DataFrame:
-    """Calls, contacts and the recovery attributed to calls, per vendor and campaign with all subtotals."""
-    called = calls.groupBy("vendor_id", "campaign_id", "account_id").agg(*call_counts())
+    """Calls, contacts and the recovery attributed to calls, per vendor and campaign with all subtotals.
+
+    An account is marked on one of its rows in each group of each level. Distinct accounts are then a sum of marks,
+    so no task keeps a table of the accounts it has seen.
+    """
+    pair = VENDOR_LEVELS["VENDOR_CAMPAIGN"]
+    called = calls.groupBy(*pair, "account_id").agg(*call_counts())
+    called = called.repartition(1 if fits_one_task(calls) else partitions_for(calls), "account_id")
+    for level in ("ALL", "VENDOR", "VENDOR_CAMPAIGN", "CAMPAIGN"):
+        by = VENDOR_LEVELS[level]
+        order = [column for column in pair if column not in by]
+        is_first = F.row_number().over(Window.partitionBy("account_id", *by).orderBy(*order)) == 1 if order else True
+        called = called.withColumn(level, (F.col("account_id").isNotNull() & is_first).cast("int"))
     recovered = attributed.where(F.col("channel") == "CALL").select("vendor_id", "campaign_id", "amount")
-    levels = F.lit(["VENDOR_CAMPAIGN", "VENDOR", "CAMPAIGN", "ALL"])
+    sums = (total(name).alias(name) for name in ("call_count", "answered_calls", "amount", *VENDOR_LEVELS))
+    pairs = stack([called, recovered]).groupBy(*pair).agg(*sums, F.count("amount").alias("payments"))
+    grouping = F.grouping_id().cast("int")
     figures = {
         "call_count": total("call_count"),
         "answered_calls": total("answered_calls"),
         "contact_rate": ratio(total("answered_calls"), total("call_count")),
-        "accounts_called": F.count_distinct("account_id"),
-        "attributed_payments": F.count("amount"),
+        "accounts_called": F.array(*map(total, VENDOR_LEVELS))[grouping],
+        "attributed_payments": total("payments"),
         "associated_recovery": money_total("amount"),
     }
     return (
-        stack([called, recovered])
-        .cube("vendor_id", "campaign_id")
-        .agg(F.grouping_id().alias("grouping"), *(figure.alias(name) for name, figure in figures.items()))
-        .select(levels[F.col("grouping").cast("int")].alias("level"), "vendor_id", "campaign_id", *figures)
+        pairs.cube(*pair)
+        .agg(grouping.alias("grouping"), *(figure.alias(name) for name, figure in figures.items()))
+        .select(F.lit(list(VENDOR_LEVELS))[F.col("grouping")].alias("level"), *pair, *figures)
     )
 
 

@@ -11,6 +11,7 @@ from duesight.operators.skew import fits_one_task, with_membership
 from duesight.plans.experiments.guardrails import judge_pilot
 from duesight.plans.golden.audit import count_rejections
 from duesight.plans.golden.events import canonical_calls, canonical_payments
+from duesight.plans.metrics.activity import compare_vendors_and_campaigns
 from duesight.sources.batches import KeyedTable
 from duesight.sources.csv_files import read_source, save_csv
 from duesight.sources.schemas import SCHEMAS
@@ -141,3 +142,14 @@ def test_new_payments_are_compared_only_with_touches_near_their_windows(spark, c
 def test_rows_that_only_share_a_hash_are_not_copies(spark):
     rows = spark.sql("VALUES ('a', NULL), (NULL, 'a'), ('b', 'c'), ('b', 'c'), (NULL, NULL), ('d', 'e')")
     assert_same_rows(count_rare_copies(rows, rows.columns), count_copies(rows, rows.columns))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_vendor_subtotals_do_not_repeat_the_accounts_for_each_level(spark):
+    keys = {"account_id": "nullif(id div 3, 0)", "vendor_id": "nullif(id % 2, 0)", "campaign_id": "id % 3"}
+    calls = generated(spark, "calls", 30_000, **keys)
+    attributed = spark.sql("SELECT 'CALL' AS channel, '1' AS vendor_id, '2' AS campaign_id, 5.00 AS amount")
+    compared = compare_vendors_and_campaigns(calls, attributed)
+    assert workload(spark, lambda: compared).widest_shuffle_rows <= 30_000
+    wanted = calls.cube("vendor_id", "campaign_id").agg(F.count("*"), F.count_distinct("account_id"))
+    assert values(compared, "vendor_id", "campaign_id", "call_count", "accounts_called") == values(wanted)
