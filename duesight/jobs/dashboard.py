@@ -9,7 +9,7 @@ from duesight.functions.measures import money_total, total
 from duesight.functions.rules import is_answered, promise_counts
 from duesight.functions.times import period_of
 from duesight.operators.reshape import stack
-from duesight.operators.skew import lookup
+from duesight.operators.skew import lookup, small_broadcasts
 from duesight.plans.attribution.models import attribute_to_latest_touch, hot_accounts
 from duesight.plans.attribution.timeline import as_touches, distinct_touches
 from duesight.plans.features.accounts import build_account_features
@@ -57,13 +57,17 @@ def _monthly_activity(tables: Tables, attributed: DataFrame) -> DataFrame:
     calls = tables["calls"]
     touched = money_total("amount", F.col("touched_at").isNotNull())
     one_account = F.col("account_id").isNotNull().cast("int")
+    # Calls are the largest feed, so they are priced in the pass that counts them.
+    is_touch = F.col("account_id").isNotNull() & F.col("event_at_utc").isNotNull()
+    counts = {"total_calls": F.count("*"), "answered_calls": F.count_if(is_answered())}
+    priced = calls.withColumn("channel", F.lit("CALL"))
     return stack(
         [
             monthly(attributed, "paid_at", recovery=money_total("amount"), attributed_recovery=touched),
-            monthly(calls, "event_at_utc", total_calls=F.count("*"), answered_calls=F.count_if(is_answered())),
+            monthly(priced, "event_at_utc", **counts, cost=money_total(unit_cost(), is_touch)),
             monthly(tables["call_attempts"], "event_at", attempted_accounts=one_account),
             monthly(tables["promises_to_pay"].distinct(), "created_at", *promise_counts(), ptp_accounts=one_account),
-            monthly(distinct_touches(tables, calls), "touched_at", cost=money_total(unit_cost())),
+            monthly(distinct_touches(tables, calls.limit(0)), "touched_at", cost=money_total(unit_cost())),
         ]
     )
 
@@ -107,7 +111,8 @@ def report_from_golden(
         "agent_productivity": measure_productivity(tables["agents"], sessions, calls, attributed, as_of),
         "dashboard": build_dashboard(tables, attributed).withColumn("metric_version", F.lit(METRIC_VERSION)),
     }
-    return publish_all(spark, reports, output_dir)["dashboard"].drop("metric_version")
+    with small_broadcasts(spark):
+        return publish_all(spark, reports, output_dir)["dashboard"].drop("metric_version")
 
 
 def dashboard_from_golden(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

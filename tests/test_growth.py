@@ -3,19 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from duesight.jobs import refresh
+from duesight.jobs import dashboard, refresh
 from duesight.jobs.investigation import main_findings
 from duesight.operators.dedup import count_copies, count_rare_copies
 from duesight.operators.selection import narrowed
 from duesight.operators.skew import fits_one_task, with_membership
+from duesight.plans.attribution.models import ATTRIBUTION_SCHEMA
 from duesight.plans.experiments.guardrails import judge_pilot
 from duesight.plans.golden.audit import count_rejections
-from duesight.plans.golden.events import canonical_calls, canonical_payments
+from duesight.plans.golden.events import canonical_calls, canonical_payments, with_utc_time
 from duesight.plans.metrics.activity import compare_vendors_and_campaigns
+from duesight.policy import UNIT_COSTS
 from duesight.sources.batches import KeyedTable
 from duesight.sources.csv_files import read_source, save_csv
 from duesight.sources.schemas import SCHEMAS
-from duesight.sources.storage import materialize
+from duesight.sources.storage import empty_table, materialize
 from duesight.sources.tables import RawTables
 from duesight.streaming.payments import LatestTouchTracker
 from tests.support import assert_same_rows, values, write_feeds
@@ -153,3 +155,11 @@ def test_vendor_subtotals_do_not_repeat_the_accounts_for_each_level(spark):
     assert workload(spark, lambda: compared).widest_shuffle_rows <= 30_000
     wanted = calls.cube("vendor_id", "campaign_id").agg(F.count("*"), F.count_distinct("account_id"))
     assert values(compared, "vendor_id", "campaign_id", "call_count", "accounts_called") == values(wanted)
+
+
+def test_the_dashboard_counts_and_prices_calls_in_one_pass(spark, tmp_path):
+    calls = generated(spark, "calls", 1000, account_id="nullif(id, 0)", event_at="'2026-06-01'", timezone="'UTC'")
+    tables = {**RawTables(spark, write_feeds(tmp_path)), "calls": with_utc_time(calls)}
+    activity = dashboard._monthly_activity(tables, empty_table(spark, ATTRIBUTION_SCHEMA))
+    assert workload(spark, lambda: activity).shuffled_rows == 1000
+    assert values(activity.agg(F.sum("total_calls"), F.sum("cost"))) == [(1000, 999 * UNIT_COSTS["CALL"])]
