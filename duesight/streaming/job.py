@@ -49,7 +49,8 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", f"{self.state_dir}/checkpoint").trigger(**trigger).start()
 
     def _process_and_release(self, rows: DataFrame, batch: int) -> None:
-        with scratch_scope(self.spark), small_broadcasts(self.spark):
+        # A micro-batch belongs to the stream's own copy of the session, which plans the joins that start from it.
+        with scratch_scope(self.spark), small_broadcasts(self.spark), small_broadcasts(rows.sparkSession):
             self.process(rows, batch)
 
     def catch_up(self) -> DataFrame:

@@ -19,6 +19,7 @@ from duesight.sources.csv_files import read_source, save_csv
 from duesight.sources.schemas import SCHEMAS
 from duesight.sources.storage import empty_table, materialize
 from duesight.sources.tables import RawTables
+from duesight.streaming.calls import CallQualityMonitor
 from duesight.streaming.payments import LatestTouchTracker
 from tests.support import assert_same_rows, values, write_feeds
 from tests.workload import workload
@@ -163,3 +164,15 @@ def test_the_dashboard_counts_and_prices_calls_in_one_pass(spark, tmp_path):
     activity = dashboard._monthly_activity(tables, empty_table(spark, ATTRIBUTION_SCHEMA))
     assert workload(spark, lambda: activity).shuffled_rows == 1000
     assert values(activity.agg(F.sum("total_calls"), F.sum("cost"))) == [(1000, 999 * UNIT_COSTS["CALL"])]
+
+
+def test_the_quality_monitor_does_not_gather_a_large_master(spark, tmp_path):
+    masters = {
+        "accounts": generated(spark, "accounts", 300_000, account_id="concat('AC', id)"),
+        "agents": generated(spark, "agents", 5, agent_id="id"),
+    }
+    calls = generated(spark, "calls", 10, account_id="concat('AC', id * 100000)", agent_id="id")
+    calls.write.parquet(f"{tmp_path}/landing/calls")
+    job = CallQualityMonitor(spark, f"{tmp_path}/landing", f"{tmp_path}/state", masters)
+    assert workload(spark, job.catch_up).largest_result_bytes < 500_000
+    assert values(job.result(), "row_count", "unknown_accounts", "unknown_agents") == [(10, 7, 5)]
